@@ -1,0 +1,92 @@
+"""Streams of staged rows."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from vulnspark.functions.rules import breaks_a_rule
+from vulnspark.operators.joins import join_skewed, union_all
+from vulnspark.plans.staged import upsert_staged
+from vulnspark.session import cached, concurrently
+from vulnspark.sources.store import Store
+from vulnspark.streaming.outputs import BatchTable
+from vulnspark.streaming.runner import with_its_cves
+from vulnspark.tables import CPE, CVES, Table
+
+
+def upsert_stream(staged: DataFrame, store: Store, table: Table) -> DataStreamWriter:
+    """Merge each batch into a table. Stored rows remember their ``seq``, so order is no matter."""
+    return staged.writeStream.foreachBatch(lambda batch, _: upsert_staged(store, table, batch))
+
+
+class OrphanHold:
+    """Holds each valid product match back until its CVE is stored or has been validly staged.
+
+    Waiting rows are kept in a table rather than in per-key state, where the rows of one CVE would
+    pile up in one task and be rewritten with every addition. All three tables only grow: a row is
+    written once when it is held and once when it is released.
+    """
+
+    _ROW = """
+        seq bigint, staged_at timestamp_ntz, cve_id string, match_criteria_id string,
+        flag_vulnerable boolean, cpe23_uri string, state string
+    """
+    _HEADER = "cve_id string, header_staged_at timestamp_ntz"
+
+    def __init__(self, cves: DataFrame, folder: str):
+        self._spark = cves.sparkSession
+        self._stored = cves.select(F.col("id").alias("cve_id"))
+        self.headers = BatchTable(self._spark, f"{folder}/headers", self._HEADER)
+        self.held = BatchTable(self._spark, f"{folder}/held", self._ROW)
+        self.released = BatchTable(self._spark, f"{folder}/released", self._ROW)
+
+    def job(self, staged_cpe: DataFrame, staged_cves: DataFrame) -> DataStreamWriter:
+        """Release each match as soon as both it and its CVE have arrived, in either order."""
+        matches = staged_cpe.where(~breaks_a_rule(CPE)).dropDuplicates(["seq"])
+        headers = staged_cves.where(~breaks_a_rule(CVES)).selectExpr(
+            "id as cve_id", "staged_at as header_staged_at"
+        )
+        return union_all([matches, headers]).writeStream.foreachBatch(self._route)
+
+    def result(self) -> DataFrame:
+        """Every match so far with its ``state`` and the time from which it had a parent.
+
+        That time is worked out here, because a late header can still move it back.
+        """
+        first_headers = _first_headers(self.headers.read())
+        waiting = join_skewed(self.held.read(), first_headers, "cve_id", "left_anti")
+        released_at = F.when(F.col("state") == "stored_parent", F.col("staged_at")).otherwise(
+            F.greatest("staged_at", "header_staged_at")
+        )
+        released = join_skewed(self.released.read(), first_headers, "cve_id", "left")
+        matches = union_all([released.withColumn("released_at", released_at), waiting])
+        return matches.select("seq", "cve_id", "match_criteria_id", "state", "released_at")
+
+    def _route(self, batch: DataFrame, number: int) -> None:
+        with with_its_cves(batch) as (arrivals, ids):
+            new_headers = self.headers.write(_first_headers(arrivals), number)
+            known = [self._stored.withColumn("is_stored", F.lit(True)), self.headers.read()]
+            state = F.when(F.bool_or("is_stored"), "stored_parent").otherwise("staged_parent")
+            parents = union_all(known).join(ids, "cve_id", "left_semi").groupBy("cve_id")
+
+            matches = arrivals.where(F.isnotnull("seq")).drop("header_staged_at")
+            judged = join_skewed(matches, parents.agg(state.alias("state")), "cve_id", "left")
+            freed = join_skewed(self.held.read(before=number), new_headers, "cve_id", "left_semi")
+            with cached(judged.fillna({"state": "waiting"})) as judged:
+                passing = [judged.where("state != 'waiting'"), freed.withColumn("state", F.lit("staged_parent"))]
+                concurrently(
+                    self._spark,
+                    [
+                        partial(self.released.write, union_all(passing), number),
+                        partial(self.held.write, judged.where("state = 'waiting'"), number),
+                    ],
+                )
+
+
+def _first_headers(rows: DataFrame) -> DataFrame:
+    headers = rows.where(F.isnotnull("header_staged_at")).groupBy("cve_id")
+    return headers.agg(F.min("header_staged_at").alias("header_staged_at"))
