@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from tests import oddities
+from tests.building import write_tables
 from vulnspark.session import build_session
+from vulnspark.sources.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +30,15 @@ def spark(tmp_path_factory):
 def samples():
     """The folder that holds the sample tables at several sizes."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    """A folder with the hand-built tables of special cases."""
+    return write_tables(tmp_path_factory.mktemp("odd"), oddities.tables())
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """An empty store of several shards."""
+    return Store.create(spark, str(tmp_path / "store"), shards=3)

@@ -26,12 +26,12 @@ _ESCAPED_FIELD = r"(?:[^\\:]++|\\.)*+"
 
 def vendor_of(name: Column | str) -> Column:
     """The fourth field when cut at every colon, escaped or not; empty if there are fewer."""
-    return F.split_part(name, F.lit(":"), F.lit(4))
+    return _plain_field(name, 4)
 
 
 def product_of(name: Column | str) -> Column:
     """The fifth field when cut at every colon, escaped or not; empty if there are fewer."""
-    return F.split_part(name, F.lit(":"), F.lit(5))
+    return _plain_field(name, 5)
 
 
 def name_fields(name: Column) -> Column:
@@ -42,3 +42,9 @@ def name_fields(name: Column) -> Column:
     return F.when(
         well_formed, F.transform(fields, lambda field: F.regexp_replace(field, r"(?s)\\(.)", "$1"))
     )
+
+
+def _plain_field(name: Column | str, number: int) -> Column:
+    """Equal to ``split_part`` and several times faster, as it does not cut up the whole name."""
+    padded = F.concat(name, F.lit(":" * number))
+    return F.substring_index(F.substring_index(padded, ":", number), ":", -1)

@@ -14,15 +14,17 @@ _MENTION = r"CVE-[0-9]{4}-[0-9]{4,}"
 
 def words_of(text: Column | str) -> Column:
     """A text's longest runs of ASCII letters and digits, in order and in lower case."""
-    ascii_only = F.regexp_replace(text, r"[^\x00-\x7F]+", " ")
-    return F.regexp_extract_all(F.lower(ascii_only), F.lit(f"{_WORD_CHARACTER}+"), 0)
+    spaced = F.regexp_replace(text, "[^A-Za-z0-9 ]+", " ")
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def count_word(text: Column | str, word: str) -> Column:
     """How often a text holds a whole word, in any case."""
     if not re.fullmatch(f"{_WORD_CHARACTER}+", word):
         raise ValueError(f"a word consists of ASCII letters and digits: {word!r}")
-    return F.regexp_count(text, F.lit(f"(?i)(?<!{_WORD_CHARACTER}){word}(?!{_WORD_CHARACTER})"))
+    # Looking behind only once the word has matched keeps the scan cheap.
+    pattern = f"(?i){word}(?<!{_WORD_CHARACTER}{word})(?!{_WORD_CHARACTER})"
+    return F.regexp_count(text, F.lit(pattern))
 
 
 def first_other_mention(text: Column, own_id: Column) -> Column:

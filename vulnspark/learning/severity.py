@@ -50,7 +50,8 @@ def train(labelled: DataFrame, folder: str) -> None:
 
 def predict(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted`` to any rows with a ``description``, with the saved model."""
-    scored = LogisticRegressionModel.load(f"{folder}/severity").transform(_with_features(rows))
+    model = LogisticRegressionModel.load(f"{folder}/severity")
+    scored = model.setRawPredictionCol("").setProbabilityCol("").transform(_with_features(rows))
     labels = json.loads(files.read_text(rows.sparkSession, f"{folder}/severity/labels.json"))
     predicted = F.lit(labels)[F.col("prediction").cast("int")]
     return scored.select(*rows.columns, predicted.alias("predicted"))

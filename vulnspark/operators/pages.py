@@ -54,19 +54,14 @@ def parse_pages(pages: DataFrame, cve: str = cve_type()) -> DataFrame:
     or ``no_records``. ``records`` is null for a bad page. Nothing is shuffled, so the same call
     serves a stream, and copies of a page stay.
     """
-    first_reading, envelope, reason = _readings(cve)
-    # Passing each reading through a one-element generator keeps the optimizer from copying the
-    # JSON parse into every later filter and column.
-    return (
-        pages.select("*", F.explode(F.array(first_reading)).alias("_reading"))
-        .select("*", F.inline_outer(F.array(envelope)))
-        .select(
-            *pages.columns,
-            reason.alias("reason"),
-            F.col("resultsPerPage").alias("results_per_page"),
-            F.col("totalResults").alias("total_results"),
-            F.col("vulnerabilities").alias("records"),
-        )
+    # As the output of a generator the parse is done once. As a plain column the optimizer would
+    # copy it into every later filter.
+    return pages.select("*", F.inline_outer(_envelope(cve))).select(
+        *pages.columns,
+        _reason().alias("reason"),
+        F.col("resultsPerPage").alias("results_per_page"),
+        F.col("totalResults").alias("total_results"),
+        F.col("vulnerabilities").alias("records"),
     )
 
 
@@ -76,42 +71,53 @@ def without_copies(pages: DataFrame) -> DataFrame:
 
 
 @cache
-def _readings(cve: str) -> tuple[Column, Column, Column]:
-    """A page's first reading, the envelope that follows from it, and the reason if it is bad.
+def _envelope(cve: str) -> Column:
+    """An array of one element: the parsed page, or null if the body is no JSON object.
 
-    ``from_json`` overlooks whatever follows the first JSON value, so the body is parsed inside a
-    frame whose end is reached only if the body was exactly one value. A sound page takes that
-    single pass. A damaged one is read again without types, to tell broken syntax from a value of
-    the wrong type; the latter only makes that value null.
+    A sound page takes a single pass. One that holds a value of the wrong type is read again record
+    by record, so that only that value becomes null.
     """
-    body = F.col("body")
-    framed = F.concat(F.lit('{"content":['), body, F.lit('],"end":true}'))
     record = f"struct<cve: {cve}>"
     page = "struct<resultsPerPage: bigint, totalResults: bigint, vulnerabilities: array<{}>>"
 
-    def read_frame(content: str) -> Column:
-        return F.from_json(framed, f"content array<{content}>, end boolean, damaged string", _JSON_OPTIONS)
-
-    def is_sound(frame: Column) -> Column:
-        return frame["damaged"].isNull() & frame["end"] & (F.size(frame["content"]) == 1)
+    def record_by_record(untyped: Column) -> Column:
+        records = F.transform(untyped["vulnerabilities"], lambda text: F.from_json(text, record))
+        return untyped.withField("vulnerabilities", records)
 
-    fetched = F.col("status_code") == 200
-    first_reading = F.when(fetched & body.rlike(r"\A[ \t\r\n]*\{"), read_frame(page.format(record)))
+    def settle(frame: Column) -> Column:
+        again = F.transform(F.array(F.from_json("body", page.format("string"))), record_by_record)
+        return F.when(_is_sound(frame), F.get(frame["content"], 0)).when(_is_object(), again[0])
 
-    reading = F.col("_reading")
-    is_object = reading.isNotNull() & F.exists(F.array(read_frame("string")), is_sound)
+    return F.transform(F.array(_read_framed(page.format(record))), settle)
 
-    def record_by_record(loose: Column) -> Column:
-        records = F.transform(loose["vulnerabilities"], lambda text: F.from_json(text, record))
-        return loose.withField("vulnerabilities", records)
 
-    second_reading = F.transform(F.array(F.from_json(body, page.format("string"))), record_by_record)
-    envelope = F.when(is_sound(reading), F.get(reading["content"], 0)).when(is_object, second_reading[0])
-    reason = (
-        F.when(F.col("vulnerabilities").isNotNull(), None)
-        .when(~fetched, "http_error")
-        .when(body.isNull() | body.rlike(r"\A[ \t\r\n]*\z"), "empty_body")
-        .when(is_object, "no_records")
+@cache
+def _reason() -> Column:
+    return (
+        F.when(F.isnotnull("vulnerabilities"), None)
+        .when(F.col("status_code") != 200, "http_error")
+        .when(F.isnull("body") | F.col("body").rlike(r"\A[ \t\r\n]*\z"), "empty_body")
+        .when(_is_object(), "no_records")
         .otherwise("bad_json")
     )
-    return first_reading, envelope, reason
+
+
+@cache
+def _is_object() -> Column:
+    return F.exists(F.array(_read_framed("string")), _is_sound)
+
+
+def _read_framed(content_type: str) -> Column:
+    """Parse a fetched body that starts like an object.
+
+    ``from_json`` overlooks whatever follows the first JSON value, so the body is put in a frame
+    whose end is reached only if the body was exactly one value.
+    """
+    framed = F.concat(F.lit('{"content":['), "body", F.lit('],"end":true}'))
+    frame_type = f"content array<{content_type}>, end boolean, damaged string"
+    is_candidate = (F.col("status_code") == 200) & F.col("body").rlike(r"\A[ \t\r\n]*\{")
+    return F.when(is_candidate, F.from_json(framed, frame_type, _JSON_OPTIONS))
+
+
+def _is_sound(frame: Column) -> Column:
+    return frame["damaged"].isNull() & frame["end"] & (F.size(frame["content"]) == 1)

@@ -9,19 +9,24 @@ ranges, never with their product.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.conversions import seconds_between, time_literal
-from vulnspark.operators.joins import join_skewed
+from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.ranking import top_k_per_group
+from vulnspark.session import concurrently
+from vulnspark.sources.scratch import materialize
 
 _SECOND = 10**6
 _DAY = 86_400 * _SECOND
 # Bucket widths in microseconds. Each divides the next, and most follow the clock, so that the
 # usual bound, a bare date, needs no bucket between a microsecond and a day.
-_WIDTHS = (1, 100, 10**4, _SECOND, 60 * _SECOND, 3600 * _SECOND, _DAY, 16 * _DAY, 256 * _DAY, 4096 * _DAY)
+_WITHIN_A_DAY = (1, 100, 10**4, _SECOND, 60 * _SECOND, 3600 * _SECOND)
+_WHOLE_DAYS = (_DAY, 16 * _DAY, 256 * _DAY, 4096 * _DAY)
+_WIDTHS = (*_WITHIN_A_DAY, *_WHOLE_DAYS)
 
 
 def top_k_per_range(
@@ -40,17 +45,29 @@ def top_k_per_range(
     """
     bucket_key = [*group, "width", "bucket"]
     range_key = [*group, "lower", "upper"]
-    in_buckets = (
-        rows.select(*group, amount, label, _tick(F.col(time)).alias("tick"))
-        .withColumn("width", F.explode(F.lit(list(_WIDTHS))))
-        .select(*group, "width", F.expr("tick div width").alias("bucket"), amount, label)
-    )
-    winners = top_k_per_group(in_buckets, bucket_key, k, amount, label).drop("place")
+    ticked = rows.select(*group, amount, label, _tick(F.col(time)).alias("tick"))
     covers = _covering_buckets(ranges.select(*range_key).where("lower <= upper").distinct())
+    ticked, covers = concurrently(
+        rows.sparkSession, [partial(materialize, ticked), partial(materialize, covers)]
+    )
+
+    def winners_of(entrants: DataFrame) -> DataFrame:
+        return top_k_per_group(entrants, bucket_key, k, amount, label).drop("place")
+
+    # Only a winner of its day can win a longer bucket, and few of the shorter ones are asked for.
+    daily_winners = winners_of(_in_buckets(ticked, [_DAY]))
+    entrants = union_all([_in_buckets(ticked, _WITHIN_A_DAY), _in_buckets(daily_winners, _WHOLE_DAYS)])
+    asked_for = covers.select(*bucket_key).distinct()
+    winners = winners_of(join_skewed(entrants, asked_for, bucket_key, "left_semi"))
     candidates = join_skewed(covers, winners, bucket_key).select(*range_key, amount, label)
     return top_k_per_group(candidates, range_key, k, amount, label)
 
 
+def _in_buckets(ticked: DataFrame, widths: Sequence[int]) -> DataFrame:
+    per_width = ticked.withColumn("width", F.explode(F.lit(list(widths)).cast("array<bigint>")))
+    return per_width.withColumn("bucket", F.expr("tick div width"))
+
+
 def _tick(time: Column) -> Column:
     """Microseconds since before any real date, so never negative."""
     origin = time_literal("0001-01-01") - F.expr("interval 1 day")

@@ -136,17 +136,22 @@ def feed_order() -> Column:
     return F.struct(*RECORD_KEY)
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
-    """Parsed pages with ``verdicts``, an array that says of each record whether it is valid."""
-    return parse_pages(pages).select("*", F.explode(F.array(_verdicts())).alias("verdicts"))
+def is_valid(cve: Column) -> Column:
+    """Whether every row that a record yields meets the rules, even one that a later replaces."""
+
+    def has_invalid_row(table: Table) -> Column:
+        found = F.exists(
+            items_of(table, cve), lambda item: breaks_a_rule(table, raw_values(table, cve, item))
+        )
+        return found.eqNullSafe(True)
+
+    return ~reduce(operator.or_, map(has_invalid_row, ALL_TABLES))
 
 
 def explode_records(parsed_pages: DataFrame) -> DataFrame:
     """One row per record, with ``record_pos`` and ``cve`` in place of the page's ``records``."""
-    return (
-        parsed_pages.select("*", F.posexplode("records.cve").alias("record_pos", "cve"))
-        .drop("records", "body")
-    )
+    records = F.posexplode("records.cve").alias("record_pos", "cve")
+    return parsed_pages.select("*", records).drop("records", "body")
 
 
 def screen_feed(pages: DataFrame) -> DataFrame:
@@ -155,11 +160,11 @@ def screen_feed(pages: DataFrame) -> DataFrame:
     Only bad pages keep their ``body``. This is all that a load needs to know about its pages.
     """
     return (
-        judge_pages(pages)
+        parse_pages(pages)
         .withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
         .select("*", F.posexplode_outer("records.cve").alias("record_pos", "cve"))
-        .withColumn("valid", F.get("verdicts", "record_pos"))
-        .drop("records", "verdicts", "results_per_page", "total_results")
+        .withColumn("valid", _verdict())
+        .drop("records", "results_per_page", "total_results")
     )
 
 
@@ -202,14 +207,5 @@ def record_violations() -> Column:
 
 
 @cache
-def _verdicts() -> Column:
-    def has_invalid_row(table: Table, cve: Column) -> Column:
-        found = F.exists(
-            items_of(table, cve), lambda item: breaks_a_rule(table, raw_values(table, cve, item))
-        )
-        return found.eqNullSafe(True)
-
-    def is_valid(record: Column) -> Column:
-        return ~reduce(operator.or_, (has_invalid_row(table, record["cve"]) for table in ALL_TABLES))
-
-    return F.transform("records", is_valid)
+def _verdict() -> Column:
+    return F.when(F.isnotnull("record_pos"), is_valid(F.col("cve")))

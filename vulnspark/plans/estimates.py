@@ -72,12 +72,16 @@ def frequent_products(cpe: DataFrame, share: float = 0.004, error: float = 0.000
         raise ValueError("error must be positive and smaller than share")
     counters = math.ceil(3.5 / error)
     most_that_qualify = math.ceil(1 / (share - error))
+    accumulate = F.expr(f"approx_top_k_accumulate(product, {counters})").alias("sketch")
+    combine = F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
+    # Grouping by a constant yields no row for an empty table, which has no sketch to combine.
     return (
         product_rows(cpe)
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(product, {counters}) as sketch"), F.count("*").alias("n"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch"), F.sum("n").alias("total_rows"))
+        .agg(accumulate, F.count("*").alias("n_rows"))
+        .groupBy(F.lit(True))
+        .agg(combine, F.sum("n_rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_that_qualify}))", "total_rows")
         .toDF("product", "approx_rows", "total_rows")
         .where(F.col("approx_rows") >= share * F.col("total_rows"))

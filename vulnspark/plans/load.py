@@ -9,7 +9,7 @@ and in any portions, with the same result. That is also how a load recovers from
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
 from itertools import pairwise
@@ -25,7 +25,8 @@ from vulnspark.operators.records import RECORD_KEY, last_rows, record_violations
 from vulnspark.operators.segments import PageKey, page_order, pages_between, segment_starts
 from vulnspark.session import cached, concurrently
 from vulnspark.sources import files
-from vulnspark.sources.scratch import materialize, replace_table
+from vulnspark.sources.outputs import write_table
+from vulnspark.sources.scratch import materialize
 from vulnspark.sources.store import ORIGIN, Store
 from vulnspark.tables import CHILD_TABLES, CVES, STAMPS, Table
 
@@ -40,14 +41,11 @@ def load_with_quarantine(
     pages: DataFrame,
     loaded_at: LoadTime = None,
     on_written: TableListener | None = None,
-    children: Sequence[Table] = CHILD_TABLES,
-) -> list[int]:
+) -> None:
     """Set bad pages and invalid records aside, and ``write_records`` for all the rest."""
     with cached(screen_feed(pages)) as screened:
-        records = screened.where("valid")
-        write = partial(write_records, store, records, loaded_at, on_written, children)
-        shards, _ = concurrently(store.spark, [write, partial(quarantine_rejects, store, screened)])
-    return shards
+        write = partial(write_records, store, screened.where("valid"), loaded_at, on_written)
+        concurrently(store.spark, [write, partial(quarantine_rejects, store, screened)])
 
 
 def load_until_failure(store: Store, pages: DataFrame, loaded_at: LoadTime = None) -> DataFrame:
@@ -56,7 +54,7 @@ def load_until_failure(store: Store, pages: DataFrame, loaded_at: LoadTime = Non
     Returns the ``run_outcomes``, which are also kept with the store.
     """
     with cached(screen_feed(pages)) as screened:
-        outcomes = replace_table(run_outcomes(screened), store.load_log_path("run_outcomes"))
+        outcomes = write_table(run_outcomes(screened), store.load_log, "run_outcomes")
         stops = outcomes.where(F.isnotnull("stop_index")).select("run_id", "stop_index")
         records = join_skewed(screened.where("valid"), stops, "run_id", "left")
         before_stop = F.isnull("stop_index") | (F.col("start_index") < F.col("stop_index"))
@@ -81,12 +79,12 @@ def load_in_commits(
         portion = pages_between(remaining, first, end)
         load_with_quarantine(store, portion, on_written=on_written)
         last_page = portion.agg(F.max(page_order()).alias("page")).select("page.*").dropna()
-        last_page.write.mode("append").parquet(store.load_log_path("progress"))
+        last_page.write.mode("append").parquet(f"{store.load_log}/progress")
 
 
 def next_page(store: Store) -> PageKey | None:
     """Where a load in commits goes on, or ``None`` if the store has seen no commit."""
-    path = store.load_log_path("progress")
+    path = f"{store.load_log}/progress"
     if not files.exists(store.spark, path):
         return None
     progress = store.spark.read.schema("run_id bigint, start_index bigint").parquet(path)
@@ -99,9 +97,8 @@ def write_records(
     records: DataFrame,
     loaded_at: LoadTime = None,
     on_written: TableListener | None = None,
-    children: Sequence[Table] = CHILD_TABLES,
-) -> list[int]:
-    """Upsert valid records into ``cves`` and the given child tables; return the shards touched.
+) -> None:
+    """Upsert valid records into the five tables.
 
     The parent goes first, so that a stop leaves no orphan. ``loaded_at``, by default now, is the
     audit stamp of every row written. ``on_written`` is told of each table as it is finished.
@@ -116,8 +113,7 @@ def write_records(
             on_written(table)
 
     write(CVES)
-    concurrently(store.spark, [partial(write, table) for table in children])
-    return shards
+    concurrently(store.spark, [partial(write, table) for table in CHILD_TABLES])
 
 
 def merge_records(

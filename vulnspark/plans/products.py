@@ -19,6 +19,7 @@ from vulnspark.operators.views import (
     vulnerable_rows,
 )
 from vulnspark.plans.reports import REPORT_LENGTH
+from vulnspark.session import concurrently
 from vulnspark.sources.scratch import materialize
 
 
@@ -135,12 +136,12 @@ def platform_centrality(cpe: DataFrame, iterations: int = 20, damping: float = 0
             F.bool_or(~F.col("flag_vulnerable")).alias("is_target"),
         )
     )
-    return (
-        page_rank(members, iterations, damping)
-        .join(in_degrees(members), "node", "left")
-        .select(
-            F.col("node").alias("product"),
-            F.coalesce("in_degree", F.lit(0)).alias("n_dependents"),
-            "score",
-        )
+    scores, degrees = concurrently(
+        cpe.sparkSession,
+        [lambda: page_rank(members, iterations, damping), lambda: materialize(in_degrees(members))],
+    )
+    return scores.join(degrees, "node", "left").select(
+        F.col("node").alias("product"),
+        F.coalesce("in_degree", F.lit(0)).alias("n_dependents"),
+        "score",
     )

@@ -17,7 +17,7 @@ from vulnspark.functions.conversions import convert
 from vulnspark.functions.keys import row_address
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.views import descriptions_in
-from vulnspark.tables import CVES, IMPACT, SCORE, STAGED_TARGETS, Field, Table
+from vulnspark.tables import ALL_TABLES, CVES, IMPACT, SCORE, STAGED_TARGETS, Field, Table
 
 Staged = Mapping[str, DataFrame]
 
@@ -101,6 +101,42 @@ def orphans(staged_children: Staged, staged_cves: DataFrame, cves: DataFrame) ->
     )
 
 
+def audit_tables(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Per stored table, column and rule, how many rows break it; all zero in a sound store.
+
+    Beside the rules for single rows there are ``unique``, which counts the surplus rows of repeated
+    natural keys and row ids, and ``parent``, which counts orphans. Parquet enforces none of them,
+    so this is the check to run on tables that were imported or written by other means.
+    """
+
+    def lines(table: Table, rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+        entries = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(rule).alias("rule"),
+                F.coalesce(count, F.lit(0)).alias("n_broken"),
+            )
+            for (column, rule), count in counts.items()
+        ]
+        totals = rows.agg(F.array(*entries).alias("entries"))
+        return totals.select(F.lit(table.name).alias("table_name"), F.inline("entries"))
+
+    parts = []
+    for table in ALL_TABLES:
+        rows = read(table)
+        checks = [check for check in rules.checks(table) if check.rule != rules.CONVERSION]
+        counts = {(check.field.name, check.rule): F.count_if(check.broken) for check in checks}
+        parts.append(lines(table, rows, counts))
+        for key in dict.fromkeys([table.key, ("id",)]):
+            surplus = {(",".join(key), "unique"): F.sum(F.col("count") - 1)}
+            parts.append(lines(table, rows.groupBy(*key).count(), surplus))
+        if table.parent:
+            per_cve = rows.groupBy(F.col("cve_id").alias("id")).count().dropna()
+            unowned = per_cve.join(read(CVES), "id", "left_anti")
+            parts.append(lines(table, unowned, {("cve_id", "parent"): F.sum("count")}))
+    return union_all(parts)
+
+
 def vector_disagreements(impact: DataFrame) -> DataFrame:
     """The columns of stored ratings that differ from what their own vector string says."""
     vector = F.col("vector_string")

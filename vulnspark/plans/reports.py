@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.conversions import time_literal
+from vulnspark.functions.cpe import product_of
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.ranking import top_k
 from vulnspark.operators.views import (
@@ -15,7 +16,6 @@ from vulnspark.operators.views import (
     ENGLISH,
     current_ratings,
     descriptions_in,
-    product_rows,
     published_before,
 )
 from vulnspark.tables import CPE, CVES, DESCRIPTIONS, IMPACT, SEVERITIES, Table
@@ -26,6 +26,7 @@ LATEST = "9999-12-31"
 
 # The two score reports and the score that each ranks by.
 SCORE_REPORTS = {"highest_impact": "impact_score", "highest_exploitability": "exploitability_score"}
+REPORT_NAMES = ("severity_distribution", "worst_products", *SCORE_REPORTS, "top_attack_vectors")
 
 
 def severity_distribution(cves: DataFrame, impact: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
@@ -112,7 +113,8 @@ def count_matches_by_product(
     Matches are counted rather than CVEs, platforms included and vendors merged.
     """
     covered = published_before(cves, cutoff).select("cve_id")
-    matches = join_skewed(product_rows(cpe), covered, "cve_id", "left_semi")
+    products = cpe.select("cve_id", product_of("cpe23_uri").alias("product"))
+    matches = join_skewed(products, covered, "cve_id", "left_semi")
     unmatched = covered.join(cpe.select("cve_id").distinct(), "cve_id", "left_anti")
     return union_all([matches, unmatched]).groupBy("product", *also_by).count()
 

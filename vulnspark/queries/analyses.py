@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vulnspark.plans import estimates, links, products, severities
 from vulnspark.sources.inputs import read_table, read_tables
-from vulnspark.sources.scratch import replace_table, scratch_path
+from vulnspark.sources.outputs import write_table
+from vulnspark.sources.scratch import scratch_path
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table with one row per CVE that the reports are based on."""
     tables = read_tables(spark, data_dir, "cves", "cve_impact", "cve_description")
-    return replace_table(severities.latest_scores(*tables), scratch_path(spark, "latest_scores"))
+    scores = severities.latest_scores(*tables)
+    return write_table(scores, scratch_path(spark, "tables"), "latest_scores")
 
 
 def severity_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def approx_cves_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_products_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sketch per month, and estimate from those the distinct products of every period."""
     sketches = estimates.monthly_product_sketches(*read_tables(spark, data_dir, "cves", "cve_cpe"))
-    return estimates.products_per_period(replace_table(sketches, scratch_path(spark, "sketches")))
+    written = write_table(sketches, scratch_path(spark, "tables"), "product_sketches")
+    return estimates.products_per_period(written)
 
 
 def approx_update_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

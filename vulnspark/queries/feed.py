@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vulnspark.plans import feed_audit, history, normalize
 from vulnspark.sources.inputs import PAGES, read_table, read_tables, table_reader
 from vulnspark.sources.landing import land_pages, read_landed_pages
-from vulnspark.sources.scratch import replace_table, scratch_path
+from vulnspark.sources.outputs import write_table
+from vulnspark.sources.scratch import scratch_path
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each CVE's history of statuses as a table."""
     spells = history.status_history(read_table(spark, data_dir, PAGES))
-    return replace_table(spells, scratch_path(spark, "status_history"))
+    return write_table(spells, scratch_path(spark, "tables"), "status_history")
 
 
 def severity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnspark.operators.records import screen_feed
-from vulnspark.plans import feed_audit, inventory, load, reports
+from vulnspark.plans import end_to_end, feed_audit, inventory, load, reports
 from vulnspark.queries.sandbox import copy_of, store_for_feed
-from vulnspark.sources.inputs import PAGES, read_table
-from vulnspark.sources.store import ORIGIN, Store
+from vulnspark.sources.inputs import PAGES, read_table, size_of_tables
+from vulnspark.sources.scratch import scratch_path
+from vulnspark.sources.store import ORIGIN, Store, shards_for
 from vulnspark.tables import ALL_TABLES, CVES, Table
 
 RELOAD_TIME = "2025-06-01"
@@ -72,6 +73,6 @@ def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything: set up a store, load the feed and answer the five reports."""
-    store = store_for_feed(spark, data_dir)
-    load.load_with_quarantine(store, read_table(spark, data_dir, PAGES))
-    return reports.report_lines(reports.all_reports(store.table))
+    pages, location = read_table(spark, data_dir, PAGES), scratch_path(spark, "store")
+    shards = shards_for(size_of_tables(spark, data_dir, PAGES))
+    return reports.report_lines(end_to_end.feed_to_reports(pages, location, shards))

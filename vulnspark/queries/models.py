@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnspark.learning import product_clusters, product_suggestions, severity, topics, v3_score
-from vulnspark.sources.inputs import read_table, read_tables
+from vulnspark.sources.inputs import read_table, read_tables, read_texts
 from vulnspark.sources.scratch import scratch_path
 
 
 def predict_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn severity from English descriptions, to triage CVEs without a rating."""
-    tables = read_tables(spark, data_dir, "cve_description", "cve_impact")
-    return severity.train_and_predict(*tables, scratch_path(spark, "models"))
+    texts, impact = read_texts(spark, data_dir), read_table(spark, data_dir, "cve_impact")
+    return severity.train_and_predict(texts, impact, scratch_path(spark, "models"))
 
 
 def predict_v3_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +23,8 @@ def predict_v3_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from descriptions which product a CVE affects."""
-    tables = read_tables(spark, data_dir, "cve_description", "cve_cpe")
-    return product_suggestions.train_and_suggest(*tables)
+    texts, cpe = read_texts(spark, data_dir), read_table(spark, data_dir, "cve_cpe")
+    return product_suggestions.train_and_suggest(texts, cpe)
 
 
 def cluster_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +34,5 @@ def cluster_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each CVE a kind of weakness, with that kind's count and share in the CVE's year."""
-    tables = read_tables(spark, data_dir, "cves", "cve_description")
-    return topics.with_yearly_shares(topics.topics_of_cves(*tables))
+    cves, texts = read_table(spark, data_dir, "cves"), read_texts(spark, data_dir)
+    return topics.with_yearly_shares(topics.topics_of_cves(cves, texts))

@@ -41,6 +41,11 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphans(children, headers, read_table(spark, data_dir, "cves"))
 
 
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each rule, repeat a key or lack their CVE."""
+    return quality.audit_tables(table_reader(spark, data_dir))
+
+
 def check_vector_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored ratings whose columns disagree with their own vector string."""
     return quality.vector_disagreements(read_table(spark, data_dir, "cve_impact"))

@@ -17,10 +17,11 @@ from vulnspark.sources.inputs import PAGES, REQUESTS, read_table, read_tables, s
 from vulnspark.sources.scratch import scratch_path
 from vulnspark.sources.store import SEQ
 from vulnspark.streaming.feed_events import CriticalAlerts, FeedHealth, NewRevisions
-from vulnspark.streaming.ingest import LiveReport, ingest
+from vulnspark.streaming.ingest import ingest, upsert_stream
+from vulnspark.streaming.live_reports import LiveReport
 from vulnspark.streaming.lookups import LookupService
+from vulnspark.streaming.orphans import OrphanHold
 from vulnspark.streaming.replay import replay
-from vulnspark.streaming.staged import OrphanHold, upsert_stream
 from vulnspark.tables import CVES, IMPACT
 
 _INPUT_BYTES_PER_STATE_PARTITION = 64 * 2**20
@@ -53,13 +54,18 @@ def stream_upsert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the severity distribution current as pages arrive."""
-    report = LiveReport.severity_distribution(scratch_path(spark, "report"))
-    return _maintain(spark, data_dir, report).drop("place")
+    cves, impact = read_tables(spark, data_dir, "cves", "cve_impact")
+    report = LiveReport.severity_distribution(cves, impact, scratch_path(spark, "report"))
+    _replay(spark, data_dir, report.job, PAGES)
+    return report.result().drop("place")
 
 
 def stream_worst_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of the ten most affected products current as pages arrive."""
-    return _maintain(spark, data_dir, LiveReport.worst_products(scratch_path(spark, "report")))
+    cves, cpe = read_tables(spark, data_dir, "cves", "cve_cpe")
+    report = LiveReport.worst_products(cves, cpe, scratch_path(spark, "report"))
+    _replay(spark, data_dir, report.job, PAGES)
+    return report.result()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +104,6 @@ def stream_hold_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return hold.result()
 
 
-def _maintain(spark: SparkSession, data_dir: str, report: LiveReport) -> DataFrame:
-    store = copy_of(spark, data_dir, CVES, report.child)
-    job = partial(ingest, store=store, live_reports=[report], children=[report.child])
-    _replay(spark, data_dir, job, PAGES)
-    return report.current(spark)
-
-
 def _replay(
     spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *names: str
 ) -> None:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnspark.sources import files
 from vulnspark.sources.store import Store
-from vulnspark.tables import ALL_TABLES, ROW_ID, STAGED_TARGETS, TABLES_BY_NAME, Table
+from vulnspark.tables import ALL_TABLES, DESCRIPTIONS, ROW_ID, STAGED_TARGETS, TABLES_BY_NAME, Table
 
 PAGES = "feed_pages"
 REQUESTS = "api_requests"
 
 # Spark gives a scan task at least this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_TEXT_BYTES_WORTH_A_TASK = 256 * 2**10
 
 
 def _exported_schema(table: Table) -> str:
@@ -47,10 +49,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table of that name, with its declared schema."""
     if _is_in_store(spark, folder, name):
         return Store.open(spark, folder).table(TABLES_BY_NAME[name])
-    path = f"{folder}/{name}.parquet"
-    if name == PAGES:
-        return read_page_table(spark, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return _dealt_out(rows, size_of_tables(spark, folder, name)) if name == PAGES else rows
+
+
+def read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The descriptions, for work that takes every text apart."""
+    name = DESCRIPTIONS.name
+    return _dealt_out(read_table(spark, folder, name), size_of_tables(spark, folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -63,19 +69,6 @@ def table_reader(spark: SparkSession, folder: str) -> Callable[[Table], DataFram
     return lambda table: read_table(spark, folder, table.name)
 
 
-def read_page_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of fetched pages.
-
-    Compressed JSON takes far longer to parse than to read, so a feed too small to give every
-    core a split is dealt out first. A larger one is parsed where it is read, without a shuffle.
-    """
-    pages = spark.read.schema(SCHEMAS[PAGES]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return pages.repartition(cores)
-    return pages
-
-
 def size_of_tables(spark: SparkSession, folder: str, *names: str) -> int:
     """The bytes that some tables of a folder take up together."""
     paths = [name if _is_in_store(spark, folder, name) else f"{name}.parquet" for name in names]
@@ -84,3 +77,13 @@ def size_of_tables(spark: SparkSession, folder: str, *names: str) -> int:
 
 def _is_in_store(spark: SparkSession, folder: str, name: str) -> bool:
     return name in TABLES_BY_NAME and Store.exists(spark, folder)
+
+
+def _dealt_out(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Compressed text takes far longer to parse than to read, so a table too small to give most
+    cores a split is dealt out first. A larger one is parsed where it is read, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size_in_bytes // _TEXT_BYTES_WORTH_A_TASK)
+    splits = math.ceil(size_in_bytes / _SMALLEST_SPLIT_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnspark.functions.conversions import time_literal
+from vulnspark.session import session_settings
 from vulnspark.sources import files
 
 _PAGE_PATH = r"/run_id=(-?[0-9]+)/page-(-?[0-9]+)\.json\z"
-_READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "page-*.json"}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "page-*.json"}
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
@@ -52,23 +54,27 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing folder as pages. Spark skips a file of zero bytes."""
-    return _as_pages(spark.read.format("text").options(**_READ_OPTIONS).load(folder))
+    # Left to itself Spark would start a task for each run's folder just to list it.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return _as_pages(spark.read.load(folder, "binaryFile", **_READ_OPTIONS))
 
 
 def stream_landed_pages(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:
     """The files of a landing folder as a stream of pages."""
-    reader = spark.readStream.format("text").options(**_READ_OPTIONS)
-    return _as_pages(reader.option("maxFilesPerTrigger", pages_per_batch).load(folder))
+    reader = spark.readStream.option("maxFilesPerTrigger", pages_per_batch)
+    # Spark would otherwise pass over a file that is a week older than the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    return _as_pages(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS))
 
 
-def _as_pages(texts: DataFrame) -> DataFrame:
+def _as_pages(page_files: DataFrame) -> DataFrame:
     """Run and offset come from the path, and the fetch time is the file's own."""
-    path = F.col("_metadata.file_path")
-    written = F.unix_seconds("_metadata.file_modification_time")
-    return texts.where(path.rlike(_PAGE_PATH)).select(
-        F.regexp_extract(path, _PAGE_PATH, 1).try_cast("bigint").alias("run_id"),
-        F.regexp_extract(path, _PAGE_PATH, 2).try_cast("bigint").alias("start_index"),
-        (time_literal("1970-01-01") + written.cast("interval second")).alias("fetched_at"),
+    since_epoch = F.unix_seconds("modificationTime").cast("interval second")
+    return page_files.where(F.col("path").rlike(_PAGE_PATH)).select(
+        F.regexp_extract("path", _PAGE_PATH, 1).cast("bigint").alias("run_id"),
+        F.regexp_extract("path", _PAGE_PATH, 2).cast("bigint").alias("start_index"),
+        (time_literal("1970-01-01") + since_epoch).alias("fetched_at"),
         F.lit(200).alias("status_code"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )

@@ -21,19 +21,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a Parquet table in place of an earlier one, and return that table."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A written table serves better than ``checkpoint()`` here: later steps read only the columns
     they need, and Spark chooses their join strategies from its true size.
     """
-    return replace_table(rows, scratch_path(rows.sparkSession, "rows"))
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from vulnspark.session import concurrently
@@ -33,8 +33,9 @@ SHARD_BYTES = 512 * 2**20
 # Beside its data a row remembers the last feed record and the last staged row written to it.
 # That is what makes a repeated or late write harmless.
 ORIGIN = "_origin"
+ORIGIN_TYPE = "struct<run_id: bigint, start_index: bigint, record_pos: int>"
 SEQ = "_seq"
-_BOOKKEEPING = {ORIGIN: "struct<run_id:bigint,start_index:bigint,record_pos:int>", SEQ: "bigint"}
+_BOOKKEEPING = {ORIGIN: ORIGIN_TYPE, SEQ: "bigint"}
 
 _LAYOUT_FILE = "layout.json"
 _LAYOUT_SCHEMA = """
@@ -106,9 +107,10 @@ class Store:
         """The path of a table or file of this store."""
         return f"{self.location}/{name}"
 
-    def load_log_path(self, name: str) -> str:
+    @property
+    def load_log(self) -> str:
         """Where loads keep their notes. A new set-up starts with none, like its tables."""
-        return self.path(f"loads/{self.set_up_id}/{name}")
+        return self.path(f"loads/{self.set_up_id}")
 
     def table(self, table: Table) -> DataFrame:
         """A table with its declared columns."""
@@ -131,10 +133,13 @@ class Store:
         """The shard that holds a CVE."""
         return F.pmod(F.xxhash64(cve_id), F.lit(self.shards)).cast("int")
 
-    def shards_holding(self, rows: DataFrame, cve_id: Column | str) -> list[int]:
-        """The shards of the CVEs that some rows name."""
+    def shards_holding(self, rows: DataFrame, cve_id: str, exactly: bool = False) -> list[int]:
+        """The shards of the CVEs that some rows name.
+
+        A store's only shard is returned without looking at the rows, unless ``exactly`` is set.
+        """
         if self.shards == 1:
-            return [0]
+            return [] if exactly and rows.isEmpty() else [0]
         return sorted(shard for (shard,) in rows.select(self.shard_of(cve_id)).distinct().collect())
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -151,10 +156,8 @@ class Store:
 
     def retain(self, table: Table, remaining: DataFrame, shards: Sequence[int]) -> None:
         """Cut some shards down to the ``remaining`` rows, emptying those with none left."""
-        observation = Observation()
-        filled = F.collect_set(self.shard_of(table.cve_column)).alias("filled")
-        self.rewrite(table, remaining.observe(observation, filled))
-        emptied = set(shards) - set(observation.get["filled"])
+        emptied = set(shards) - set(self.shards_holding(remaining, table.cve_column, exactly=True))
+        self.rewrite(table, remaining)
         concurrently(self.spark, [partial(self._empty_shard, table, shard) for shard in emptied])
 
     def quarantine(self, kind: str, refused: DataFrame, key: Sequence[str]) -> None:
@@ -174,6 +177,8 @@ class Store:
         """Offer the tables to SQL as views in a catalog namespace, which is created if absent."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
         for table in ALL_TABLES:
+            if not files.exists(self.spark, self.path(f"{table.name}/shard=0")):
+                self._empty_shard(table, 0)
             columns = ", ".join(field.name for field in table.stored_fields)
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{table.name} "
@@ -209,15 +214,14 @@ class Store:
         if self.shards > 1:
             # Few files per shard, yet the shard of a hot CVE is spread over as many tasks as needed.
             rows = rows.hint("rebalance", "shard")
-        ordered = rows.sortWithinPartitions("shard", *table.key)
-        return ordered.write.partitionBy("shard").format("parquet").option("path", self.path(table.name))
+        return rows.write.partitionBy("shard").format("parquet").option("path", self.path(table.name))
 
     def _set_up(self, table: Table, contents: DataFrame | None, mode: str) -> None:
-        if contents is not None or files.exists(self.spark, self.path(table.name)):
-            rows = self._no_rows() if contents is None else contents
-            self._writer(table, rows).mode(mode).option("partitionOverwriteMode", "static").save()
-        if not files.exists(self.spark, self.path(f"{table.name}/shard=0")):
-            self._empty_shard(table, 0)
+        if contents is None and not files.exists(self.spark, self.path(table.name)):
+            files.make_folder(self.spark, self.path(table.name))
+            return
+        rows = self._no_rows() if contents is None else contents
+        self._writer(table, rows).mode(mode).option("partitionOverwriteMode", "static").save()
 
     def _empty_shard(self, table: Table, shard: int) -> None:
         """Leave one file without rows, from which other readers can still learn the columns."""

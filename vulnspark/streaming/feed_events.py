@@ -10,8 +10,8 @@ from vulnspark.functions.conversions import to_utc_time
 from vulnspark.functions.cpe import product_of, vendor_of
 from vulnspark.operators.joins import join_skewed
 from vulnspark.operators.merge import last_wins
-from vulnspark.operators.pages import PAGE_KEY, without_copies
-from vulnspark.operators.records import judge_pages, last_items, valid_records
+from vulnspark.operators.pages import PAGE_KEY, parse_pages, without_copies
+from vulnspark.operators.records import is_valid, last_items, valid_records
 from vulnspark.operators.views import current_ratings
 from vulnspark.streaming.outputs import BatchTable
 from vulnspark.streaming.runner import with_its_cves
@@ -31,13 +31,13 @@ class FeedHealth:
 
     def job(self, pages: DataFrame) -> DataStreamWriter:
         """Publish the new figures of the days that each batch changes."""
-        verdicts = F.coalesce("verdicts", F.array())
-        summaries = judge_pages(pages).select(
+        records = F.coalesce("records.cve", F.array())
+        summaries = parse_pages(pages).select(
             *PAGE_KEY,
             "fetched_at",
             F.isnull("records").alias("is_bad"),
-            F.size(verdicts).alias("n_records"),
-            F.size(F.array_remove(verdicts, True)).alias("n_invalid"),
+            F.size(records).alias("n_records"),
+            F.size(F.filter(records, lambda cve: ~is_valid(cve))).alias("n_invalid"),
         )
         days = (
             without_copies(summaries)

@@ -1,89 +1,25 @@
-"""Keeping a store loaded, and reports on it current, as feed pages arrive."""
+"""Keeping a store loaded as feed pages and staged rows arrive.
 
-from __future__ import annotations
+These streams keep no state of their own. A stored row knows which record or staged row it came
+from, so a late arrival never undoes a later one, and a repeated row or batch changes nothing.
+"""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from vulnspark.operators.joins import union_all
-from vulnspark.operators.views import CUTOFF
-from vulnspark.plans import reports
 from vulnspark.plans.load import load_with_quarantine
-from vulnspark.sources import files
+from vulnspark.plans.staged import upsert_staged
 from vulnspark.sources.store import Store
-from vulnspark.tables import CHILD_TABLES, CPE, CVES, IMPACT, Table
-
-
-@dataclass(frozen=True)
-class LiveReport:
-    """A counting report that is published again after every batch.
-
-    A CVE and its children share a shard, so the report is a sum of counts per shard, and a batch
-    recounts only the shards that it touched. Recounting, unlike adding, is safe to repeat and
-    needs no memory of where a changed CVE was counted before.
-    """
-
-    folder: str
-    child: Table
-    count: Callable[..., DataFrame]
-    rank: Callable[[DataFrame], DataFrame]
-
-    @classmethod
-    def severity_distribution(cls, folder: str, cutoff: str = CUTOFF) -> LiveReport:
-        """The number of CVEs per severity."""
-        count = partial(reports.count_cves_by, "severity", cutoff=cutoff)
-        return cls(folder, IMPACT, count, reports.rank_severities)
-
-    @classmethod
-    def worst_products(cls, folder: str, cutoff: str = CUTOFF) -> LiveReport:
-        """The products with the most matches."""
-        count = partial(reports.count_matches_by_product, cutoff=cutoff)
-        return cls(folder, CPE, count, reports.rank_products)
-
-    def refresh(self, store: Store, shards: Sequence[int]) -> None:
-        """Recount some shards, or all of them the first time, and publish the report."""
-        spark, counts_path = store.spark, f"{self.folder}/counts"
-        if not files.exists(spark, f"{self.folder}/current"):
-            shards = range(store.shards)
-        if not shards:
-            return
-        by_shard = [store.shard_of("cve_id").alias("shard")]
-        counts = self.count(store.rows(CVES, shards), store.rows(self.child, shards), also_by=by_shard)
-        # A zero for each shard also replaces the counts of one that has nothing left to count.
-        zeros = spark.range(1).select(F.explode(F.lit(list(shards))).alias("shard"), F.lit(0).alias("count"))
-        writer = union_all([counts, zeros]).hint("rebalance", "shard").write.partitionBy("shard")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(counts_path, mode="overwrite")
-
-        label = counts.columns[0]
-        totals = spark.read.schema(counts.schema).parquet(counts_path).groupBy(label)
-        report = self.rank(totals.agg(F.sum("count").alias("count")).where("count > 0"))
-        report.write.parquet(f"{self.folder}/current", mode="overwrite")
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The report as last published."""
-        return spark.read.parquet(f"{self.folder}/current")
-
+from vulnspark.tables import Table
 
-def ingest(
-    pages: DataFrame,
-    store: Store,
-    live_reports: Sequence[LiveReport] = (),
-    children: Sequence[Table] = CHILD_TABLES,
-) -> DataStreamWriter:
-    """Load each batch of pages like a batch load with quarantine, then refresh the reports.
 
-    The stream keeps no state: the stored rows know their place in the feed, so a late page never
-    undoes a later one and a repeated page or batch changes nothing.
-    """
+def ingest(pages: DataFrame, store: Store) -> DataStreamWriter:
+    """Load each batch of pages into the five tables, setting bad pages and records aside."""
+    return pages.writeStream.foreachBatch(lambda batch, _: load_with_quarantine(store, batch))
 
-    def load_batch(batch: DataFrame, _: int) -> None:
-        touched = load_with_quarantine(store, batch, children=children)
-        for report in live_reports:
-            report.refresh(store, touched)
 
-    return pages.writeStream.foreachBatch(load_batch)
+def upsert_stream(staged: DataFrame, store: Store, table: Table) -> DataStreamWriter:
+    """Merge each batch of staged rows into a table, setting invalid and orphan rows aside."""
+    return staged.writeStream.foreachBatch(lambda batch, _: upsert_staged(store, table, batch))

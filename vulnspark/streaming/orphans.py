@@ -1,4 +1,4 @@
-"""Streams of staged rows."""
+"""Keeping the parent rule across two streams of staged rows."""
 
 from __future__ import annotations
 
@@ -10,17 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vulnspark.functions.rules import breaks_a_rule
 from vulnspark.operators.joins import join_skewed, union_all
-from vulnspark.plans.staged import upsert_staged
 from vulnspark.session import cached, concurrently
-from vulnspark.sources.store import Store
 from vulnspark.streaming.outputs import BatchTable
 from vulnspark.streaming.runner import with_its_cves
-from vulnspark.tables import CPE, CVES, Table
-
-
-def upsert_stream(staged: DataFrame, store: Store, table: Table) -> DataStreamWriter:
-    """Merge each batch into a table. Stored rows remember their ``seq``, so order is no matter."""
-    return staged.writeStream.foreachBatch(lambda batch, _: upsert_staged(store, table, batch))
+from vulnspark.tables import CPE, CVES
 
 
 class OrphanHold:
@@ -68,23 +61,28 @@ class OrphanHold:
 
     def _route(self, batch: DataFrame, number: int) -> None:
         with with_its_cves(batch) as (arrivals, ids):
-            new_headers = self.headers.write(_first_headers(arrivals), number)
-            known = [self._stored.withColumn("is_stored", F.lit(True)), self.headers.read()]
-            state = F.when(F.bool_or("is_stored"), "stored_parent").otherwise("staged_parent")
-            parents = union_all(known).join(ids, "cve_id", "left_semi").groupBy("cve_id")
-
-            matches = arrivals.where(F.isnotnull("seq")).drop("header_staged_at")
-            judged = join_skewed(matches, parents.agg(state.alias("state")), "cve_id", "left")
-            freed = join_skewed(self.held.read(before=number), new_headers, "cve_id", "left_semi")
-            with cached(judged.fillna({"state": "waiting"})) as judged:
-                passing = [judged.where("state != 'waiting'"), freed.withColumn("state", F.lit("staged_parent"))]
-                concurrently(
-                    self._spark,
-                    [
-                        partial(self.released.write, union_all(passing), number),
-                        partial(self.held.write, judged.where("state = 'waiting'"), number),
-                    ],
-                )
+            headers = self.headers.write(_first_headers(arrivals), number)
+            with cached(self._judge(arrivals, ids)) as judged:
+                is_waiting = F.col("state") == "waiting"
+                passing = union_all([judged.where(~is_waiting), self._freed_by(headers, number)])
+                release = partial(self.released.write, passing, number)
+                hold = partial(self.held.write, judged.where(is_waiting), number)
+                concurrently(self._spark, [release, hold])
+
+    def _judge(self, arrivals: DataFrame, ids: DataFrame) -> DataFrame:
+        """The matches of a batch with their ``state``, given all headers up to this batch."""
+        known = union_all([self._stored.withColumn("is_stored", F.lit(True)), self.headers.read()])
+        state = F.when(F.bool_or("is_stored"), "stored_parent").otherwise("staged_parent")
+        parents = known.join(ids, "cve_id", "left_semi").groupBy("cve_id").agg(state.alias("state"))
+        matches = arrivals.where(F.isnotnull("seq")).drop("header_staged_at")
+        return join_skewed(matches, parents, "cve_id", "left").fillna({"state": "waiting"})
+
+    def _freed_by(self, headers: DataFrame, number: int) -> DataFrame:
+        """The held matches whose CVE has its very first header in this batch."""
+        seen_before = self.headers.read(before=number).join(headers, "cve_id", "left_semi")
+        debuts = headers.join(seen_before, "cve_id", "left_anti")
+        freed = join_skewed(self.held.read(before=number), debuts, "cve_id", "left_semi")
+        return freed.withColumn("state", F.lit("staged_parent"))
 
 
 def _first_headers(rows: DataFrame) -> DataFrame:

@@ -25,6 +25,10 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make these the rows of a batch, and return them as written."""
         rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        return self.read_batch(batch)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -31,20 +31,19 @@ def replay(
     spark = tables[0].sparkSession
     folder = scratch_path(spark, "replay")
 
-    def deal(number: int, rows: DataFrame) -> None:
+    def deal(number: int, rows: DataFrame) -> DataFrame:
         delivery = F.floor(F.rand(seed + number) * deliveries)
         dealt = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         dealt.parquet(f"{folder}/pending-{number}")
-        files.make_folder(spark, f"{folder}/inbox-{number}")
-
-    def deliver(number: int, rows: DataFrame, delivery: int) -> DataFrame:
-        pending, inbox = f"{folder}/pending-{number}/delivery={delivery}", f"{folder}/inbox-{number}"
-        if files.exists(spark, pending):
-            files.move(spark, pending, f"{inbox}/{delivery}")
+        inbox = f"{folder}/inbox-{number}"
+        files.make_folder(spark, inbox)
         return spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
 
-    concurrently(spark, [partial(deal, *numbered) for numbered in enumerate(tables)])
+    writer = job(*concurrently(spark, [partial(deal, *numbered) for numbered in enumerate(tables)]))
     for delivery in range(deliveries):
-        streams = [deliver(*numbered, delivery) for numbered in enumerate(tables)]
-        query = start(spark, job(*streams), f"{folder}/checkpoint", state_partitions=state_partitions)
+        for number in range(len(tables)):
+            pending = f"{folder}/pending-{number}/delivery={delivery}"
+            if files.exists(spark, pending):
+                files.move(spark, pending, f"{folder}/inbox-{number}/{delivery}")
+        query = start(spark, writer, f"{folder}/checkpoint", state_partitions=state_partitions)
         query.awaitTermination()
