@@ -6,6 +6,7 @@ The data, including the deliberately corrupted page bodies, is made up for the t
 import json
 from datetime import datetime
 from decimal import Decimal
+from math import inf, nan
 
 from tests.building import (
     VECTOR,
@@ -50,18 +51,23 @@ TIMES = (
     "",
     None,
 )
-VERSIONS = ("2.0", "2", "2.00", "3", "3.10", "3.1", "3.11", "3.", "3,1", "10", " 3.1", "3.1\n", "", None)
-SCORES = (5.25, 5.85, 0.05, -0.05, 1e-9, 99.94, 99.95, -99.95, 1e300, float("inf"), float("nan"), None)
+VERSIONS = (*"2.0 2 2.00 3 3.10 3.1 3.11 3. 3,1 10".split(), " 3.1", "3.1\n", "", None)
+SCORES = (5.25, 5.85, 0.05, -0.05, 1e-9, 99.94, 99.95, -99.95, 1e300, inf, nan, None)
 
 
 def _pages():
     critical = rating("3.1", "CRITICAL", "NETWORK", 5.9, 3.9, 9.8)
     mixed_up = rating("3.0", "LOW", "LOCAL") | {"baseSeverity": "HIGH", "acInsufInfo": True}
+    mild = rating("3.10", "LOW", score=2)
     repeats = record(
         A,
-        ratings=[rating("2.0", "HIGH", "NETWORK", 10, 10), critical, rating("3.10", "LOW", score=2)],
-        matches=[match("m1", cpe("x:one")), match("m2", "cpe:2.3:a"), match("m1", cpe("x:two"), False)],
-        references=[{"url": "https://example.org/", "source": "s"}, {"url": "https://example.org/"}],
+        ratings=[rating("2.0", "HIGH", "NETWORK", 10, 10), critical, mild],
+        matches=[
+            match("m1", cpe("x:one")),
+            match("m2", "cpe:2.3:a"),
+            match("m1", cpe("x:two"), False),
+        ],
+        references=[{"url": "https://example.org", "source": "s"}, {"url": "https://example.org"}],
         descriptions=[{"lang": "en", "value": ""}, {"lang": "en", "value": AWKWARD}],
         lastModified="2019-01-01",
     )
@@ -76,7 +82,11 @@ def _pages():
     alarming = record(
         NEW,
         ratings=[rating("3.0", "CRITICAL"), critical, rating("3.1")],
-        matches=[match("m1", cpe("x:gone")), match("m1", cpe("x:kept")), match("m2", cpe("y:os"), False)],
+        matches=[
+            match("m1", cpe("x:gone")),
+            match("m1", cpe("x:kept")),
+            match("m2", cpe("y:os"), False),
+        ],
     )
     invalid = [
         None,
@@ -111,6 +121,8 @@ def _pages():
         json.dumps({"inner": json.loads(sound)}),
     )
     statuses = "Received Received Analyzed Received Modified Modified Modified Analyzed".split()
+    rerated = record(NEW, ratings=[rating("3.0", "LOW")])
+    scored = [record(f"CVE-2-{n}", ratings=[rating("2.0", impact=s)]) for n, s in enumerate(SCORES)]
     pages = [
         page(1, 0, repeats, hollow, total=9),
         page(1, 2),
@@ -119,17 +131,17 @@ def _pages():
         page(1, 8, record(E, "2024-05-01T02:00:00+02:00", [critical])),
         page(2, 0, record(A), status_code=502),
         page(2, 2, record(A, ratings=[rating("3.1")], matches=[match("m3", cpe("z:one"))])),
-        page(2, 4, record(NEW, ratings=[rating("3.0", "LOW")]), fetched_at=datetime(2024, 12, 31, 23)),
+        page(2, 4, rerated, fetched_at=datetime(2024, 12, 31, 23)),
         page(3, 0, *(record(f"CVE-1-{n}", time) for n, time in enumerate(TIMES)), size=0),
         page(3, 1, *(record(F, ratings=[rating(version, "LOW")]) for version in VERSIONS)),
-        page(3, 2, *(record(f"CVE-2-{n}", ratings=[rating("2.0", impact=s)]) for n, s in enumerate(SCORES))),
-        page(3, 3, record(H, ratings=[critical, rating("3.10", score=2), rating("3.1", score=5.04)])),
+        page(3, 2, *scored),
+        page(3, 3, record(H, ratings=[critical, mild, rating("3.1", score=5.04)])),
         page(4, 10, body=f" \n{sound}\r\n"),
         page(5, 0, total=None),
         *(page(6, number, body=body) for number, body in enumerate(bad_bodies)),
         *(
-            page(9, number, *[record(G, vulnStatus=status, lastModified=f"202{number % 3}-01-01")] * 2)
-            for number, status in enumerate(statuses * 2)
+            page(9, n, *[record(G, vulnStatus=status, lastModified=f"202{n % 3}-01-01")] * 2)
+            for n, status in enumerate(statuses * 2)
         ),
     ]
     return pages + pages[::3]
@@ -192,18 +204,25 @@ def _stored():
     return {
         "cves": [
             header(A, datetime(2020, 1, 1)),
-            header(B, datetime(2022, 12, 31), last_modified_at=datetime(2022, 12, 30, 23, 59, 59, 500)),
+            header(
+                B, datetime(2022, 12, 31), last_modified_at=datetime(2022, 12, 30, 23, 59, 59, 500)
+            ),
             header(C, datetime(2022, 12, 31, 0, 0, 0, 1), source_identifier=AWKWARD),
             header(D, datetime(2024, 4, 30, 23, 59, 59, 999999)),
             header(E, datetime(2021, 3, 14, 2, 30)),
             header(F, datetime(2024, 5, 1)),
-            header(G, datetime(1969, 12, 31, 23, 59, 59, 999999), last_modified_at=datetime(2021, 1, 1)),
+            header(
+                G, datetime(1969, 12, 31, 23, 59, 59, 999999), last_modified_at=datetime(2021, 1, 1)
+            ),
             header(H, source_identifier=""),
             header("CVE-2019-0009", status="Rejected"),
             *(header(cve_id, status="Rejected") for cve_id in _REJECTED_TEXTS),
         ],
         "cve_impact": [
-            *(stored_rating(i, "3.1", "HIGH", access_vector="LOCAL", **scores) for i in (A, B, C, D, E, F, G)),
+            *(
+                stored_rating(cve_id, "3.1", "HIGH", access_vector="LOCAL", **scores)
+                for cve_id in (A, B, C, D, E, F, G)
+            ),
             stored_rating(A, "2.0", "LOW", access_vector="NETWORK", authentication="SINGLE"),
             stored_rating(H, "3.0", "CRITICAL", access_vector="PHYSICAL", **scores),
             stored_rating(H, "3.1"),
@@ -248,14 +267,15 @@ def _staged():
         return header(cve_id, "2020-01-01", last_modified_at=modified, **columns)
 
     def sent_rating(cve_id, version="3.1", **columns):
-        return {"cve_id": cve_id, "version": version, "base_score": 1.0, "vector_string": ""} | columns
+        usual = {"cve_id": cve_id, "version": version, "base_score": 1.0, "vector_string": ""}
+        return usual | columns
 
     rows = {
         "staged_cves": [
             *(sent_header(A, time) for time in TIMES),
             sent_header(B, "2001-01-01", status="Modified"),
             sent_header(G, "2021-01-01T01:00:00+01:00", status="Modified"),
-            *(sent_header(NEW, status=status) for status in ("Received", "Modified", "Unknown", "")),
+            *(sent_header(NEW, status=word) for word in ("Received", "Modified", "Unknown", "")),
             sent_header(OTHER_NEW, source_identifier=None),
             *(sent_header(cve_id) for cve_id in (None, "", A.lower(), "😀" * 20, A + " " * 8)),
         ],
@@ -270,7 +290,7 @@ def _staged():
             stored_match(A, "m1", cpe("x:changed"), False),
             *(stored_match(A, "fresh", name) for name in (None, "first", "second", None)),
             *(stored_match(A, key, "x") for key in (None, "", "M1", "k" * 50, "k" * 51)),
-            *(stored_match(cve_id, "m", "x") for cve_id in (NEW, OTHER_NEW, None, "", NEW, "never")),
+            *(stored_match(i, "m", "x") for i in (NEW, OTHER_NEW, None, "", NEW, "never")),
         ],
     }
     tables = {}

@@ -36,8 +36,9 @@ def test_from_feed_to_published_reports_and_answers(run, tmp_path):
     published = json.loads((out / "severity_distribution.json").read_text())
     assert published == {"data": [{"severity": "HIGH", "count": 1}]}
     assert run("report", store, "severity_distribution") == published
-    assert run("report", store, "highest_impact", "--min-published-at", "2021-01-01") == {"data": []}
-    run("report", store, "highest_impact", "--min-published-at", "soon", code=cli.MISUSE)
+    impact_since = ("report", store, "highest_impact", "--min-published-at")
+    assert run(*impact_since, "2021-01-01") == {"data": []}
+    run(*impact_since, "soon", code=cli.MISUSE)
     assert run("lookup", store, A)["published_at"] == "2020-01-01T00:00:00.000"
 
     (tmp_path / "ids.txt").write_text(f"{A}\n")

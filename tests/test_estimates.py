@@ -27,8 +27,10 @@ def assert_close_counts(result, exact):
 
 
 def test_cves_per_product(spark, data_dir):
-    statement = f"WITH {views()} SELECT product, count(*), count(DISTINCT cve_id) FROM matches GROUP BY 1"
-    assert_close_counts(analyses.approx_cves_per_product(spark, data_dir), sql_rows(data_dir, statement))
+    statement = f"""WITH {views()}
+        SELECT product, count(*), count(DISTINCT cve_id) FROM matches GROUP BY product"""
+    result = analyses.approx_cves_per_product(spark, data_dir)
+    assert_close_counts(result, sql_rows(data_dir, statement))
 
 
 def test_products_per_period(spark, data_dir):
@@ -57,7 +59,8 @@ def test_update_lag_quantiles(spark, data_dir):
 
 
 def test_frequent_products(spark, data_dir):
-    exact = dict(sql_rows(data_dir, f"WITH {views()} SELECT product, count(*) FROM matches GROUP BY 1"))
+    statement = f"WITH {views()} SELECT product, count(*) FROM matches GROUP BY product"
+    exact = dict(sql_rows(data_dir, statement))
     total = sum(exact.values())
     result = analyses.approx_worst_products(spark, data_dir).collect()
     assert {row.product for row in result} >= {p for p, n in exact.items() if n >= 0.0045 * total}

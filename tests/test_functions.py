@@ -106,5 +106,6 @@ def test_words_are_runs_of_ascii_letters_and_digits(spark):
 
 
 def test_row_ids_differ_wherever_the_key_is_split(spark):
-    keys = spark.createDataFrame([("a", "b:c"), ("a:b", "c"), ("", "a:b:c")], "cve_id string, url string")
+    rows = [("a", "b:c"), ("a:b", "c"), ("", "a:b:c")]
+    keys = spark.createDataFrame(rows, "cve_id string, url string")
     assert keys.select(row_id(LINKS)).distinct().count() == 3

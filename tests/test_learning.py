@@ -27,21 +27,23 @@ def folds(result):
     return rows[rows.fold == "train"], rows[rows.fold == "test"]
 
 
-def test_severity_beats_the_commonest_answer_and_ignores_case_and_test_labels(spark, data_dir, tmp_path):
+def test_severity_beats_the_majority_and_ignores_case_and_test_labels(spark, data_dir, tmp_path):
     result = models.predict_severity(spark, data_dir)
     train, test = folds(result)
     commonest = (test.severity == train.severity.mode()[0]).mean()
     assert (test.predicted == test.severity).mean() >= commonest + 0.05
 
     descriptions, impact = read_tables(spark, data_dir, "cve_description", "cve_impact")
-    relabelled = impact.withColumn("base_severity", F.when(held_out(), "LOW").otherwise(F.col("base_severity")))
+    changed = F.when(held_out(), "LOW").otherwise(F.col("base_severity"))
+    relabelled = impact.withColumn("base_severity", changed)
     shouted = descriptions.withColumn("value", F.translate("value", "aeinst", "AEINST"))
     again = severity.train_and_predict(shouted, relabelled, str(tmp_path))
     assert rows_of(again, "cve_id", "predicted") == rows_of(result, "cve_id", "predicted")
 
 
 def test_only_severities_seen_in_training_are_predicted(spark, tmp_path):
-    texts = frame(spark, "cve_description", [text("CVE-1", "a b"), text("CVE-2", ""), text("CVE-3", "c")])
+    rows = [text("CVE-1", "a b"), text("CVE-2", ""), text("CVE-3", "c")]
+    texts = frame(spark, "cve_description", rows)
     ratings = [stored_rating("CVE-1", "3.1", "HIGH"), stored_rating("CVE-3", "3.1", "LOW")]
     result = severity.train_and_predict(texts, frame(spark, "cve_impact", ratings), str(tmp_path))
     assert rows_of(result) == [
@@ -58,7 +60,8 @@ def test_version_3_scores_beat_the_mean_and_ignore_test_labels(spark, data_dir,
     assert np.linalg.norm(test.predicted - truth) <= 0.7 * np.linalg.norm(mean - truth)
     assert result.where("predicted between 0 and 10").count() == result.count()
 
-    changed = F.when(held_out() & (F.col("version") >= 3), F.expr("0.1")).otherwise(F.col("base_score"))
+    is_test_label = held_out() & (F.col("version") >= 3)
+    changed = F.when(is_test_label, F.expr("0.1")).otherwise(F.col("base_score"))
     relabelled = read_table(spark, data_dir, "cve_impact").withColumn("base_score", changed)
     again = v3_score.train_and_predict(relabelled, str(tmp_path))
     assert rows_of(again, "cve_id", "predicted") == rows_of(result, "cve_id", "predicted")
@@ -71,14 +74,17 @@ def test_suggested_products_mostly_hit_and_ignore_test_labels(spark, data_dir):
 
     descriptions, cpe = read_tables(spark, data_dir, "cve_description", "cve_cpe")
     changed = F.when(held_out(), "cpe:2.3:a:v:the").otherwise(F.col("cpe23_uri"))
-    again = product_suggestions.train_and_suggest(descriptions, cpe.withColumn("cpe23_uri", changed))
+    relabelled = cpe.withColumn("cpe23_uri", changed)
+    again = product_suggestions.train_and_suggest(descriptions, relabelled)
     assert rows_of(again, "cve_id", "suggested") == rows_of(result, "cve_id", "suggested")
 
 
 def test_clusters_explain_most_of_the_spread_and_distances_are_to_their_means(spark, data_dir):
     profiles = product_clusters.profiles(*read_tables(spark, data_dir, "cve_cpe", "cve_impact"))
     shares = profiles.drop("n_cves").toPandas().set_index("product")
-    result = models.cluster_products(spark, data_dir).toPandas().set_index("product").loc[shares.index]
+    result = models.cluster_products(spark, data_dir).toPandas().set_index("product")
+    assert sorted(result.index) == sorted(shares.index)
+    shares = shares.loc[result.index]
 
     offsets = shares - shares.groupby(result.cluster).transform("mean")
     assert np.allclose(np.linalg.norm(offsets, axis=1), result.distance)
@@ -98,7 +104,8 @@ def test_topics_are_the_kinds_of_weakness_and_not_the_stock_phrases(spark):
         ("", topics.OTHER),
     ]
     cves = frame(spark, "cves", [header(f"CVE-{n}") for n in range(len(wordings))])
-    texts = frame(spark, "cve_description", [text(f"CVE-{n}", w) for n, (w, _) in enumerate(wordings)])
+    rows = [text(f"CVE-{n}", wording) for n, (wording, _) in enumerate(wordings)]
+    texts = frame(spark, "cve_description", rows)
     assigned = rows_of(topics.topics_of_cves(cves, texts), "cve_id", "topic")
     assert [topic for _, topic in assigned] == [topic for _, topic in wordings]
 
@@ -113,7 +120,7 @@ def test_every_described_cve_has_one_topic_and_a_year_adds_up(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_special_cases_give_one_row_per_key_and_empty_tables_none(spark, odd_tables, tmp_path, name):
+def test_odd_tables_give_one_row_per_key_and_empty_ones_none(spark, odd_tables, tmp_path, name):
     keys = [row[0] for row in all_queries()[name](spark, odd_tables).collect()]
     assert len(keys) == len(set(keys)) > 0
     assert all_queries()[name](spark, write_tables(tmp_path, {})).isEmpty()

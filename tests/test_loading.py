@@ -45,7 +45,8 @@ def test_a_resent_cve_is_overwritten_but_loses_no_row_and_no_id(spark, store):
 
 
 def test_a_load_rewrites_only_the_shards_of_its_cves(spark, store, tmp_path):
-    load.load_with_quarantine(store, feed(spark, page(1, 0, *(record(f"CVE-{n}") for n in range(30)))))
+    many = [record(f"CVE-{number}") for number in range(30)]
+    load.load_with_quarantine(store, feed(spark, page(1, 0, *many)))
     before = set(tmp_path.glob("store/cves/shard=*/*.parquet"))
     load.load_with_quarantine(store, feed(spark, page(2, 0, record(A))))
     changed = before ^ set(tmp_path.glob("store/cves/shard=*/*.parquet"))
@@ -69,10 +70,13 @@ def test_the_quarantine_holds_each_reject_once_with_its_reason(spark, store):
 
 def test_a_fail_fast_load_stores_nothing_from_the_failing_page_on(spark, store):
     failing = page(1, 2, record(B), record(None))
-    pages = feed(spark, page(1, 0, record(A)), failing, page(1, 4, record(B)), page(2, 0, record(C)))
-    outcomes = load.load_until_failure(store, pages)
+    pages = [page(1, 0, record(A)), failing, page(1, 4, record(B)), page(2, 0, record(C))]
+    outcomes = load.load_until_failure(store, feed(spark, *pages))
     assert rows_of(store.table(CVES), "id") == [(A,), (C,)]
-    assert rows_of(outcomes) == [(1, "invalid_record", 2, 1, 1, 1, 2), (2, "finished", None, None, 1, 1, 0)]
+    assert rows_of(outcomes) == [
+        (1, "invalid_record", 2, 1, 1, 1, 2),
+        (2, "finished", None, None, 1, 1, 0),
+    ]
 
 
 def test_a_load_resumes_after_its_last_commit(spark, store):

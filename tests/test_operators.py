@@ -39,7 +39,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, chance):
         merged = members[a] | members[b] | {a, b}
         members.update(dict.fromkeys(merged, merged))
 
-    found = connected_components(spark.createDataFrame(edges + edges[:9] + [(5000, 5000)], "a int, b int"))
+    with_repeats_and_a_loop = edges + edges[:9] + [(5000, 5000)]
+    found = connected_components(spark.createDataFrame(with_repeats_and_a_loop, "a int, b int"))
     nodes = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows_of(nodes, "nodes") == sorted((sorted(nodes),) for nodes in set(members.values()))
 
@@ -90,7 +91,11 @@ def test_degrees_and_ranks_equal_those_of_the_listed_edges(spark, chance):
             received[b] += scores[a] * weight / out[a]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
 
-    rows = [(g, n, n in sources[g], n in targets[g]) for g in sources for n in sources[g] | targets[g]]
+    rows = [
+        (group, node, node in sources[group], node in targets[group])
+        for group in sources
+        for node in sources[group] | targets[group]
+    ]
     schema = "group string, node string, is_source boolean, is_target boolean"
     members = linked_members(spark.createDataFrame(rows, schema))
     assert dict(in_degrees(members, narrow_side=3).collect()) == Counter(b for _, b in weights)
@@ -99,7 +104,7 @@ def test_degrees_and_ranks_equal_those_of_the_listed_edges(spark, chance):
 
 def test_the_edges_of_a_huge_group_are_never_listed(spark):
     everyone = spark.range(200_000).selectExpr(
-        "'all' as group", "string(id) as node", "id < 100000 as is_source", "id >= 100000 as is_target"
+        "'all' as group", "string(id) as node", "id < 1e5 as is_source", "id >= 1e5 as is_target"
     )
     degrees = in_degrees(linked_members(everyone))
     assert rows_of(degrees.groupBy("in_degree").count()) == [(100_000, 100_000)]
@@ -116,8 +121,9 @@ def test_top_rows_of_ranges_at_every_scale_of_time(spark, chance):
     ranges |= {("g", times[0], times[0]), ("other", min(times), max(times))}
     expected = []
     for group, lower, upper in ranges:
-        inside = sorted((-n, label) for g, t, n, label in rows if g == group and lower <= t <= upper)
-        expected += [(lower, upper, place, label) for place, (_, label) in enumerate(inside[:3], 1)]
+        inside = [(-n, label) for g, t, n, label in rows if g == group and lower <= t <= upper]
+        best = sorted(inside)[:3]
+        expected += [(lower, upper, place, label) for place, (_, label) in enumerate(best, 1)]
 
     found = top_k_per_range(
         spark.createDataFrame(rows, "g string, time timestamp_ntz, amount int, label int"),
@@ -139,7 +145,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, as_on_a_cluster):
-        rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
+        ids = spark.range(0, 90_000, numPartitions=8)
+        rows = ids.selectExpr("if(id % 3 = 0, 0, id) as key", "id")
         joined = join_skewed(rows, rows.groupBy("key").count(), "key", "left")
         best = top_k_per_group(joined, ["key"], 1, "count", "id").where("count > 1")
         assert [tuple(row) for row in best.collect()] == [(0, 0, 30_000, 1)]

@@ -35,7 +35,9 @@ RECORDS = [
         [match("m3", cpe("acme:phone")), match("m4", cpe("other:phone"), False)],
     ),
     record(C, "2021-06-01", [rating("2.0", "LOW", "LOCAL", 2.9, 3.9), rating("3.1")]),
-    record(D, "2022-12-31", [rating("3.0", "NONE", "PHYSICAL", 0.0, 0.9)], [match("m5", "cpe:2.3:a")]),
+    record(
+        D, "2022-12-31", [rating("3.0", "NONE", "PHYSICAL", 0.0, 0.9)], [match("m5", "cpe:2.3:a")]
+    ),
     record(
         E,
         "2022-12-31T12:00:00",
@@ -51,7 +53,9 @@ RECORDS = [
         descriptions=[{"lang": "es", "value": "Sin inglés"}],
     ),
     record(G, "2024-04-30T23:59:59.9996", metrics={"cvssMetricV40": [rating("4.0", "HIGH")]}),
-    record(H, "2024-05-01", [rating("3.1", "CRITICAL", "NETWORK", 6.0, 3.9)], [match("m1", KERNEL)]),
+    record(
+        H, "2024-05-01", [rating("3.1", "CRITICAL", "NETWORK", 6.0, 3.9)], [match("m1", KERNEL)]
+    ),
 ]
 
 
@@ -101,12 +105,11 @@ def test_cutoff_and_length_are_parameters(loaded):
     assert lines(loaded, "top_attack_vectors", cutoff="2030-01-01", k=1) == [("NETWORK", 3)]
 
 
-def test_a_lookup_is_exact_ignores_the_cutoff_and_reads_one_shard(loaded, capsys):
+def test_a_lookup_is_exact_ignores_the_cutoff_and_reads_one_shard(loaded):
     assert rows_of(lookups.look_up(loaded, H), "cve_id") == [(H,)]
     assert lookups.look_up(loaded, H.lower()).isEmpty()
-    lookups.look_up(loaded, H).explain("formatted")
-    scan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(shard" in scan and f"EqualTo(id,{H})" in scan
+    folders = {path.rpartition("/")[0] for path in lookups.look_up(loaded, H).inputFiles()}
+    assert len(folders) == 1
 
 
 def test_an_export_writes_nulls_and_replaces_the_one_before(loaded, spark, tmp_path):
@@ -129,7 +132,8 @@ def test_details_exported_twice_are_there_once_with_times_cut_off(loaded, spark,
 
 
 def test_an_oversized_cve_is_spread_over_documents_without_loss(loaded):
-    documents = exports.cve_documents(loaded.table, rows_per_document=1).where(f"id = '{B}'").collect()
+    nested = exports.cve_documents(loaded.table, rows_per_document=1)
+    documents = nested.where(f"id = '{B}'").collect()
     assert len(documents) > 1
     versions = sorted(metric.version for document in documents for metric in document.metrics)
     assert versions == [Decimal("2.0"), Decimal("3.0"), Decimal("3.1")]

@@ -76,7 +76,8 @@ def test_registered_tables_can_be_queried_in_sql_and_stay_current(spark, store):
 
 def test_an_upsert_keeps_ids_explains_refusals_and_can_be_repeated(spark, filled):
     rows = [(A, "m1", "new"), (A, "m2", "x"), (A, "m2", None), ("CVE-unknown", "m1", "x")]
-    batch = frame(spark, "staged_cpe", [staged(n, stored_match(*row)) for n, row in enumerate(rows)])
+    numbered = [staged(seq, stored_match(*row)) for seq, row in enumerate(rows)]
+    batch = frame(spark, "staged_cpe", numbered)
     upsert_staged(filled, CPE, batch)
     once = rows_of(filled.table(CPE))
     upsert_staged(filled, CPE, batch)
@@ -100,7 +101,8 @@ def test_an_append_compares_converted_keys_and_changes_no_stored_row(spark, fill
     rows = [staged(n, sent, version=version) for n, version in enumerate(["3.10", "2", "2.0", "x"])]
     outcomes = append_staged(filled, IMPACT, frame(spark, "staged_impact", rows))
 
-    assert [o for _, o in rows_of(outcomes, "seq", "outcome")] == ["duplicate", "appended", "duplicate", "invalid"]
+    expected = ["duplicate", "appended", "duplicate", "invalid"]
+    assert rows_of(outcomes, "seq", "outcome") == list(enumerate(expected))
     assert rows_of(filled.table(IMPACT), "version", "base_score") == [
         (Decimal("2.0"), Decimal("1.0")),
         (Decimal("3.1"), Decimal("9.8")),
@@ -109,8 +111,9 @@ def test_an_append_compares_converted_keys_and_changes_no_stored_row(spark, fill
 
 
 def test_a_delete_can_empty_whole_shards_and_be_repeated(spark, filled):
+    ids = spark.createDataFrame([(A,), (A,), ("CVE-unknown",), (None,)], "id string")
     for _ in range(2):
-        delete_cves(filled, spark.createDataFrame([(A,), (A,), ("CVE-unknown",), (None,)], "id string"))
+        delete_cves(filled, ids)
         assert [filled.table(table).count() for table in ALL_TABLES] == [1, 0, 1, 0, 0]
 
 
@@ -158,7 +161,8 @@ def test_every_column_survives_a_database_even_when_exported_twice(spark, odd_ta
 
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     allow = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, allow), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    shared = {"spark.checkpoint.dir": str(tmp_path)}
+    with session_settings(spark, allow), session_settings(spark, shared):
         written = materialize(spark.range(3))
     assert written.count() == 3
     assert all(str(tmp_path) in path for path in written.inputFiles())

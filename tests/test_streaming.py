@@ -61,11 +61,13 @@ def test_each_lookup_is_answered_once(spark, odd_tables, tmp_path):
 
 
 def test_no_match_is_released_before_its_parent_is_known(spark, samples, tmp_path):
-    matches, headers, cves = read_tables(spark, f"{samples}/sf0.01", "staged_cpe", "staged_cves", "cves")
+    names = ("staged_cpe", "staged_cves", "cves")
+    matches, headers, cves = read_tables(spark, f"{samples}/sf0.01", *names)
     hold = OrphanHold(cves, str(tmp_path))
     replay.replay(hold.job, matches, headers, state_partitions=2)
 
-    known_from = hold.headers.read_with_batch().groupBy("cve_id").min("batch").toDF("cve_id", "known")
+    first_batches = hold.headers.read_with_batch().groupBy("cve_id").min("batch")
     released = hold.released.read_with_batch().where("state = 'staged_parent'")
-    assert released.join(known_from, "cve_id", "left").where("known is null or batch < known").isEmpty()
+    dated = released.join(first_batches.toDF("cve_id", "known_from"), "cve_id", "left")
+    assert dated.where("known_from is null or batch < known_from").isEmpty()
     assert not released.join(hold.held.read(), "seq").isEmpty()

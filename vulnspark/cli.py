@@ -64,7 +64,7 @@ def _load(spark: SparkSession, options: Namespace) -> int:
         load.load_with_quarantine(store, pages)
         return OK
     stopped = load.load_until_failure(store, pages).where("outcome != 'finished'").count()
-    print(json.dumps({"stopped_runs": stopped, "outcomes": f"{store.load_log}/run_outcomes.parquet"}))
+    print(json.dumps({"stopped_runs": stopped, "outcomes_in": store.load_log}))
     return NEGATIVE if stopped else OK
 
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 _TEST_ID_ENDINGS = ("3", "7")
 
 
+def is_held_out() -> Column:
+    """Whether a CVE is kept from training. Its id's last character picks a stable fifth."""
+    return F.right("cve_id", F.lit(1)).isin(*_TEST_ID_ENDINGS)
+
+
 def fold_of(has_label: Column, unlabelled: str) -> Column:
-    """``train`` or ``test`` by the CVE id's last character, which holds out a stable fifth."""
-    held_out = F.right("cve_id", F.lit(1)).isin(*_TEST_ID_ENDINGS)
-    return F.when(~has_label, unlabelled).when(held_out, "test").otherwise("train").alias("fold")
+    """The ``fold`` of a row: ``train``, ``test``, or the given name if it has no label."""
+    fold = F.when(~has_label, unlabelled).when(is_held_out(), "test").otherwise("train")
+    return fold.alias("fold")

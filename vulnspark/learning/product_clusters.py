@@ -40,7 +40,8 @@ def cluster_products(cpe: DataFrame, impact: DataFrame, k: int = 8, seed: int =
     assigned = k_means.fit(points).transform(points)
 
     # The model's centres lag one step behind its assignments, so the k means are taken afresh.
-    means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in _SHARES))
+    mean_shares = [F.avg(name).alias(f"mean_{name}") for name in _SHARES]
+    means = assigned.groupBy("cluster").agg(*mean_shares)
     distance = F.sqrt(sum(F.pow(F.col(name) - F.col(f"mean_{name}"), 2) for name in _SHARES))
     with_means = assigned.join(F.broadcast(means), "cluster")
     return with_means.select("product", "n_cves", "cluster", distance.alias("distance"))

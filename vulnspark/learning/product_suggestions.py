@@ -11,40 +11,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.text import words_of
-from vulnspark.learning.folds import fold_of
+from vulnspark.learning.folds import fold_of, is_held_out
 from vulnspark.operators.joins import join_skewed
 from vulnspark.operators.views import affected_products, descriptions_in
-from vulnspark.sources.scratch import materialize
+from vulnspark.sources.scratch import materialize, materialize_all
 
 # A word whose best product has a smaller share of its texts than this is no evidence.
 _LEAST_RELIABILITY = 0.2
 
 
+def word_sets(descriptions: DataFrame) -> DataFrame:
+    """``cve_id`` and the distinct ``words`` of each English description."""
+    words = F.array_distinct(words_of("description")).alias("words")
+    return descriptions_in(descriptions).select("cve_id", words)
+
+
 def train(texts: DataFrame, affected: DataFrame) -> DataFrame:
-    """The table of ``word``, ``product`` and ``weight`` learned from described, placed CVEs."""
-    words = _words(texts, "description")
-    together = join_skewed(words, _subjects(words, affected), "cve_id").groupBy("word", "product")
+    """The table of ``word``, ``product`` and ``weight``, from ``word_sets`` and their products."""
+    labelled = texts.join(_subjects(texts, affected), "cve_id")
+    together = labelled.select(F.explode("words").alias("word"), "product").groupBy("word", "product")
     best = F.max(F.struct("count", "product"))
     # One text more than were seen keeps a single coincidence from looking certain.
     reliability = best["count"] / (F.sum("count") + 1)
     is_in_name = F.array_contains(words_of("product"), F.col("word"))
+    weight = F.pow("reliability", 2) * F.when(is_in_name, 2).otherwise(1)
     return (
         together.count()
         .groupBy("word")
         .agg(best["product"].alias("product"), reliability.alias("reliability"))
         .where(F.col("reliability") >= _LEAST_RELIABILITY)
-        .select("word", "product", (F.pow("reliability", 2) * (1 + is_in_name.cast("int"))).alias("weight"))
+        # Decimals add up to the same total in any order, so equal texts get equal suggestions.
+        .select("word", "product", weight.cast("decimal(7,6)").alias("weight"))
     )
 
 
 def suggest(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """``cve_id`` and the ``suggested`` product, for the texts that hold a word of the model."""
-    # Decimals add up to the same total in any order, so equal texts get equal suggestions.
-    votes = F.sum(F.col("weight").cast("decimal(8,6)")).alias("votes")
+    """``cve_id`` and the ``suggested`` product, for the ``word_sets`` with a word of the model."""
     return (
-        join_skewed(_words(texts, "description"), model, "word")
+        join_skewed(_single_words(texts), model, "word")
         .groupBy("cve_id", "product")
-        .agg(votes)
+        .agg(F.sum("weight").alias("votes"))
         .groupBy("cve_id")
         .agg(F.max(F.struct("votes", "product"))["product"].alias("suggested"))
     )
@@ -52,37 +58,35 @@ def suggest(texts: DataFrame, model: DataFrame) -> DataFrame:
 
 def train_and_suggest(descriptions: DataFrame, cpe: DataFrame) -> DataFrame:
     """Learn from the ``train`` fold and suggest for all; ``hit`` if the CVE has that product."""
-    affected = materialize(affected_products(cpe))
+    texts, affected = materialize_all(word_sets(descriptions), affected_products(cpe))
+    model = materialize(train(texts.where(~is_held_out()), affected.where(~is_held_out())))
+
     placed = affected.select("cve_id", F.lit(True).alias("placed")).distinct()
-    texts = materialize(
-        descriptions_in(descriptions)
-        .join(placed, "cve_id", "left")
-        .select("cve_id", fold_of(F.isnotnull("placed"), "unplaced"), "description")
-    )
-    model = materialize(train(texts.where("fold = 'train'").drop("fold"), affected))
     correct = affected.toDF("cve_id", "suggested").withColumn("correct", F.lit(True))
-    hit = F.when(F.col("fold") != "unplaced", F.isnotnull("correct"))
+    hit = F.when(F.col("placed"), F.isnotnull("correct"))
     return (
-        texts.join(suggest(texts.drop("fold"), model), "cve_id", "left")
+        texts.join(suggest(texts, model), "cve_id", "left")
+        .join(placed, "cve_id", "left")
         .join(correct, ["cve_id", "suggested"], "left")
-        .select("cve_id", "fold", "suggested", hit.alias("hit"))
+        .select("cve_id", fold_of(F.isnotnull("placed"), "unplaced"), "suggested", hit.alias("hit"))
     )
 
 
-def _subjects(words: DataFrame, affected: DataFrame) -> DataFrame:
+def _subjects(texts: DataFrame, affected: DataFrame) -> DataFrame:
     """Per CVE the product that its text is about: the one whose name it spells most fully.
 
     Products that merely ship the flawed code are not described, and would blur the words.
     """
-    name_words = _words(affected.withColumn("name", F.col("product")), "name")
-    spelled = join_skewed(name_words, words.withColumn("found", F.lit(1)), ["cve_id", "word"], "left")
+    name_words = affected.withColumn("word", F.explode_outer(F.array_distinct(words_of("product"))))
+    text_words = _single_words(texts).withColumn("found", F.lit(True))
     return (
-        spelled.groupBy("cve_id", "product")
+        join_skewed(name_words, text_words, ["cve_id", "word"], "left")
+        .groupBy("cve_id", "product")
         .agg((F.count("found") / (F.count("*") + 1)).alias("fit"))
         .groupBy("cve_id")
         .agg(F.max(F.struct("fit", "product"))["product"].alias("product"))
     )
 
 
-def _words(rows: DataFrame, text: str) -> DataFrame:
-    return rows.withColumn("word", F.explode(F.array_distinct(words_of(text)))).drop(text)
+def _single_words(texts: DataFrame) -> DataFrame:
+    return texts.select("cve_id", F.explode("words").alias("word"))

@@ -27,7 +27,8 @@ _ITERATIONS = 15
 
 def examples(descriptions: DataFrame, impact: DataFrame) -> DataFrame:
     """Each English description with its CVE's ``severity`` if it has one."""
-    rated = descriptions_in(descriptions).join(current_ratings(impact, "severity"), "cve_id", "left")
+    severities = current_ratings(impact, "severity")
+    rated = descriptions_in(descriptions).join(severities, "cve_id", "left")
     fold = fold_of(F.isnotnull("severity"), "unrated")
     return rated.select("cve_id", fold, "severity", "description")
 
@@ -68,5 +69,7 @@ def train_and_predict(descriptions: DataFrame, impact: DataFrame, folder: str) -
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features"
+    )
     return hashing.transform(rows.withColumn("words", words_of("description")))

@@ -23,7 +23,7 @@ OTHER = "other"
 _CLAUSE_BREAK = r"[.:;!?]\s+|\n"
 _MOST_WORDS_BEFORE_PLACE = 10
 # Words that announce a weakness without telling its kind.
-_ANNOUNCING = ("vulnerability", "vulnerabilities", "weakness", "issue", "flaw", "found", "discovered", "exists")
+_ANNOUNCING = "vulnerability vulnerabilities weakness issue flaw found discovered exists".split()
 
 
 def phrases_of(texts: DataFrame) -> DataFrame:

@@ -1,65 +1,69 @@
 """Connected components by repeated contraction.
 
-In each pass every node picks the member of its closed neighbourhood with the lowest hash, and
-nodes with the same pick merge. A fresh hash per pass shrinks any graph by a constant share, so
-the passes grow with the logarithm of the largest component, however long its chains are, and each
-has less to do than the one before. After Bögeholz, Brand and Todor, "In-database connected
-component analysis" (ICDE 2020).
+Nodes are ranked by a hash. In each pass every node takes two steps towards its lowest-ranked
+neighbour, and nodes that arrive at the same place merge. Since the ranking has nothing to do with
+the graph, a chain shrinks by a constant share per pass and a star collapses at once: the passes
+grow with the logarithm of the longest chain, and each has less to do than the one before. After
+Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.operators.joins import join_skewed
 from vulnspark.sources.scratch import materialize, materialize_measuring
 
 
+def star_edges(memberships: DataFrame) -> DataFrame:
+    """Edges that connect the nodes of each ``group``: one per ``node``, to the group's lowest."""
+    hubs = memberships.groupBy("group").agg(
+        F.min(_ranked("node"))["id"].alias("b"), F.count("*").alias("n_nodes")
+    )
+    spokes = memberships.withColumnRenamed("node", "a")
+    return join_skewed(spokes, hubs.where("n_nodes > 1"), "group").select("a", "b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of every edge ``(a, b)`` with ``a != b``.
 
-    A component's label is an arbitrary value that no other component has.
+    A component is labelled with its lowest-ranked node.
     """
     edges = materialize(edges.where("a != b"))
     merges = []
-    for seed in count():
-        picks = materialize(_picks(edges, seed))
-        merges.append(picks)
-        edges, measured = materialize_measuring(_contract(edges, picks), n_edges=F.count("*"))
-        if measured["n_edges"] == 0:
-            break
-    return _unwind(merges)
-
-
-def _picks(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
-    )
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+    while True:
+        merges.append(materialize(_destinations(edges)))
+        edges, left = materialize_measuring(_contract(edges, merges[-1]), edges=F.count("*"))
+        if left["edges"] == 0:
+            return _unwind(merges)
+
+
+def _ranked(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("id"))
+
+
+def _destinations(edges: DataFrame) -> DataFrame:
+    lower_end = F.least(_ranked("a"), _ranked("b")).alias("offer")
+    steps = (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
-        .agg(F.min("offer")["id"].alias("pick"))
+        .agg(F.min("offer")["id"].alias("via"))
     )
+    return join_skewed(steps, steps.toDF("via", "component"), "via").select("node", "component")
 
 
-def _contract(edges: DataFrame, picks: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = join_skewed(edges, picks.toDF(end, f"{end}_pick"), end)
-    ends = ("a_pick", "b_pick")
-    between_groups = edges.where("a_pick != b_pick")
-    return between_groups.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+        edges = join_skewed(edges, merge.toDF(end, f"new_{end}"), end)
+    ends = [F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")]
+    return edges.where("new_a != new_b").select(*ends).distinct()
 
 
 def _unwind(merges: list[DataFrame]) -> DataFrame:
-    """Hand labels back from the last pass to the first. A label is a final pick and its pass."""
-    labels = None
-    for number, picks in reversed(list(enumerate(merges))):
-        label = F.struct(F.lit(number).alias("pass"), "pick")
-        if labels is not None:
-            picks = join_skewed(picks, labels.toDF("pick", "inherited"), "pick", "left")
-            label = F.coalesce("inherited", label)
-        labels = picks.select("node", label.alias("component"))
+    """Hand the final labels back from the last and smallest pass to the first."""
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
+        later = join_skewed(merge, labels.toDF("component", "final"), "component", "left")
+        labels = later.select("node", F.coalesce("final", "component").alias("component"))
     return labels

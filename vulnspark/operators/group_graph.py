@@ -64,14 +64,15 @@ def _pools(members: DataFrame, nodes: DataFrame, damping: float, even_share: flo
     """
     per_edge = F.try_divide(F.lit(damping), "out_weight")
     jumping = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
+    paid_as_source = F.when(F.col("is_source"), per_edge)
     of_groups = join_skewed(members, nodes, "node").select(
-        "node", F.concat(F.lit("group "), "group"), F.when(F.col("is_source"), per_edge), "is_target"
+        "node", F.concat(F.lit("group "), "group"), paid_as_source, "is_target"
     )
     private = nodes.where("on_both_sides > 0").select(
         "node", F.concat(F.lit("node "), "node"), -F.col("on_both_sides") * per_edge, F.lit(True)
     )
     common = nodes.select("node", F.lit("common"), jumping * even_share, F.lit(True))
-    return union_all(p.toDF("node", "pool", "share", "is_payee") for p in (of_groups, private, common))
+    return of_groups.union(private).union(common).toDF("node", "pool", "share", "is_payee")
 
 
 def in_degrees(members: DataFrame, narrow_side: int = _NARROW_SIDE) -> DataFrame:
@@ -88,12 +89,13 @@ def in_degrees(members: DataFrame, narrow_side: int = _NARROW_SIDE) -> DataFrame
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)))
     classes = _targets(wide).groupBy("node").agg(fingerprint.alias("class"))
     class_groups = join_skewed(_targets(wide), classes, "node").select("class", "group").distinct()
-    class_sources = join_skewed(_sources(wide), class_groups, "group").select("class", "source").distinct()
+    reached = join_skewed(_sources(wide), class_groups, "group")
+    class_sources = materialize(reached.select("class", "source").distinct())
     class_sizes = class_sources.groupBy("class").agg(F.count("*").alias("change"))
 
     # A target is also looked up as its own source, to take it back out of its class's count.
     listed = join_skewed(_sources(narrow), _targets(narrow), "group").where("source != node")
-    edges = union_all([listed.select("node", "source"), classes.select("node", F.col("node").alias("source"))])
+    edges = listed.select("node", "source").union(classes.select("node", "node"))
     looked_up = join_skewed(
         join_skewed(edges.distinct(), classes, "node", "left"),
         class_sources.withColumn("counted", F.lit(1)),

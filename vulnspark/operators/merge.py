@@ -23,12 +23,14 @@ def last_wins(rows: DataFrame, key: Sequence[str], order: Column | str, *also: C
 
 
 def exceeds_stored(column: str) -> Column:
-    """A condition for ``upsert``: the batch row is further along in a column than the stored one."""
+    """A condition for ``upsert``: the batch row is further along in a column than the stored."""
     stored = F.col(f"stored.{column}")
     return stored.isNull() | (F.col(f"batch.{column}") > stored)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, table: Table, only_if: Column | None = None) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, table: Table, only_if: Column | None = None
+) -> DataFrame:
     """The rows of a table after inserting a batch's new keys and updating its known ones.
 
     ``batch`` has one row per key and brings its own ``_created_at`` and ``_modified_at``. An

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.operators.joins import join_skewed
+from vulnspark.session import shuffle_partitions
 from vulnspark.sources.scratch import materialize
 
 _ITEMS_PER_BLOCK = 512
@@ -72,7 +73,8 @@ def _meetings(remaining: DataFrame, items_per_block: int) -> DataFrame:
         F.pmod(F.xxhash64("member.item"), F.col("blocks")).alias("own_block"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
     )
-    left = tiled.toDF("group", "a", "block_a", "block_b")
-    right = tiled.toDF("group", "b", "block_b", "block_a")
-    pairs = left.join(right, ["group", "block_a", "block_b"]).where("a.item < b.item")
-    return pairs.groupBy("a", "b").count()
+    # Pairs far outweigh the rows shuffled, so Spark must not merge partitions by their input size.
+    partitions, tile = shuffle_partitions(remaining.sparkSession), ["group", "block_a", "block_b"]
+    left = tiled.toDF("group", "a", "block_a", "block_b").repartition(partitions, *tile)
+    right = tiled.toDF("group", "b", "block_b", "block_a").repartition(partitions, *tile)
+    return left.join(right.hint("merge"), tile).where("a.item < b.item").groupBy("a", "b").count()

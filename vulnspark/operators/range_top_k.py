@@ -9,7 +9,6 @@ ranges, never with their product.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.conversions import seconds_between, time_literal
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.ranking import top_k_per_group
-from vulnspark.session import concurrently
-from vulnspark.sources.scratch import materialize
+from vulnspark.sources.scratch import materialize_all
 
 _SECOND = 10**6
 _DAY = 86_400 * _SECOND
@@ -47,18 +45,16 @@ def top_k_per_range(
     range_key = [*group, "lower", "upper"]
     ticked = rows.select(*group, amount, label, _tick(F.col(time)).alias("tick"))
     covers = _covering_buckets(ranges.select(*range_key).where("lower <= upper").distinct())
-    ticked, covers = concurrently(
-        rows.sparkSession, [partial(materialize, ticked), partial(materialize, covers)]
-    )
+    ticked, covers = materialize_all(ticked, covers)
 
     def winners_of(entrants: DataFrame) -> DataFrame:
         return top_k_per_group(entrants, bucket_key, k, amount, label).drop("place")
 
     # Only a winner of its day can win a longer bucket, and few of the shorter ones are asked for.
     daily_winners = winners_of(_in_buckets(ticked, [_DAY]))
-    entrants = union_all([_in_buckets(ticked, _WITHIN_A_DAY), _in_buckets(daily_winners, _WHOLE_DAYS)])
+    entrants = [_in_buckets(ticked, _WITHIN_A_DAY), _in_buckets(daily_winners, _WHOLE_DAYS)]
     asked_for = covers.select(*bucket_key).distinct()
-    winners = winners_of(join_skewed(entrants, asked_for, bucket_key, "left_semi"))
+    winners = winners_of(join_skewed(union_all(entrants), asked_for, bucket_key, "left_semi"))
     candidates = join_skewed(covers, winners, bucket_key).select(*range_key, amount, label)
     return top_k_per_group(candidates, range_key, k, amount, label)
 
@@ -76,10 +72,7 @@ def _tick(time: Column) -> Column:
 
 def _covering_buckets(ranges: DataFrame) -> DataFrame:
     """Per range the buckets that lie wholly inside it while their next wider bucket does not."""
-    levels = [
-        F.struct(F.lit(width).cast("bigint").alias("width"), F.lit(wider).cast("bigint").alias("wider"))
-        for width, wider in zip(_WIDTHS, (*_WIDTHS[1:], None))
-    ]
+    widths = F.lit(list(_WIDTHS)).cast("array<bigint>")
     first, stop = F.expr("(start + width - 1) div width"), F.expr("stop div width")
     covered_from = F.expr("(start + wider - 1) div wider * (wider div width)")
     covered_to = F.expr("stop div wider * (wider div width)")
@@ -91,6 +84,7 @@ def _covering_buckets(ranges: DataFrame) -> DataFrame:
     buckets = F.when(covered_from < covered_to, margins).otherwise(up_to(first, stop))
     return (
         ranges.withColumns({"start": _tick(F.col("lower")), "stop": _tick(F.col("upper")) + 1})
-        .select("*", F.inline(F.array(*levels)))
+        .select("*", F.posexplode(widths).alias("level", "width"))
+        .withColumn("wider", F.get(widths, F.col("level") + 1))
         .select(*ranges.columns, "width", F.explode(buckets).alias("bucket"))
     )

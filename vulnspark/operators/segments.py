@@ -8,13 +8,13 @@ summary per CVE and segment is carried from one segment to the next.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.operators.pages import PAGE_KEY
+from vulnspark.session import shuffle_partitions
 
 _PROBES_PER_SEGMENT = 32
 _MOST_WALK_SEGMENTS = 10_000
@@ -57,8 +57,8 @@ def pages_between(pages: DataFrame, start: PageKey | None, end: PageKey | None)
 
 def with_segment(pages: DataFrame) -> DataFrame:
     """Add ``segment``, which rises along the feed; there are as many as shuffle partitions."""
-    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = segment_starts(pages, min(partitions, _MOST_WALK_SEGMENTS))
+    starts = segment_starts(pages, min(shuffle_partitions(pages.sparkSession), _MOST_WALK_SEGMENTS))
     as_json = F.lit(json.dumps([start._asdict() for start in starts]))
     constant = F.from_json(as_json, "array<struct<run_id: bigint, start_index: bigint>>")
-    return pages.withColumn("segment", F.size(F.filter(constant, lambda start: start <= page_order())))
+    begun = F.filter(constant, lambda start: start <= page_order())
+    return pages.withColumn("segment", F.size(begun))

@@ -39,7 +39,7 @@ def monthly_product_sketches(cves: DataFrame, cpe: DataFrame, cutoff: str = CUTO
 
 
 def products_per_period(monthly_sketches: DataFrame) -> DataFrame:
-    """About how many products were affected per month, per year and in ``ALL``, from the sketches."""
+    """About how many products were affected per month, per year and in ``ALL``."""
     day = F.col("month_start").cast("string")
     periods = F.array(day.substr(1, 7), day.substr(1, 4), F.lit("ALL"))
     return (
@@ -55,7 +55,8 @@ def products_per_period(monthly_sketches: DataFrame) -> DataFrame:
 def update_lag_quantiles(cves: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Per source, percentiles of the whole seconds from publication to the last modification."""
     lag = F.floor(seconds_between(F.col("published_at"), F.col("last_modified_at"))).cast("bigint")
-    quantiles = F.percentile_approx(lag, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    fractions = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx(lag, fractions, _QUANTILE_ACCURACY)
     return cves.groupBy("source_identifier").agg(
         F.count("*").alias("n_cves"),
         *(quantiles[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents)),

@@ -78,10 +78,9 @@ def read_report_fields(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def details_json(cve_id: Column | str = "cve_id") -> Column:
+def details_json(cve_id: str = "cve_id") -> Column:
     """A header row as the lookup's JSON answer, with times cut to the millisecond."""
-    cve_id = F.col(cve_id) if isinstance(cve_id, str) else cve_id
-    answer = F.struct(cve_id.alias("cve_id"), *CVES.value_columns)
+    answer = F.struct(F.col(cve_id).alias("cve_id"), *CVES.value_columns)
     return F.to_json(answer, _WITH_NULLS | _TO_THE_MILLISECOND)
 
 
@@ -105,18 +104,26 @@ def cve_documents(
     over several documents with the same header, which together hold each child row once.
     """
     children = union_all(
-        read(table).select("cve_id", F.xxhash64(item_key(table)).alias("lot"), F.struct(*fields).alias(name))
+        read(table).select("cve_id", item_key(table).alias("key"), F.struct(*fields).alias(name))
         for name, (table, fields) in _DOCUMENT_ARRAYS.items()
     )
-    n_parts = F.ceil(F.count("*") / rows_per_document).alias("n_parts")
-    oversized = materialize(children.groupBy("cve_id").agg(n_parts).where("n_parts > 1"))
-    arrays = (
-        join_skewed(children, oversized, "cve_id", "left")
-        .groupBy(F.col("cve_id").alias("id"), F.pmod("lot", "n_parts"))
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _DOCUMENT_ARRAYS))
+    needed = F.ceil(F.count("*") / rows_per_document).alias("n_parts")
+    oversized = materialize(children.groupBy("cve_id").agg(needed).where("n_parts > 1"))
+
+    # A child row goes to one part of its CVE and the header to all, so one shuffle nests both.
+    headers = read(CVES).select(F.col("id").alias("cve_id"), F.struct(*CVES.columns).alias("header"))
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    own_part = F.array(F.pmod(F.xxhash64("key"), n_parts))
+    parts = F.when(F.isnull("header"), own_part).otherwise(F.sequence(F.lit(0), n_parts - 1))
+    arrays = [F.sort_array(F.collect_list(name)).alias(name) for name in _DOCUMENT_ARRAYS]
+    return (
+        join_skewed(union_all([headers, children]), oversized, "cve_id", "left")
+        .select("cve_id", F.explode(parts).alias("part"), "header", *_DOCUMENT_ARRAYS)
+        .groupBy("cve_id", "part")
+        .agg(F.first("header", ignorenulls=True).alias("header"), *arrays)
+        .where(F.isnotnull("header"))
+        .select("header.*", *_DOCUMENT_ARRAYS)
     )
-    never_null = [F.coalesce(name, F.array()).alias(name) for name in _DOCUMENT_ARRAYS]
-    return join_skewed(arrays, read(CVES), "id", "right").select(*CVES.columns, *never_null)
 
 
 def export_documents(documents: DataFrame, folder: str) -> None:

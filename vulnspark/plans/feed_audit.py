@@ -67,7 +67,8 @@ def page_coverage(pages: DataFrame) -> DataFrame:
     landed = materialize(
         without_copies(_skim(pages).select(*PAGE_KEY, F.when(is_good, envelope).alias("envelope")))
     )
-    n_expected = F.expr("if(step > 0 and total > greatest(origin, 0), (total - origin - 1) div step + 1, 0)")
+    expects_pages = F.expr("step > 0 and total > greatest(origin, 0)")
+    n_expected = F.when(expects_pages, F.expr("(total - origin - 1) div step + 1")).otherwise(0)
     runs = (
         landed.groupBy("run_id")
         .agg(
@@ -161,12 +162,13 @@ def preview_load(pages: DataFrame, read: Callable[[Table], DataFrame]) -> DataFr
             F.when(is_known & ~F.equal_null(name, f"stored.{name}"), name)
             for name in sorted(table.value_columns)
         ]
-        effect = F.when(~is_known, "insert").when(F.col("changed_columns") == "", "same")
+        is_changed = F.col("changed_columns") != ""
+        effect = F.when(~is_known, "insert").when(is_changed, "update").otherwise("same")
         return (
             last_rows(records, table)
             .join(stored, list(table.key), "left")
             .withColumn("changed_columns", F.concat_ws(",", *differing))
-            .select(*row_address(table), effect.otherwise("update").alias("effect"), "changed_columns")
+            .select(*row_address(table), effect.alias("effect"), "changed_columns")
         )
 
     return union_all(map(preview, ALL_TABLES))

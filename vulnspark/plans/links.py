@@ -1,4 +1,4 @@
-"""Where CVEs point: to sites, to the same pages as other CVEs, and to the CVEs that replace them."""
+"""Where CVEs point: to sites, to pages shared with others, and to the CVEs that replace them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.functions.text import first_other_mention, host_of
 from vulnspark.operators.chains import follow_chains
-from vulnspark.operators.components import connected_components
+from vulnspark.operators.components import connected_components, star_edges
 from vulnspark.operators.joins import join_skewed
 from vulnspark.operators.views import descriptions_in
 from vulnspark.sources.scratch import materialize
@@ -24,14 +24,8 @@ def hosts(links: DataFrame) -> DataFrame:
 
 
 def related_clusters(cves: DataFrame, links: DataFrame) -> DataFrame:
-    """Every CVE with the least id and the size of the cluster that shared links tie it into.
-
-    The CVEs of a url are tied to the least of them, not to each other: one edge per link.
-    """
-    hubs = links.groupBy("url").agg(F.min("cve_id").alias("b"), F.count("*").alias("n_cves"))
-    spokes = links.select("url", F.col("cve_id").alias("a"))
-    edges = join_skewed(spokes, hubs.where("n_cves > 1"), "url").select("a", "b")
-
+    """Every CVE with the least id and the size of the cluster that shared links tie it into."""
+    edges = star_edges(links.selectExpr("url as group", "cve_id as node"))
     members = materialize(connected_components(edges)).withColumnRenamed("node", "cve_id")
     clusters = members.groupBy("component").agg(
         F.min("cve_id").alias("least_id"), F.count("*").alias("size")

@@ -26,15 +26,16 @@ def look_up(store: Store, cve_id: str) -> DataFrame:
 
 
 def lookup_requests(requests: DataFrame) -> DataFrame:
-    """The lookups in a log or stream of requests, each once."""
+    """The lookups in a log or stream of requests, copies included."""
     lookups = requests.where(F.col("endpoint") == "cve")
-    return lookups.select("request_id", "requested_at", "cve_id").dropDuplicates(["request_id"])
+    return lookups.select("request_id", "requested_at", "cve_id")
 
 
 def answer_lookups(lookups: DataFrame, cves: DataFrame) -> DataFrame:
     """Each lookup with ``found`` and the header of its ``cve_id``, null where there is none."""
-    answered = join_skewed(lookups, _headers(cves).withColumn("found", F.lit(True)), "cve_id", "left")
-    return answered.select(*lookups.columns, F.isnotnull("found").alias("found"), *CVES.value_columns)
+    answered = join_skewed(lookups, _headers(cves), "cve_id", "left")
+    found = F.isnotnull("published_at").alias("found")
+    return answered.select(*lookups.columns, found, *CVES.value_columns)
 
 
 def most_asked_per_day(answers: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:

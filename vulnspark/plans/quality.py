@@ -63,7 +63,7 @@ def failed_conversions(staged: Staged) -> DataFrame:
 
 
 def repeated_keys(staged: Staged, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """The natural keys that a plain insert of the batches would leave in the store twice or more."""
+    """The natural keys that a plain insert of the batches would leave in the store twice."""
 
     def of_input(name: str, rows: DataFrame) -> DataFrame:
         table = STAGED_TARGETS[name]
@@ -144,7 +144,8 @@ def vector_disagreements(impact: DataFrame) -> DataFrame:
     def comparison(column: str, metric: str) -> Column:
         letter = cvss.metric_letter(vector, metric)
         if metric == "PR":
-            letter = F.when(F.col("version") == 2, cvss.metric_letter(vector, "Au")).otherwise(letter)
+            in_version_2 = cvss.metric_letter(vector, "Au")
+            letter = F.when(F.col("version") == 2, in_version_2).otherwise(letter)
         words = {word[0]: word for word in IMPACT.field(column).domain}
         return F.struct(
             F.lit(column).alias("column_name"),
@@ -165,7 +166,8 @@ def recomputed_base_scores(impact: DataFrame) -> DataFrame:
         impact.where("version in (3.0, 3.1)")
         .withColumns({metric: cvss.metric_letter(vector, metric) for metric in cvss.BASE_METRICS})
         .withColumns(terms)
-        .select(*IMPACT.key, "base_score", cvss.base_score(*map(F.col, terms)).alias("computed_score"))
+        .withColumn("computed_score", cvss.base_score(*map(F.col, terms)))
+        .select(*IMPACT.key, "base_score", "computed_score")
         .withColumn("agrees", F.col("computed_score") == F.col("base_score"))
     )
 
@@ -216,5 +218,6 @@ def _breaches(
             for check in checks
         ]
         failing = rows.where(reduce(operator.or_, (check.broken for check in checks)))
-        parts.append(failing.select(F.lit(name).alias("table_name"), "seq", F.inline(F.array(*findings))))
+        table_name = F.lit(name).alias("table_name")
+        parts.append(failing.select(table_name, "seq", F.inline(F.array(*findings))))
     return union_all(parts).where("broken").drop("broken").distinct()

@@ -1,4 +1,4 @@
-"""The five standing reports. Each covers the CVEs published before a cutoff, whatever their status."""
+"""The five standing reports, on the CVEs published before a cutoff, whatever their status."""
 
 from __future__ import annotations
 

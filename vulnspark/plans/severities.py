@@ -24,7 +24,7 @@ def latest_scores(cves: DataFrame, impact: DataFrame, descriptions: DataFrame) -
 
 
 def monthly_trend(cves: DataFrame, impact: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """CVEs per publication month and severity, gaps filled, with twelve-month and running totals."""
+    """CVEs per publication month and severity, gaps filled, with 12-month and running totals."""
     month = month_of(F.col("published_at")).alias("month_start")
     covered = published_before(cves, cutoff).select("cve_id", month)
     rated = covered.join(current_ratings(impact, "severity"), "cve_id", "left")

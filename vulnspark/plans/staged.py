@@ -103,7 +103,7 @@ def _screen(store: Store, table: Table, staged: DataFrame, shards: Sequence[int]
     outcome = F.when(_is_invalid(table), "invalid")
     if not table.parent:
         return staged.withColumn("outcome", outcome)
-    parents = store.rows(CVES, shards).select(F.col("id").alias("cve_id"), F.lit(True).alias("_known"))
+    parents = store.rows(CVES, shards).selectExpr("id as cve_id", "true as _known")
     outcome = outcome.when(F.isnull("_known"), "orphan").alias("outcome")
     return join_skewed(staged, parents, "cve_id", "left").select(*staged.columns, outcome)
 

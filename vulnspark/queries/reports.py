@@ -66,7 +66,8 @@ def highest_exploitability_in_range(
 def cve_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged lookup with the stored header, or say that there is none."""
     requests, cves = read_tables(spark, data_dir, REQUESTS, "cves")
-    return lookups.answer_lookups(lookups.lookup_requests(requests), cves).drop("requested_at")
+    asked = lookups.lookup_requests(requests).drop("requested_at").distinct()
+    return lookups.answer_lookups(asked, cves)
 
 
 def top_scores_per_request(spark: SparkSession, data_dir: str) -> DataFrame:

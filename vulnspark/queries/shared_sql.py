@@ -72,22 +72,23 @@ _DOMAINS = {
 
 def checked(table: str, raw_rows: str) -> str:
     """SQL for raw rows of a table, converted, with the list of rules that each has ``broken``."""
-    conversions, required = _CONVERSIONS.get(table, {}), _REQUIRED[table].split()
+    required = _REQUIRED[table].split()
+    casts, domains = _CONVERSIONS.get(table, {}), _DOMAINS.get(table, {})
 
     def absent(column: str) -> str:
-        return f"({column} IS NULL OR isnan({column}))" if column in _SCORES else f"{column} IS NULL"
+        return f"coalesce(isnan({column}), true)" if column in _SCORES else f"{column} IS NULL"
 
     tests = [
         *((c, "required", absent(c)) for c in required),
         *((c, "length", f"length({c}) > {_MAX_CHARS[c]}") for c in required if c in _MAX_CHARS),
-        *((c, "conversion", f"NOT {absent(c)} AND {to(c)} IS NULL") for c, to in conversions.items()),
-        *((c, "domain", f"NOT list_contains({d}, {c})") for c, d in _DOMAINS.get(table, {}).items()),
+        *((c, "conversion", f"NOT {absent(c)} AND {to(c)} IS NULL") for c, to in casts.items()),
+        *((c, "domain", f"NOT list_contains({d}, {c})") for c, d in domains.items()),
     ]
     findings = ",\n".join(
         f"CASE WHEN {test} THEN {{column_name: '{column}', rule: '{rule}'}} END"
         for column, rule, test in tests
     )
-    converted = ", ".join(f"{to(column)} AS {column}" for column, to in conversions.items())
+    converted = ", ".join(f"{to(column)} AS {column}" for column, to in casts.items())
     return f"""SELECT * {f"REPLACE ({converted})" if converted else ""},
         [finding FOR finding IN [{findings}] IF finding IS NOT NULL] AS broken FROM {raw_rows}"""
 

@@ -9,7 +9,8 @@ from vulnspark.queries.writes_sql import WRITABLE, written_in_order
 
 _RELOADED = ", ".join(
     f"""reloaded_{table} AS (
-        FROM loaded_{table} UNION ALL BY NAME FROM {table} ANTI JOIN loaded_{table} USING ({key}))"""
+        FROM loaded_{table}
+        UNION ALL BY NAME FROM {table} ANTI JOIN loaded_{table} USING ({key}))"""
     for table, key in {
         "cves": "id",
         "cve_impact": "cve_id, version",

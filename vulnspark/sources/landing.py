@@ -12,6 +12,7 @@ from vulnspark.sources import files
 _PAGE_PATH = r"/run_id=(-?[0-9]+)/page-(-?[0-9]+)\.json\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "page-*.json"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
@@ -55,8 +56,7 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing folder as pages. Spark skips a file of zero bytes."""
     # Left to itself Spark would start a task for each run's folder just to list it.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         return _as_pages(spark.read.load(folder, "binaryFile", **_READ_OPTIONS))
 
 

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from vulnspark.session import is_local
+from vulnspark.session import concurrently, is_local
 from vulnspark.sources import files
 
 
@@ -32,6 +33,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, plus some aggregates of the rows taken in the same pass."""
     observation = Observation()

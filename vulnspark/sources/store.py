@@ -29,6 +29,9 @@ from vulnspark.sources import files
 from vulnspark.tables import ALL_TABLES, Table
 
 SHARD_BYTES = 512 * 2**20
+_MOST_SHARDS = 2**15
+# Up to this many shards are opened by name, which spares listing the whole table.
+_FEW_SHARDS = 256
 
 # Beside its data a row remembers the last feed record and the last staged row written to it.
 # That is what makes a repeated or late write harmless.
@@ -48,7 +51,7 @@ _LAYOUT_SCHEMA = """
 
 def shards_for(size_in_bytes: int) -> int:
     """A fitting number of shards for a store of about that size."""
-    return max(1, math.ceil(size_in_bytes / SHARD_BYTES))
+    return min(max(1, math.ceil(size_in_bytes / SHARD_BYTES)), _MOST_SHARDS)
 
 
 @dataclass(frozen=True)
@@ -118,16 +121,19 @@ class Store:
 
     def rows(self, table: Table, shards: Sequence[int] | None = None) -> DataFrame:
         """A table, or some shards of it, with the bookkeeping columns."""
-        rows = self._scan(table)
-        if shards is not None and len(shards) < self.shards:
-            rows = rows.where(F.col("shard").isin(*shards))
-        return rows.drop("shard")
+        root = self.path(table.name)
+        columns = ", ".join(f"{name} {data_type}" for name, data_type in _file_types(table).items())
+        reader = self.spark.read.schema(f"{columns}, shard int").option("basePath", root)
+        if shards is None or len(shards) == self.shards:
+            return reader.parquet(root).drop("shard")
+        named = [f"{root}/shard={shard}" for shard in shards] if len(shards) <= _FEW_SHARDS else []
+        folders = [folder for folder in named if files.exists(self.spark, folder)] or [root]
+        return reader.parquet(*folders).where(F.col("shard").isin(*shards)).drop("shard")
 
     def rows_of_cve(self, table: Table, cve_id: str) -> DataFrame:
         """One CVE's rows of a table, read from the only shard that can hold them."""
-        in_shard = F.col("shard") == self.shard_of(F.lit(cve_id))
-        rows = self._scan(table).where(in_shard & (F.col(table.cve_column) == cve_id))
-        return rows.drop("shard", *_BOOKKEEPING)
+        shards = self.shards_holding(self.spark.sql("VALUES (?) AS asked(id)", [cve_id]), "id")
+        return self.rows(table, shards).where(F.col(table.cve_column) == cve_id).drop(*_BOOKKEEPING)
 
     def shard_of(self, cve_id: Column | str) -> Column:
         """The shard that holds a CVE."""
@@ -144,7 +150,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are not in the table yet."""
-        self._writer(table, rows).mode("append").save()
+        self._writer(table, rows).save(mode="append")
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Replace each shard that ``rows`` has a row for. The rows may be read from the table.
@@ -152,7 +158,7 @@ class Store:
         Spark swaps the partitions in only after every task has succeeded, so a failed job or a
         lost executor leaves the table as it was.
         """
-        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        self._writer(table, rows).save(mode="overwrite", partitionOverwriteMode="dynamic")
 
     def retain(self, table: Table, remaining: DataFrame, shards: Sequence[int]) -> None:
         """Cut some shards down to the ``remaining`` rows, emptying those with none left."""
@@ -192,7 +198,7 @@ class Store:
             F.col("name").alias("table_name"), "key", F.posexplode("columns").alias("pos", "column")
         )
         sizes = [
-            self._scan(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
+            self.rows(table).agg(F.lit(table.name), F.count("*")).toDF("table_name", "n_rows")
             for table in ALL_TABLES
         ]
         return columns.join(reduce(DataFrame.union, sizes), "table_name").select(
@@ -205,23 +211,20 @@ class Store:
             "n_rows",
         )
 
-    def _scan(self, table: Table) -> DataFrame:
-        columns = ", ".join(f"{name} {data_type}" for name, data_type in _file_types(table).items())
-        return self.spark.read.schema(f"{columns}, shard int").parquet(self.path(table.name))
-
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = _in_file_layout(table, rows).withColumn("shard", self.shard_of(table.cve_column))
         if self.shards > 1:
-            # Few files per shard, yet the shard of a hot CVE is spread over as many tasks as needed.
+            # Few files per shard, yet the shard of a hot CVE is spread over many tasks.
             rows = rows.hint("rebalance", "shard")
-        return rows.write.partitionBy("shard").format("parquet").option("path", self.path(table.name))
+        writer = rows.write.format("parquet").partitionBy("shard")
+        return writer.option("path", self.path(table.name))
 
     def _set_up(self, table: Table, contents: DataFrame | None, mode: str) -> None:
         if contents is None and not files.exists(self.spark, self.path(table.name)):
             files.make_folder(self.spark, self.path(table.name))
             return
         rows = self._no_rows() if contents is None else contents
-        self._writer(table, rows).mode(mode).option("partitionOverwriteMode", "static").save()
+        self._writer(table, rows).save(mode=mode, partitionOverwriteMode="static")
 
     def _empty_shard(self, table: Table, shard: int) -> None:
         """Leave one file without rows, from which other readers can still learn the columns."""

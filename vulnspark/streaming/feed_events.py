@@ -1,4 +1,4 @@
-"""Watching the feed as it arrives: the health of the download, new revisions and critical alerts."""
+"""Watching the feed as it arrives: its health, new revisions and critical alerts."""
 
 from __future__ import annotations
 
@@ -8,53 +8,56 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vulnspark.functions.conversions import to_utc_time
 from vulnspark.functions.cpe import product_of, vendor_of
-from vulnspark.operators.joins import join_skewed
+from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.merge import last_wins
-from vulnspark.operators.pages import PAGE_KEY, parse_pages, without_copies
+from vulnspark.operators.pages import PAGE_KEY, parse_pages
 from vulnspark.operators.records import is_valid, last_items, valid_records
 from vulnspark.operators.views import current_ratings
+from vulnspark.streaming.batches import for_unseen_rows, with_its_cves
 from vulnspark.streaming.outputs import BatchTable
-from vulnspark.streaming.runner import with_its_cves
 from vulnspark.tables import CPE, IMPACT
 
 
 class FeedHealth:
     """Pages, failures, records and invalid records per day of fetching."""
 
-    _SCHEMA = """
-        fetch_day date, n_pages bigint, n_bad_pages bigint, n_records bigint,
-        n_invalid_records bigint, last_fetched_at timestamp_ntz
-    """
+    _COUNTS = ("n_pages", "n_bad_pages", "n_records", "n_invalid_records")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.changed_days = BatchTable(spark, folder, self._SCHEMA)
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        schema = f"fetch_day date, {counts}, last_fetched_at timestamp_ntz"
+        self.changed_days = BatchTable(spark, folder, schema)
 
     def job(self, pages: DataFrame) -> DataStreamWriter:
         """Publish the new figures of the days that each batch changes."""
         records = F.coalesce("records.cve", F.array())
-        summaries = parse_pages(pages).select(
+        figures = parse_pages(pages).select(
             *PAGE_KEY,
-            "fetched_at",
-            F.isnull("records").alias("is_bad"),
+            F.col("fetched_at").cast("date").alias("fetch_day"),
+            F.lit(1).alias("n_pages"),
+            F.isnull("records").cast("int").alias("n_bad_pages"),
             F.size(records).alias("n_records"),
-            F.size(F.filter(records, lambda cve: ~is_valid(cve))).alias("n_invalid"),
+            F.size(F.filter(records, lambda cve: ~is_valid(cve))).alias("n_invalid_records"),
+            F.col("fetched_at").alias("last_fetched_at"),
         )
+        return for_unseen_rows(figures, self._publish)
+
+    def result(self, before: int | None = None) -> DataFrame:
+        """The latest figures of every day, now or before some batch."""
+        published = self.changed_days.read_with_batch(before)
+        return last_wins(published, ["fetch_day"], "batch").drop("batch")
+
+    def _publish(self, new_pages: DataFrame, number: int) -> None:
         days = (
-            without_copies(summaries)
-            .groupBy(F.col("fetched_at").cast("date").alias("fetch_day"))
+            union_all([new_pages, self.result(before=number)])
+            .groupBy("fetch_day")
             .agg(
-                F.count("*").alias("n_pages"),
-                F.count_if("is_bad").alias("n_bad_pages"),
-                F.sum("n_records").alias("n_records"),
-                F.sum("n_invalid").alias("n_invalid_records"),
-                F.max("fetched_at").alias("last_fetched_at"),
+                *(F.sum(name).alias(name) for name in self._COUNTS),
+                F.max("last_fetched_at").alias("last_fetched_at"),
+                F.count("run_id").alias("n_new"),
             )
         )
-        return days.writeStream.outputMode("update").foreachBatch(self.changed_days.write)
-
-    def result(self) -> DataFrame:
-        """The latest figures of every day."""
-        return last_wins(self.changed_days.read_with_batch(), ["fetch_day"], "batch").drop("batch")
+        self.changed_days.write(days.where("n_new > 0").drop("n_new"), number)
 
 
 class NewRevisions:
@@ -72,7 +75,7 @@ class NewRevisions:
             F.col("cve.id").alias("cve_id"),
             to_utc_time(F.col("cve.lastModified")).alias("last_modified_at"),
         )
-        return sent.dropDuplicates().writeStream.foreachBatch(self._append)
+        return for_unseen_rows(sent, self._append)
 
     def result(self) -> DataFrame:
         """Everything emitted so far."""
@@ -109,7 +112,7 @@ class CriticalAlerts:
             .select("id", vendor_of("cpe23_uri"), product_of("cpe23_uri"))
             .toDF("cve_id", "vendor", "product")
         )
-        return affected.dropDuplicates().writeStream.foreachBatch(self._append)
+        return for_unseen_rows(affected, self._append)
 
     def result(self) -> DataFrame:
         """All alerts so far."""

@@ -78,11 +78,12 @@ class LiveReport:
 
     def _update(self, pages: DataFrame, number: int) -> None:
         with cached(valid_records(pages)) as records:
-            concurrently(self._spark, [partial(self._log, t, records, number) for t in self._stored])
+            appends = [partial(self._log, table, records, number) for table in self._stored]
+            concurrently(self._spark, appends)
 
-        sign = F.col("cve_id.sign")
         both_states = [self._before_and_after(table, number) for table in self._stored]
-        changes = self._count(*both_states, also_by=[sign]).withColumn("count", F.expr("sign * count"))
+        counts = self._count(*both_states, also_by=[F.col("cve_id.sign")])
+        changes = counts.withColumn("count", F.expr("sign * count"))
         # Two slots take turns, so a repeated batch still finds the totals that it started from.
         earlier = self._totals.read_batch((number - 1) % 2) if number else self._stored_counts
         label = earlier.columns[0]

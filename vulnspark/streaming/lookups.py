@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from vulnspark.plans.lookups import answer_lookups, lookup_requests, most_asked_per_day
+from vulnspark.streaming.batches import for_unseen_rows, with_its_cves
 from vulnspark.streaming.outputs import BatchTable
-from vulnspark.streaming.runner import with_its_cves
 
 
 class LookupService:
@@ -25,7 +25,7 @@ class LookupService:
 
     def job(self, requests: DataFrame) -> DataStreamWriter:
         """Append an answer for every lookup that has not been answered yet."""
-        return lookup_requests(requests).writeStream.foreachBatch(self._append)
+        return for_unseen_rows(lookup_requests(requests), self._append)
 
     def result(self) -> DataFrame:
         """The most requested CVEs of each day so far."""

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from vulnspark.functions.rules import breaks_a_rule
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.session import cached, concurrently
+from vulnspark.streaming.batches import for_unseen_rows, with_its_cves
 from vulnspark.streaming.outputs import BatchTable
-from vulnspark.streaming.runner import with_its_cves
 from vulnspark.tables import CPE, CVES
 
 
@@ -39,11 +39,11 @@ class OrphanHold:
 
     def job(self, staged_cpe: DataFrame, staged_cves: DataFrame) -> DataStreamWriter:
         """Release each match as soon as both it and its CVE have arrived, in either order."""
-        matches = staged_cpe.where(~breaks_a_rule(CPE)).dropDuplicates(["seq"])
+        matches = staged_cpe.where(~breaks_a_rule(CPE))
         headers = staged_cves.where(~breaks_a_rule(CVES)).selectExpr(
             "id as cve_id", "staged_at as header_staged_at"
         )
-        return union_all([matches, headers]).writeStream.foreachBatch(self._route)
+        return for_unseen_rows(union_all([matches, headers]), self._route)
 
     def result(self) -> DataFrame:
         """Every match so far with its ``state`` and the time from which it had a parent.

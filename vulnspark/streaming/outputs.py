@@ -33,10 +33,10 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
-        rows = self.read_with_batch()
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        return self.read_with_batch(before).drop("batch")
 
-    def read_with_batch(self) -> DataFrame:
-        """All rows, each with the ``batch`` that wrote it."""
+    def read_with_batch(self, before: int | None = None) -> DataFrame:
+        """Like ``read``, with the ``batch`` that wrote each row."""
         files.make_folder(self.spark, self.path)
-        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
+        return rows if before is None else rows.where(F.col("batch") < before)

@@ -19,6 +19,7 @@ def replay(
     job: Callable[..., DataStreamWriter],
     *tables: DataFrame,
     deliveries: int = 3,
+    bytes_per_batch: int = 256 * 2**30,
     seed: int = 0,
     state_partitions: int | None = None,
 ) -> None:
@@ -37,7 +38,8 @@ def replay(
         dealt.parquet(f"{folder}/pending-{number}")
         inbox = f"{folder}/inbox-{number}"
         files.make_folder(spark, inbox)
-        return spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.parquet(inbox, recursiveFileLookup=True)
 
     writer = job(*concurrently(spark, [partial(deal, *numbered) for numbered in enumerate(tables)]))
     for delivery in range(deliveries):

@@ -1,14 +1,11 @@
-"""Starting streaming jobs and handling their batches."""
+"""Starting streaming jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vulnspark.session import cached, session_settings
+from vulnspark.session import session_settings
 
 # Without a watermark, the keys that a job has seen are kept for good. They belong on disk, with
 # only each batch's changes copied to the checkpoint.
@@ -39,15 +36,3 @@ def start(
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     with session_settings(spark, settings):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def with_its_cves(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """A cached batch and its distinct ``cve_id`` values, for cutting a stored table down to them.
-
-    The ids are computed first, so Spark knows their true size. While they are few it broadcasts
-    them, and the stored table is scanned but not shuffled for the batch.
-    """
-    with cached(batch), cached(batch.select("cve_id").distinct()) as ids:
-        ids.count()
-        yield batch, ids
