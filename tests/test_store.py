@@ -14,17 +14,20 @@ from vulnspark.plans.quality import audit_tables
 from vulnspark.plans.staged import append_staged, upsert_staged
 from vulnspark.queries import loads, quality
 from vulnspark.session import session_settings
-from vulnspark.sources import database
+from vulnspark.sources import database, portion
 from vulnspark.sources.inputs import table_reader
 from vulnspark.sources.scratch import materialize
 from vulnspark.sources.store import Store
 from vulnspark.tables import ALL_TABLES, CPE, CVES, DESCRIPTIONS, IMPACT
 
-A, B = "CVE-2020-0001", "CVE-2020-0002"
+A, B = "CVE-2020-0001", "CVE-2021-0002"
 
 
-@pytest.fixture(params=[1, 3])
-def filled(spark, tmp_path, request):
+@pytest.fixture(params=["one shard", "three shards", "batches too large to broadcast"])
+def filled(spark, tmp_path, request, monkeypatch):
+    if request.param == "batches too large to broadcast":
+        monkeypatch.setattr(portion, "BROADCAST_ROWS", 0)
+    shards = 1 if request.param == "one shard" else 3
     rows = {
         CVES: [header(A), header(B)],
         IMPACT: [stored_rating(A, "3.1", "HIGH")],
@@ -32,7 +35,7 @@ def filled(spark, tmp_path, request):
         CPE: [stored_match(A, "m1", "old")],
     }
     contents = {table: frame(spark, table.name, rows[table]) for table in rows}
-    return Store.create(spark, str(tmp_path / "store"), request.param, contents)
+    return Store.create(spark, str(tmp_path / "store"), shards, contents)
 
 
 def test_set_up_declares_five_empty_tables(spark, odd_tables):
@@ -125,6 +128,29 @@ def test_a_failed_write_leaves_the_table_as_it_was(filled):
     assert rows_of(filled.table(CVES)) == before
 
 
+def test_the_next_write_brings_back_a_shard_caught_in_mid_swap(spark, store, tmp_path):
+    def write(seq, cve_id):
+        sent = staged(seq, header(cve_id, "2020-01-01"))
+        upsert_staged(store, CVES, frame(spark, "staged_cves", [sent]))
+
+    write(1, A)
+    (shard,) = tmp_path.glob("store/cves/shard=*")
+    staging = shard.parent / ".spark-staging-killed"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    shard.rename(staging / shard.name)
+    write(2, "CVE-2020-0002")
+    assert rows_of(store.table(CVES), "id") == [(A,), ("CVE-2020-0002",)]
+
+
+def test_the_cves_of_a_year_keep_to_that_years_shards(spark, tmp_path):
+    store = Store.create(spark, str(tmp_path / "store"), shards=320)
+    ids = spark.range(20_000).selectExpr("1999 + id % 27 as year", "id")
+    placed = ids.withColumn("cve_id", F.expr("concat('CVE-', year, '-', id)"))
+    pairs = placed.select("year", store.shard_of("cve_id")).distinct().collect()
+    assert len(pairs) == len({shard for _, shard in pairs}) == 27 * 10
+
+
 def test_the_audit_counts_what_is_wrong_with_stored_tables(spark):
     rows = {
         CVES: [header(A), header(A), header(B * 2, status="Unknown", source_identifier=None)],

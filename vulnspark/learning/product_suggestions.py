@@ -29,7 +29,7 @@ def word_sets(descriptions: DataFrame) -> DataFrame:
 def train(texts: DataFrame, affected: DataFrame) -> DataFrame:
     """The table of ``word``, ``product`` and ``weight``, from ``word_sets`` and their products."""
     labelled = texts.join(_subjects(texts, affected), "cve_id")
-    together = labelled.select(F.explode("words").alias("word"), "product").groupBy("word", "product")
+    together = labelled.withColumn("word", F.explode("words")).groupBy("word", "product")
     best = F.max(F.struct("count", "product"))
     # One text more than were seen keeps a single coincidence from looking certain.
     reliability = best["count"] / (F.sum("count") + 1)

@@ -11,6 +11,7 @@ from vulnspark.functions.keys import row_address
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.records import last_records, table_rows, valid_records
 from vulnspark.session import cached, concurrently
+from vulnspark.sources.portion import Portion
 from vulnspark.sources.scratch import materialize
 from vulnspark.sources.store import Store
 from vulnspark.tables import CHILD_TABLES, CVES, Table
@@ -23,12 +24,11 @@ def delete_cves(store: Store, ids: DataFrame) -> None:
     """
     # The ids may be a query on the very tables that are about to change.
     ids = materialize(ids.toDF("cve_id").distinct())
-    shards = store.shards_holding(ids, "cve_id")
+    portion = Portion.touched_by(store, ids, "cve_id")
 
     def delete_from(table: Table) -> None:
         on = table.cve_column
-        remaining = join_skewed(store.rows(table, shards), ids.toDF(on), on, "left_anti")
-        store.retain(table, remaining, shards)
+        portion.cut_down(table, join_skewed(portion.rows(table), ids.toDF(on), on, "left_anti"))
 
     concurrently(store.spark, [partial(delete_from, table) for table in CHILD_TABLES])
     delete_from(CVES)
@@ -42,17 +42,17 @@ def prune_stale_children(store: Store, pages: DataFrame) -> DataFrame:
     arrays = ("descriptions", "metrics", "configurations", "references")
     with cached(last_records(valid_records(pages), *arrays)) as latest:
         resent = materialize(latest.select(F.col("cve.id").alias("cve_id"), "run_id"))
-        resent_shards = store.shards_holding(resent, "cve_id")
+        portion = Portion.touched_by(store, resent, "cve_id")
 
         def prune(table: Table) -> DataFrame:
             key = list(table.key)
             stale = materialize(
-                join_skewed(store.rows(table, resent_shards), resent, "cve_id")
+                join_skewed(portion.rows(table), resent, "cve_id")
                 .join(table_rows(latest, table).select(*key), key, "left_anti")
                 .select(*key, "id", "run_id")
             )
-            shards = store.shards_holding(stale, "cve_id")
-            store.retain(table, store.rows(table, shards).join(stale, key, "left_anti"), shards)
+            losing = Portion.touched_by(store, stale, "cve_id")
+            losing.cut_down(table, losing.rows(table).join(stale, key, "left_anti"))
             return stale.select(*row_address(table), "id", "run_id")
 
         return union_all(concurrently(store.spark, [partial(prune, t) for t in CHILD_TABLES]))

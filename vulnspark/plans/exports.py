@@ -111,7 +111,7 @@ def cve_documents(
     oversized = materialize(children.groupBy("cve_id").agg(needed).where("n_parts > 1"))
 
     # A child row goes to one part of its CVE and the header to all, so one shuffle nests both.
-    headers = read(CVES).select(F.col("id").alias("cve_id"), F.struct(*CVES.columns).alias("header"))
+    headers = read(CVES).select("id", F.struct(*CVES.columns)).toDF("cve_id", "header")
     n_parts = F.coalesce("n_parts", F.lit(1))
     own_part = F.array(F.pmod(F.xxhash64("key"), n_parts))
     parts = F.when(F.isnull("header"), own_part).otherwise(F.sequence(F.lit(0), n_parts - 1))

@@ -26,6 +26,7 @@ from vulnspark.operators.segments import PageKey, page_order, pages_between, seg
 from vulnspark.session import cached, concurrently
 from vulnspark.sources import files
 from vulnspark.sources.outputs import write_table
+from vulnspark.sources.portion import Portion
 from vulnspark.sources.scratch import materialize
 from vulnspark.sources.store import ORIGIN, Store
 from vulnspark.tables import CHILD_TABLES, CVES, STAMPS, Table
@@ -103,12 +104,14 @@ def write_records(
     The parent goes first, so that a stop leaves no orphan. ``loaded_at``, by default now, is the
     audit stamp of every row written. ``on_written`` is told of each table as it is finished.
     """
-    loaded_at = loaded_at or datetime.now(timezone.utc)
-    shards = store.shards_holding(records, "cve.id")
+    load_time = time_literal(loaded_at or datetime.now(timezone.utc))
+    stamps = {field.name: load_time for field in STAMPS}
+    portion = Portion.touched_by(store, records, "cve.id")
 
     def write(table: Table) -> None:
-        store.rewrite(table, merge_records(store.rows(table, shards), records, table, loaded_at))
-        _log.info("wrote %d of %d shards of %s", len(shards), store.shards, table.name)
+        batch = last_rows(records, table).withColumns(stamps)
+        portion.replace(table, upsert(portion.rows(table), batch, table, exceeds_stored(ORIGIN)))
+        _log.info("wrote %d of %d shards of %s", len(portion.shards), store.shards, table.name)
         if on_written:
             on_written(table)
 
@@ -116,15 +119,6 @@ def write_records(
     concurrently(store.spark, [partial(write, table) for table in CHILD_TABLES])
 
 
-def merge_records(
-    stored: DataFrame, records: DataFrame, table: Table, loaded_at: str | datetime
-) -> DataFrame:
-    """What some ``Store.rows`` of a table become when valid records are loaded over them."""
-    stamp = time_literal(loaded_at)
-    batch = last_rows(records, table).withColumns({field.name: stamp for field in STAMPS})
-    return upsert(stored, batch, table, only_if=exceeds_stored(ORIGIN))
-
-
 def quarantine_rejects(store: Store, screened: DataFrame) -> None:
     """Set aside the bad pages of a screened feed with their reason, and its invalid records."""
     pages = screened.where(F.isnotnull("reason")).select(

@@ -20,6 +20,7 @@ from vulnspark.functions.rules import breaks_a_rule, broken_rules
 from vulnspark.operators.joins import join_skewed
 from vulnspark.operators.merge import exceeds_stored, last_wins, upsert
 from vulnspark.session import cached, concurrently
+from vulnspark.sources.portion import Portion
 from vulnspark.sources.scratch import materialize
 from vulnspark.sources.store import SEQ, Store
 from vulnspark.tables import CVES, Table
@@ -58,11 +59,11 @@ def append_staged(store: Store, table: Table, staged: DataFrame) -> DataFrame:
     or ``appended``.
     """
     supplied = table.limited_to(staged.columns)
-    shards = store.shards_holding(staged, table.cve_column)
+    portion = Portion.touched_by(store, staged, table.cve_column)
     key = F.struct(*(convert(table.field(name), F.col(name)).alias(name) for name in table.key))
-    screened = _screen(store, supplied, staged.distinct(), shards).withColumn("_key", key)
+    screened = _screen(portion, supplied, staged.distinct()).withColumn("_key", key)
 
-    taken = store.rows(table, shards).select(F.struct(*table.key).alias("_key"))
+    taken = portion.rows(table).select(F.struct(*table.key).alias("_key"))
     claims = (
         screened.where(F.isnull("outcome"))
         .groupBy("_key")
@@ -88,22 +89,22 @@ def append_staged(store: Store, table: Table, staged: DataFrame) -> DataFrame:
 
 def _merge(store: Store, table: Table, staged: DataFrame, order: Column, only_if: Column) -> None:
     supplied = table.limited_to(staged.columns)
-    shards = store.shards_holding(staged, table.cve_column)
-    with cached(_screen(store, supplied, staged, shards)) as screened:
+    portion = Portion.touched_by(store, staged, table.cve_column)
+    with cached(_screen(portion, supplied, staged)) as screened:
         accepted = _converted(screened.where(F.isnull("outcome")), supplied)
         first_written = F.min_by("_modified_at", SEQ).alias("_created_at")
         batch = last_wins(accepted, table.key, order, first_written)
-        merged = upsert(store.rows(table, shards), batch, table, only_if)
+        merged = upsert(portion.rows(table), batch, table, only_if)
         refused = screened.where(F.isnotnull("outcome"))
-        _alongside_quarantine(store, supplied, refused, partial(store.rewrite, table, merged))
+        _alongside_quarantine(store, supplied, refused, partial(portion.replace, table, merged))
 
 
-def _screen(store: Store, table: Table, staged: DataFrame, shards: Sequence[int]) -> DataFrame:
+def _screen(portion: Portion, table: Table, staged: DataFrame) -> DataFrame:
     """Add an ``outcome`` of ``invalid`` or ``orphan``, or null for a row that may be written."""
     outcome = F.when(_is_invalid(table), "invalid")
     if not table.parent:
         return staged.withColumn("outcome", outcome)
-    parents = store.rows(CVES, shards).selectExpr("id as cve_id", "true as _known")
+    parents = portion.rows(CVES).selectExpr("id as cve_id", "true as _known")
     outcome = outcome.when(F.isnull("_known"), "orphan").alias("outcome")
     return join_skewed(staged, parents, "cve_id", "left").select(*staged.columns, outcome)
 

@@ -23,6 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has nothing in it."""
+    file_system, location = _resolve(spark, folder)
+    return not file_system.listStatusIterator(location).hasNext()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, location = _resolve(spark, path)

@@ -3,13 +3,13 @@
 ::
 
     <location>/layout.json          keys, columns and rules of the tables; number of shards
-    <location>/<table>/shard=<n>/   the rows whose CVE id hashes to n
+    <location>/<table>/shard=<n>/   the rows of the CVEs in shard n
     <location>/quarantine/<kind>/   refused pages, records and rows, with the reasons
     <location>/loads/<set-up id>/   progress and outcomes of the loads since the last set-up
 
 Parquet cannot be updated in place, so a write replaces whole partitions. All five tables are
-partitioned by the same hash of the CVE id: a batch reads and rewrites only the shards of its own
-CVEs, and a lookup reads one. A store takes one writer at a time.
+partitioned alike by the CVE id: a batch reads and rewrites only the shards of its own CVEs,
+and a lookup reads one. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ SHARD_BYTES = 512 * 2**20
 _MOST_SHARDS = 2**15
 # Up to this many shards are opened by name, which spares listing the whole table.
 _FEW_SHARDS = 256
+# So many consecutive id years have shards of their own before years begin to share.
+_YEARS_APART = 32
 
 # Beside its data a row remembers the last feed record and the last staged row written to it.
 # That is what makes a repeated or late write harmless.
@@ -124,6 +126,9 @@ class Store:
         root = self.path(table.name)
         columns = ", ".join(f"{name} {data_type}" for name, data_type in _file_types(table).items())
         reader = self.spark.read.schema(f"{columns}, shard int").option("basePath", root)
+        if files.is_empty(self.spark, root):
+            # Said outright, so that Spark plans a first load without any join.
+            return reader.parquet(root).limit(0).drop("shard")
         if shards is None or len(shards) == self.shards:
             return reader.parquet(root).drop("shard")
         named = [f"{root}/shard={shard}" for shard in shards] if len(shards) <= _FEW_SHARDS else []
@@ -132,21 +137,19 @@ class Store:
 
     def rows_of_cve(self, table: Table, cve_id: str) -> DataFrame:
         """One CVE's rows of a table, read from the only shard that can hold them."""
-        shards = self.shards_holding(self.spark.sql("VALUES (?) AS asked(id)", [cve_id]), "id")
+        shards = self._shards_holding(self.spark.sql("VALUES (?) AS asked(id)", [cve_id]), "id")
         return self.rows(table, shards).where(F.col(table.cve_column) == cve_id).drop(*_BOOKKEEPING)
 
-    def shard_of(self, cve_id: Column | str) -> Column:
-        """The shard that holds a CVE."""
-        return F.pmod(F.xxhash64(cve_id), F.lit(self.shards)).cast("int")
+    def shard_of(self, cve_id: str) -> Column:
+        """The shard of the CVE in a column: by hash, among those of the year in its id.
 
-    def shards_holding(self, rows: DataFrame, cve_id: str, exactly: bool = False) -> list[int]:
-        """The shards of the CVEs that some rows name.
-
-        A store's only shard is returned without looking at the rows, unless ``exactly`` is set.
+        New and revised CVEs mostly have recent ids, and a first load goes through them year by
+        year, so even a large batch leaves the shards of most years alone.
         """
-        if self.shards == 1:
-            return [] if exactly and rows.isEmpty() else [0]
-        return sorted(shard for (shard,) in rows.select(self.shard_of(cve_id)).distinct().collect())
+        year = F.col(cve_id).substr(5, 4).try_cast("int")
+        per_year = math.ceil(self.shards / _YEARS_APART)
+        slot = year * per_year + F.pmod(F.xxhash64(cve_id), F.lit(per_year))
+        return F.pmod(F.coalesce(slot, F.xxhash64(cve_id)), F.lit(self.shards)).cast("int")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are not in the table yet."""
@@ -162,10 +165,22 @@ class Store:
 
     def retain(self, table: Table, remaining: DataFrame, shards: Sequence[int]) -> None:
         """Cut some shards down to the ``remaining`` rows, emptying those with none left."""
-        emptied = set(shards) - set(self.shards_holding(remaining, table.cve_column, exactly=True))
+        emptied = set(shards) - set(self._shards_holding(remaining, table.cve_column))
         self.rewrite(table, remaining)
         concurrently(self.spark, [partial(self._empty_shard, table, shard) for shard in emptied])
 
+    def recover(self) -> None:
+        """Bring back a shard that was being swapped when its application was killed.
+
+        Spark removes the old partition and then moves the finished new one out of its staging
+        folder. A shard that is missing from its table and finished there was caught in between.
+        """
+        for staged in files.matching(self.spark, self.path("cve*/.spark-staging-*/shard=*")):
+            table_folder, staging, shard = staged.rsplit("/", 2)
+            is_finished = files.exists(self.spark, f"{table_folder}/{staging}/_SUCCESS")
+            if is_finished and not files.exists(self.spark, f"{table_folder}/{shard}"):
+                files.move(self.spark, staged, f"{table_folder}/{shard}")
+
     def quarantine(self, kind: str, refused: DataFrame, key: Sequence[str]) -> None:
         """Set rows aside, each once, however often it is refused."""
         path = self.path(f"quarantine/{kind}")
@@ -211,6 +226,11 @@ class Store:
             "n_rows",
         )
 
+    def _shards_holding(self, rows: DataFrame, cve_id: str) -> list[int]:
+        if self.shards == 1:
+            return [] if rows.isEmpty() else [0]
+        return [shard for (shard,) in rows.select(self.shard_of(cve_id)).distinct().collect()]
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = _in_file_layout(table, rows).withColumn("shard", self.shard_of(table.cve_column))
         if self.shards > 1:

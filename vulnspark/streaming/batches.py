@@ -12,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from vulnspark.session import cached
 
 
-def for_unseen_rows(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_unseen_rows(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A job that hands ``handle`` the distinct rows of each batch that no earlier batch had.
 
     A streaming ``dropDuplicates`` sends every copy of a row to the one task that holds its state.
