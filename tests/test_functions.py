@@ -91,6 +91,7 @@ def test_base_scores_of_well_known_vectors(spark):
 
 
 def test_hosts(spark):
+    # The links and the login in the first are made up for the test.
     cases = {
         "HTTPS://me:a@b@WWW.Example.org:8080/a b": "www.example.org",
         "http://É.example:?q": "É.example",

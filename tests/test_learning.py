@@ -1,10 +1,12 @@
 """The models: accuracy on held-out rows, no leaks from them, and odd or missing input."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame, header, stored_rating, text, write_tables
+from tests.building import cpe, frame, header, stored_match, stored_rating, text, write_tables
 from tests.comparing import rows_of
 from vulnspark.learning import product_clusters, product_suggestions, severity, topics, v3_score
 from vulnspark.queries import all_queries, models
@@ -18,6 +20,33 @@ def data_dir(samples):
     return f"{samples}/sf0.01"
 
 
+@pytest.fixture(scope="module")
+def planted(spark, tmp_path_factory):
+    """Made-up tables in which text, old rating and product all follow the severity exactly."""
+    kinds = [
+        ("LOW", "LOCAL", "leaks a version number", "2.0", "3.0"),
+        ("MEDIUM", "NETWORK", "slows replies down", "5.0", "5.5"),
+        ("CRITICAL", "NETWORK", "runs any code", "9.0", "9.8"),
+    ]
+    tables = {"cve_description": [], "cve_impact": [], "cve_cpe": []}
+    for number in range(270):
+        cve_id, product = f"CVE-2020-{number:04}", number % 9
+        level, vector, effect, old, new = kinds[number % 3]
+        wording = f"Acme Tool{product} Server {effect}.\n" + "é😀" * (number % 2)
+        tables["cve_description"] += [text(cve_id, wording), text(cve_id, "nada", "es")]
+        tables["cve_impact"] += [
+            stored_rating(cve_id, "2.0", level, base_score=Decimal(old), access_vector=vector),
+            stored_rating(cve_id, "3.1", base_score=Decimal(new)),
+        ]
+        tables["cve_cpe"] += [
+            stored_match(cve_id, "own", cpe(f"acme:tool{product}_server")),
+            stored_match(cve_id, "platform", cpe("acme:os"), vulnerable=False),
+            stored_match(cve_id, "nameless", "cpe:2.3:a"),
+        ]
+    tables["cve_description"].append(text("CVE-blank", ""))
+    return write_tables(tmp_path_factory.mktemp("planted"), tables)
+
+
 def held_out():
     return F.col("cve_id").rlike("[37]$")
 
@@ -27,6 +56,29 @@ def folds(result):
     return rows[rows.fold == "train"], rows[rows.fold == "test"]
 
 
+def test_planted_severities_are_recovered_on_held_out_rows(spark, planted):
+    _, test = folds(models.predict_severity(spark, planted))
+    assert len(test) == 54 and (test.predicted == test.severity).all()
+
+
+def test_planted_scores_are_recovered_on_held_out_rows(spark, planted):
+    _, test = folds(models.predict_v3_score(spark, planted))
+    assert len(test) == 54 and np.allclose(test.predicted, test.v3_score.astype(float), atol=0.05)
+
+
+def test_planted_products_are_recovered_and_a_blank_text_gets_none(spark, planted):
+    result = models.suggest_products(spark, planted)
+    assert rows_of(result.where("fold = 'test'"), "hit") == [(True,)] * 54
+    assert rows_of(result.where("fold = 'unplaced'")) == [("CVE-blank", "unplaced", None, None)]
+
+
+def test_three_planted_profiles_give_three_tight_clusters(spark, planted):
+    products = rows_of(models.cluster_products(spark, planted))
+    clusters = [cluster for _, _, cluster, _ in products]
+    assert len(set(clusters)) == 3 and clusters == clusters[:3] * 3
+    assert {(n_cves, distance) for _, n_cves, _, distance in products} == {(30, 0)}
+
+
 def test_severity_beats_the_majority_and_ignores_case_and_test_labels(spark, data_dir, tmp_path):
     result = models.predict_severity(spark, data_dir)
     train, test = folds(result)

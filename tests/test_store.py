@@ -4,7 +4,7 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.building import frame, header, staged, stored_match, stored_rating, text
@@ -57,6 +57,14 @@ def test_a_store_is_replaced_only_on_request(spark, filled):
     assert filled.table(CVES).count() == 2
 
 
+def test_a_folder_that_is_no_store_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "cves").mkdir()
+    (tmp_path / "cves" / "notes.txt").write_text("keep me")
+    with pytest.raises(AnalysisException):
+        Store.create(spark, str(tmp_path), 1, replace=True)
+    assert (tmp_path / "cves" / "notes.txt").exists()
+
+
 def test_a_store_with_other_rules_does_not_open(spark, store, tmp_path):
     layout = json.loads((tmp_path / "store" / "layout.json").read_text())
     layout["tables"][0]["columns"][0]["max_chars"] = 30

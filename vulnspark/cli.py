@@ -11,12 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import vulnspark
 from vulnspark.operators.segments import PageKey, pages_between
 from vulnspark.operators.views import CUTOFF
 from vulnspark.plans import deletes, end_to_end, exports, load, lookups, reports, staged
 from vulnspark.queries import all_queries
 from vulnspark.session import build_session
-from vulnspark.sources import database, inputs, landing
+from vulnspark.sources import database, files, inputs, landing
 from vulnspark.sources.outputs import write_table
 from vulnspark.sources.store import Store
 from vulnspark.streaming import runner
@@ -25,8 +26,8 @@ from vulnspark.tables import ALL_TABLES, CVES, TABLES_BY_NAME
 
 DEFAULT_SHARDS = 8
 
-# Exit codes: all went well; the answer is negative; the request itself is wrong.
-OK, NEGATIVE, MISUSE = 0, 1, 2
+# Exit codes: all went well; the request is wrong; the answer is negative. A crash gives 1.
+OK, MISUSE, NEGATIVE = 0, 2, 3
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -156,6 +157,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _pages(spark: SparkSession, feed: str) -> DataFrame:
+    if not files.exists(spark, feed):
+        raise FileNotFoundError(f"there is no feed at {feed}")
     if feed.rstrip("/").endswith(".parquet"):
         return spark.read.schema(inputs.SCHEMAS[inputs.PAGES]).parquet(feed)
     return landing.read_landed_pages(spark, feed)
@@ -179,7 +182,7 @@ _ARGUMENT_HELP = {
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="vulnspark", description=__doc__)
+    parser = ArgumentParser(prog="vulnspark", description=vulnspark.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, handler: Callable, *paths: str) -> ArgumentParser:

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import re
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_CHARACTER = "[A-Za-z0-9]"
+# The same as [A-Za-z0-9], which Java matches several times slower.
+_WORD_CHARACTER = r"\p{Alnum}"
 _MENTION = r"CVE-[0-9]{4}-[0-9]{4,}"
 
 
 def words_of(text: Column | str) -> Column:
     """A text's longest runs of ASCII letters and digits, in order and in lower case."""
-    spaced = F.regexp_replace(text, "[^A-Za-z0-9 ]+", " ")
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    words = F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0)
+    return F.transform(words, F.lower)
 
 
 def count_word(text: Column | str, word: str) -> Column:
     """How often a text holds a whole word, in any case."""
-    if not re.fullmatch(f"{_WORD_CHARACTER}+", word):
+    if not (word.isascii() and word.isalnum()):
         raise ValueError(f"a word consists of ASCII letters and digits: {word!r}")
     # Looking behind only once the word has matched keeps the scan cheap.
     pattern = f"(?i){word}(?<!{_WORD_CHARACTER}{word})(?!{_WORD_CHARACTER})"

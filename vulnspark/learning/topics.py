@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnspark.functions.text import words_of
-from vulnspark.operators.joins import join_skewed
+from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.ranking import top_k
 from vulnspark.operators.views import descriptions_in
 from vulnspark.sources.scratch import materialize
@@ -30,14 +30,16 @@ def phrases_of(texts: DataFrame) -> DataFrame:
     """Each ``cve_id`` with the word pairs of its whole text, and those ``naming`` a weakness."""
     ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *_ANNOUNCING]
 
+    def is_telling(word: Column) -> Column:
+        starts_with_letter = word >= "a"
+        return starts_with_letter & (F.length(word) > 1) & ~word.isin(ignored)
+
     def word_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
         return F.array_compact(pairs)
 
     def pairs_in(clauses: Column) -> Column:
-        telling = F.transform(
-            clauses, lambda words: F.filter(words, lambda w: ~w.isin(ignored) & (w >= "a"))
-        )
+        telling = F.transform(clauses, lambda words: F.filter(words, is_telling))
         return F.array_distinct(F.flatten(F.transform(telling, word_pairs)))
 
     clauses = F.split("description", _CLAUSE_BREAK)
@@ -46,7 +48,7 @@ def phrases_of(texts: DataFrame) -> DataFrame:
     naming = F.filter(subjects, lambda words: F.size(words) <= _MOST_WORDS_BEFORE_PLACE)
     return texts.select(
         "cve_id",
-        pairs_in(F.transform(clauses, lambda clause: words_of(clause))).alias("phrases"),
+        pairs_in(F.transform(clauses, words_of)).alias("phrases"),
         pairs_in(naming).alias("naming"),
     )
 
@@ -69,8 +71,11 @@ def discover(phrases: DataFrame, n_topics: int) -> DataFrame:
 
 def assign(phrases: DataFrame, topics: DataFrame) -> DataFrame:
     """Each text's ``topic``: one that it names before one it merely holds, then the commoner."""
-    held = phrases.select("cve_id", "naming", F.explode_outer("phrases").alias("topic"))
-    fit = F.struct(F.array_contains("naming", F.col("topic")), -F.col("place"), "topic")
+    held = union_all(
+        phrases.select("cve_id", F.explode_outer(array).alias("topic"), F.lit(named).alias("named"))
+        for array, named in (("phrases", False), ("naming", True))
+    )
+    fit = F.struct("named", -F.col("place"), "topic")
     best = F.max(F.when(F.isnotnull("place"), fit))["topic"]
     # There are at most ``n_topics`` rows to broadcast.
     matched = held.join(F.broadcast(topics), "topic", "left")

@@ -108,8 +108,8 @@ def raw_values(table: Table, cve: Column, item: Column) -> dict[str, Column]:
 
 @cache
 def typed_columns(table: Table) -> tuple[Column, ...]:
-    """A table's data columns in their stored types, from the columns ``cve`` and ``item``."""
-    raw = raw_values(table, F.col("cve"), F.col("item"))
+    """A table's data columns in their stored types, from the columns ``owner`` and ``item``."""
+    raw = raw_values(table, F.col("owner"), F.col("item"))
     return tuple(convert(field, raw[field.name]).alias(field.name) for field in table.fields)
 
 
@@ -173,10 +173,16 @@ def valid_records(pages: DataFrame) -> DataFrame:
     return screen_feed(pages).where("valid").drop("valid", "reason", "body", "status_code")
 
 
+def with_owner(records: DataFrame) -> DataFrame:
+    """Add ``owner``, the record reduced to its id, so that its rows need not carry it whole."""
+    return records.withColumn("owner", F.struct("cve.id"))
+
+
 def table_rows(records: DataFrame, table: Table) -> DataFrame:
     """The converted rows that records yield for a table, each with its ``item_pos``."""
     items = F.posexplode(items_of(table, F.col("cve"))).alias("item_pos", "item")
-    return records.select("*", items).select("*", *typed_columns(table)).drop("cve", "item")
+    exploded = with_owner(records).select("*", items)
+    return exploded.select("*", *typed_columns(table)).drop("cve", "owner", "item")
 
 
 def last_rows(records: DataFrame, table: Table) -> DataFrame:

@@ -20,6 +20,7 @@ from vulnspark.operators.pages import (
 from vulnspark.operators.records import (
     RECORD_KEY,
     explode_records,
+    feed_order,
     last_records,
     last_rows,
     record_violations,
@@ -101,6 +102,26 @@ def violations(pages: DataFrame) -> DataFrame:
     )
 
 
+def unrecovered_cves(pages: DataFrame, cves: DataFrame) -> DataFrame:
+    """The CVEs whose last record is invalid, with that record's place: what a quarantine costs.
+
+    After a load such a CVE is ``missing`` if it was neither stored nor ever sent validly, and
+    otherwise ``outdated``.
+    """
+    last_valid = F.max(F.when(F.col("valid"), feed_order()))
+    is_missing = F.isnull("last_valid") & F.isnull("is_stored")
+    return (
+        screen_feed(pages)
+        .where(F.isnotnull("cve.id"))
+        .groupBy(F.col("cve.id").alias("cve_id"))
+        .agg(F.max(feed_order()).alias("last"), last_valid.alias("last_valid"))
+        .where(~F.equal_null("last", "last_valid"))
+        .join(cves.selectExpr("id as cve_id", "true as is_stored"), "cve_id", "left")
+        .withColumn("state", F.when(is_missing, "missing").otherwise("outdated"))
+        .select("cve_id", "last.*", "state")
+    )
+
+
 def unread_fields(pages: DataFrame) -> DataFrame:
     """The record fields and metric families that the feed sends and the load ignores."""
     any_object = "map<string, string>"

@@ -72,15 +72,16 @@ def load_in_commits(
 ) -> None:
     """``load_with_quarantine`` in feed order and in several commits, saving progress after each.
 
-    Without a ``start`` page the load goes on after the last page that the store has committed. A
+    Without a ``start`` page the load goes on after the pages of the store's latest commit. A
     commit that was cut short is simply made again.
     """
     remaining = pages_between(pages, start or next_page(store), None)
     for first, end in pairwise([None, *segment_starts(remaining, commits), None]):
-        portion = pages_between(remaining, first, end)
-        load_with_quarantine(store, portion, on_written=on_written)
-        last_page = portion.agg(F.max(page_order()).alias("page")).select("page.*").dropna()
-        last_page.write.mode("append").parquet(f"{store.load_log}/progress")
+        segment = pages_between(remaining, first, end)
+        load_with_quarantine(store, segment, on_written=on_written)
+        last_page = segment.agg(F.max(page_order()).alias("page")).select("page.*").dropna()
+        commit = last_page.withColumn("committed_at", F.current_timestamp())
+        commit.write.mode("append").parquet(f"{store.load_log}/progress")
 
 
 def next_page(store: Store) -> PageKey | None:
@@ -88,8 +89,8 @@ def next_page(store: Store) -> PageKey | None:
     path = f"{store.load_log}/progress"
     if not files.exists(store.spark, path):
         return None
-    progress = store.spark.read.schema("run_id bigint, start_index bigint").parquet(path)
-    last = progress.orderBy(page_order().desc()).first()
+    schema = "run_id bigint, start_index bigint, committed_at timestamp"
+    last = store.spark.read.schema(schema).parquet(path).orderBy(F.desc("committed_at")).first()
     return PageKey(last.run_id, last.start_index + 1) if last else None
 
 

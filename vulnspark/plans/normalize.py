@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.operators.pages import PAGE_KEY, cve_type, parse_pages, without_copies
-from vulnspark.operators.records import RECORD_KEY, explode_records, table_rows, typed_columns
+from vulnspark.operators.records import (
+    RECORD_KEY,
+    explode_records,
+    table_rows,
+    typed_columns,
+    with_owner,
+)
 from vulnspark.tables import CPE, CVES, DESCRIPTIONS, IMPACT, LINKS
 
 
@@ -39,7 +45,7 @@ def product_matches(pages: DataFrame) -> DataFrame:
     """One row per product match, with its positions in the three nested arrays."""
     place = (*RECORD_KEY, "config_pos", "node_pos", "match_pos")
     return (
-        _records(pages, "configurations")
+        with_owner(_records(pages, "configurations"))
         .select("*", F.posexplode("cve.configurations").alias("config_pos", "configuration"))
         .select("*", F.posexplode("configuration.nodes").alias("node_pos", "node"))
         .select("*", F.posexplode("node.cpeMatch").alias("match_pos", "item"))

@@ -8,7 +8,7 @@ lacks its CVE goes to the table's quarantine before any choice among repeated ke
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +46,14 @@ def upsert_staged(
     _merge(store, table, staged, order=F.col(SEQ), only_if=exceeds_stored(SEQ))
 
 
+def upsert_all(store: Store, batches: Mapping[Table, DataFrame]) -> None:
+    """``upsert_staged`` for several tables: headers first, so that children find their new CVEs."""
+    writes = {table: partial(upsert_staged, store, table, rows) for table, rows in batches.items()}
+    if CVES in writes:
+        writes.pop(CVES)()
+    concurrently(store.spark, writes.values())
+
+
 def upsert_newer_headers(store: Store, staged: DataFrame) -> None:
     """Like ``upsert_staged`` for ``cves``, but a header has to be modified later to replace one."""
     newest_first_sent = F.struct("last_modified_at", -F.col(SEQ))

@@ -33,6 +33,11 @@ def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.violations(read_table(spark, data_dir, PAGES))
 
 
+def feed_unrecovered_cves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the CVEs that a load leaves missing or outdated, as their last record is invalid."""
+    return feed_audit.unrecovered_cves(*read_tables(spark, data_dir, PAGES, "cves"))
+
+
 def feed_unread_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift: fields and metric families that are sent but not loaded."""
     return feed_audit.unread_fields(read_table(spark, data_dir, PAGES))

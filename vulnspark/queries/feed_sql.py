@@ -32,6 +32,14 @@ FEED_VIOLATIONS = f"""WITH {FEED}
     SELECT {RECORD}, table_name, column_name, rule, cve_id, count(*) AS n_rows
     FROM findings GROUP BY ALL"""
 
+FEED_UNRECOVERED_CVES = f"""WITH {FEED},
+    last_sent AS (
+        FROM records WHERE cve_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY {LAST_RECORD_FIRST}) = 1),
+    known AS (SELECT id FROM cves UNION SELECT id FROM valid_records)
+    SELECT cve_id, {RECORD}, if(cve_id IN (FROM known), 'outdated', 'missing') AS state
+    FROM last_sent ANTI JOIN valid_records USING ({RECORD})"""
+
 FEED_UNREAD_FIELDS = f"""WITH {FEED},
     objects AS (
         SELECT fetched_at, 'cve.' AS prefix, cve AS object,

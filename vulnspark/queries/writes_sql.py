@@ -70,6 +70,18 @@ UPSERT_IF_NEWER = f"""WITH {STAGED}
     QUALIFY row_number() OVER (
         PARTITION BY id ORDER BY last_modified_at DESC, seq NULLS FIRST) = 1"""
 
+_ADOPTED = "broken = [] AND cve_id IN (SELECT id FROM merged_cves)"
+
+UPSERT_ALL_STAGED = f"""WITH {STAGED},
+    merged_cves AS {written_in_order("cves", "checked_cves WHERE broken = []", "id")},
+    merged_cve_impact AS
+        {written_in_order("cve_impact", f"checked_impact WHERE {_ADOPTED}", "cve_id, version")},
+    merged_cve_cpe AS
+        {written_in_order("cve_cpe", f"checked_cpe WHERE {_ADOPTED}", "cve_id, match_criteria_id")},
+    merged_cve_description AS (FROM cve_description WHERE false),
+    merged_cve_references AS (FROM cve_references WHERE false)
+    {listing("merged_", "_created_at, _modified_at")}"""
+
 APPEND_ROWS = f"""WITH {STAGED}
     SELECT seq, cve_id, match_criteria_id, CASE
         WHEN broken <> [] THEN 'invalid'

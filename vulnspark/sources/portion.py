@@ -29,7 +29,6 @@ class Portion:
     @classmethod
     def touched_by(cls, store: Store, batch: DataFrame, cve_id: str) -> Portion:
         """The portion for a batch, which is read repeatedly and should be cheap to read."""
-        store.recover()
         rows_per_shard = dict(batch.groupBy(store.shard_of(cve_id)).count().collect())
         is_small = sum(rows_per_shard.values()) <= BROADCAST_ROWS
         hashes = F.broadcast(batch.select(F.xxhash64(cve_id).alias("_cve_hash")))
@@ -37,16 +36,19 @@ class Portion:
 
     def rows(self, table: Table) -> DataFrame:
         """This portion of a table, with the bookkeeping columns."""
+        self.store.recover(table)
         stored = self.store.rows(table, self.shards)
         return stored if self.cve_hashes is None else self._split(stored, table, "left_semi")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows``, which keep all of its keys, in place of this portion of a table."""
-        self.store.rewrite(table, self._whole_shards(table, rows))
+        if self.shards:
+            self.store.rewrite(table, self._whole_shards(table, rows))
 
     def cut_down(self, table: Table, remaining: DataFrame) -> None:
         """Keep only the ``remaining`` rows of this portion of a table."""
-        self.store.retain(table, self._whole_shards(table, remaining), self.shards)
+        if self.shards:
+            self.store.retain(table, self._whole_shards(table, remaining), self.shards)
 
     def _whole_shards(self, table: Table, rows: DataFrame) -> DataFrame:
         if self.cve_hashes is None:

@@ -76,15 +76,17 @@ class Store:
     ) -> Store:
         """Set up a store whose tables hold ``contents``, taken as valid, or else nothing.
 
-        An existing store loses its rows, so replacing one has to be asked for.
+        An existing store loses its rows, so replacing one has to be asked for. Folders that are not
+        part of a store are never overwritten.
         """
         if shards < 1:
             raise ValueError("a store needs at least one shard")
-        if cls.exists(spark, location) and not replace:
+        is_store = cls.exists(spark, location)
+        if is_store and not replace:
             raise FileExistsError(f"{location} already holds a store")
         store = cls(spark, location, shards, uuid.uuid4().hex)
         files.make_folder(spark, location)
-        mode = "overwrite" if replace else "errorifexists"
+        mode = "overwrite" if is_store else "errorifexists"
         given = contents or {}
         concurrently(
             spark, [partial(store._set_up, table, given.get(table), mode) for table in ALL_TABLES]
@@ -169,17 +171,18 @@ class Store:
         self.rewrite(table, remaining)
         concurrently(self.spark, [partial(self._empty_shard, table, shard) for shard in emptied])
 
-    def recover(self) -> None:
+    def recover(self, table: Table) -> None:
         """Bring back a shard that was being swapped when its application was killed.
 
         Spark removes the old partition and then moves the finished new one out of its staging
         folder. A shard that is missing from its table and finished there was caught in between.
         """
-        for staged in files.matching(self.spark, self.path("cve*/.spark-staging-*/shard=*")):
-            table_folder, staging, shard = staged.rsplit("/", 2)
-            is_finished = files.exists(self.spark, f"{table_folder}/{staging}/_SUCCESS")
-            if is_finished and not files.exists(self.spark, f"{table_folder}/{shard}"):
-                files.move(self.spark, staged, f"{table_folder}/{shard}")
+        root = self.path(table.name)
+        for staged in files.matching(self.spark, f"{root}/.spark-staging-*/shard=*"):
+            staging, _, shard = staged.rpartition("/")
+            is_finished = files.exists(self.spark, f"{staging}/_SUCCESS")
+            if is_finished and not files.exists(self.spark, f"{root}/{shard}"):
+                files.move(self.spark, staged, f"{root}/{shard}")
 
     def quarantine(self, kind: str, refused: DataFrame, key: Sequence[str]) -> None:
         """Set rows aside, each once, however often it is refused."""

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vulnspark.session import cached
+from vulnspark.sources.scratch import scratch_path
 
 
 def for_unseen_rows(
@@ -20,6 +19,9 @@ def for_unseen_rows(
     A streaming ``dropDuplicates`` sends every copy of a row to the one task that holds its state.
     An aggregate first reduces the copies where they are read. A row is new if the first and the
     latest batch to hold it are the same; a batch keeps its timestamp when it is repeated.
+
+    The rows are handed over as a written table. That way the state is updated once however often
+    they are read, and they are joined under adaptive execution, which a stateful stream turns off.
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
     unseen = (
@@ -29,16 +31,19 @@ def for_unseen_rows(
         .where("_is_new")
         .drop("_is_new")
     )
-    return unseen.writeStream.outputMode("update").foreachBatch(handle)
+    spark = stream.sparkSession
+    path = scratch_path(spark, "unseen")
+
+    def hand_over(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
+        handle(spark.read.schema(unseen.schema).parquet(path), number)
+
+    return unseen.writeStream.outputMode("update").foreachBatch(hand_over)
 
 
-@contextmanager
-def with_its_cves(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """A cached batch and its distinct ``cve_id`` values, for cutting a stored table down to them.
+def concerning(stored: DataFrame, batch: DataFrame, cve_id: str = "cve_id") -> DataFrame:
+    """The stored rows of a batch's CVEs.
 
-    The ids are computed first, so Spark knows their true size. While they are few it broadcasts
-    them, and the stored table is scanned but not shuffled for the batch.
+    While the batch is small Spark broadcasts its ids, so the table is scanned but not shuffled.
     """
-    with cached(batch), cached(batch.select("cve_id").distinct()) as ids:
-        ids.count()
-        yield batch, ids
+    return stored.join(batch.select(F.col("cve_id").alias(cve_id)).distinct(), cve_id, "left_semi")

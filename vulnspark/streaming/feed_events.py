@@ -11,9 +11,9 @@ from vulnspark.functions.cpe import product_of, vendor_of
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.merge import last_wins
 from vulnspark.operators.pages import PAGE_KEY, parse_pages
-from vulnspark.operators.records import is_valid, last_items, valid_records
+from vulnspark.operators.records import is_valid, last_items, valid_records, with_owner
 from vulnspark.operators.views import current_ratings
-from vulnspark.streaming.batches import for_unseen_rows, with_its_cves
+from vulnspark.streaming.batches import concerning, for_unseen_rows
 from vulnspark.streaming.outputs import BatchTable
 from vulnspark.tables import CPE, IMPACT
 
@@ -81,15 +81,13 @@ class NewRevisions:
         """Everything emitted so far."""
         return self.revisions.read()
 
-    def _append(self, batch: DataFrame, number: int) -> None:
-        with with_its_cves(batch) as (unseen, ids):
-            stored = self._stored.join(ids, "cve_id", "left_semi")
-            revisions = (
-                join_skewed(unseen, stored, "cve_id", "left")
-                .where("stored is null or stored < last_modified_at")
-                .select(*unseen.columns, F.isnull("stored").alias("is_new_cve"))
-            )
-            self.revisions.write(revisions, number)
+    def _append(self, unseen: DataFrame, number: int) -> None:
+        revisions = (
+            join_skewed(unseen, concerning(self._stored, unseen), "cve_id", "left")
+            .where("stored is null or stored < last_modified_at")
+            .select(*unseen.columns, F.isnull("stored").alias("is_new_cve"))
+        )
+        self.revisions.write(revisions, number)
 
 
 class CriticalAlerts:
@@ -105,9 +103,9 @@ class CriticalAlerts:
         """Append alerts as they arise. Each record is judged alone, and no alert is withdrawn."""
         cve = F.col("cve")
         affected = (
-            valid_records(pages)
+            with_owner(valid_records(pages))
             .where(_severity_of(cve) == "CRITICAL")
-            .select("cve.id", F.inline(last_items(CPE, cve, "flag_vulnerable", "cpe23_uri")))
+            .select("owner.id", F.inline(last_items(CPE, cve, "flag_vulnerable", "cpe23_uri")))
             .where("flag_vulnerable")
             .select("id", vendor_of("cpe23_uri"), product_of("cpe23_uri"))
             .toDF("cve_id", "vendor", "product")
@@ -118,15 +116,14 @@ class CriticalAlerts:
         """All alerts so far."""
         return self.alerts.read()
 
-    def _append(self, batch: DataFrame, number: int) -> None:
-        with with_its_cves(batch) as (unseen, ids):
-            stored = current_ratings(self._impact.join(ids, "cve_id", "left_semi"), "severity")
-            alerts = (
-                join_skewed(unseen, stored, "cve_id", "left")
-                .where("severity is distinct from 'CRITICAL'")
-                .withColumnRenamed("severity", "stored_severity")
-            )
-            self.alerts.write(alerts, number)
+    def _append(self, unseen: DataFrame, number: int) -> None:
+        stored = current_ratings(concerning(self._impact, unseen), "severity")
+        alerts = (
+            join_skewed(unseen, stored, "cve_id", "left")
+            .where("severity is distinct from 'CRITICAL'")
+            .withColumnRenamed("severity", "stored_severity")
+        )
+        self.alerts.write(alerts, number)
 
 
 def _severity_of(cve: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from vulnspark.plans.lookups import answer_lookups, lookup_requests, most_asked_per_day
-from vulnspark.streaming.batches import for_unseen_rows, with_its_cves
+from vulnspark.streaming.batches import concerning, for_unseen_rows
 from vulnspark.streaming.outputs import BatchTable
 
 
@@ -31,7 +31,5 @@ class LookupService:
         """The most requested CVEs of each day so far."""
         return most_asked_per_day(self.answers.read())
 
-    def _append(self, batch: DataFrame, number: int) -> None:
-        with with_its_cves(batch) as (lookups, ids):
-            asked_for = self._cves.join(ids.toDF("id"), "id", "left_semi")
-            self.answers.write(answer_lookups(lookups, asked_for), number)
+    def _append(self, lookups: DataFrame, number: int) -> None:
+        self.answers.write(answer_lookups(lookups, concerning(self._cves, lookups, "id")), number)

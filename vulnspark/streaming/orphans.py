@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vulnspark.functions.rules import breaks_a_rule
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.session import cached, concurrently
-from vulnspark.streaming.batches import for_unseen_rows, with_its_cves
+from vulnspark.streaming.batches import concerning, for_unseen_rows
 from vulnspark.streaming.outputs import BatchTable
 from vulnspark.tables import CPE, CVES
 
@@ -59,27 +59,26 @@ class OrphanHold:
         matches = union_all([released.withColumn("released_at", released_at), waiting])
         return matches.select("seq", "cve_id", "match_criteria_id", "state", "released_at")
 
-    def _route(self, batch: DataFrame, number: int) -> None:
-        with with_its_cves(batch) as (arrivals, ids):
-            headers = self.headers.write(_first_headers(arrivals), number)
-            with cached(self._judge(arrivals, ids)) as judged:
-                is_waiting = F.col("state") == "waiting"
-                passing = union_all([judged.where(~is_waiting), self._freed_by(headers, number)])
-                release = partial(self.released.write, passing, number)
-                hold = partial(self.held.write, judged.where(is_waiting), number)
-                concurrently(self._spark, [release, hold])
-
-    def _judge(self, arrivals: DataFrame, ids: DataFrame) -> DataFrame:
+    def _route(self, arrivals: DataFrame, number: int) -> None:
+        headers = self.headers.write(_first_headers(arrivals), number)
+        matches = arrivals.where(F.isnotnull("seq")).drop("header_staged_at")
+        with cached(self._judge(matches)) as judged:
+            is_waiting = F.col("state") == "waiting"
+            passing = union_all([judged.where(~is_waiting), self._freed_by(headers, number)])
+            release = partial(self.released.write, passing, number)
+            hold = partial(self.held.write, judged.where(is_waiting), number)
+            concurrently(self._spark, [release, hold])
+
+    def _judge(self, matches: DataFrame) -> DataFrame:
         """The matches of a batch with their ``state``, given all headers up to this batch."""
         known = union_all([self._stored.withColumn("is_stored", F.lit(True)), self.headers.read()])
         state = F.when(F.bool_or("is_stored"), "stored_parent").otherwise("staged_parent")
-        parents = known.join(ids, "cve_id", "left_semi").groupBy("cve_id").agg(state.alias("state"))
-        matches = arrivals.where(F.isnotnull("seq")).drop("header_staged_at")
+        parents = concerning(known, matches).groupBy("cve_id").agg(state.alias("state"))
         return join_skewed(matches, parents, "cve_id", "left").fillna({"state": "waiting"})
 
     def _freed_by(self, headers: DataFrame, number: int) -> DataFrame:
         """The held matches whose CVE has its very first header in this batch."""
-        seen_before = self.headers.read(before=number).join(headers, "cve_id", "left_semi")
+        seen_before = concerning(self.headers.read(before=number), headers)
         debuts = headers.join(seen_before, "cve_id", "left_anti")
         freed = join_skewed(self.held.read(before=number), debuts, "cve_id", "left_semi")
         return freed.withColumn("state", F.lit("staged_parent"))
