@@ -111,7 +111,7 @@ def _read_framed(content_type: str) -> Column:
     """Parse a fetched body that starts like an object.
 
     ``from_json`` overlooks whatever follows the first JSON value, so the body is put in a frame
-    whose end is reached only if the body was exactly one value.
+    in which anything left over becomes a syntax error or a second value.
     """
     framed = F.concat(F.lit('{"content":['), "body", F.lit('],"end":true}'))
     frame_type = f"content array<{content_type}>, end boolean, damaged string"

@@ -59,7 +59,8 @@ def load_until_failure(store: Store, pages: DataFrame, loaded_at: LoadTime = Non
         stops = outcomes.where(F.isnotnull("stop_index")).select("run_id", "stop_index")
         records = join_skewed(screened.where("valid"), stops, "run_id", "left")
         before_stop = F.isnull("stop_index") | (F.col("start_index") < F.col("stop_index"))
-        write_records(store, records.where(before_stop), loaded_at)
+        with cached(records.where(before_stop)) as reached:
+            write_records(store, reached, loaded_at)
     return outcomes
 
 

@@ -69,11 +69,15 @@ def stream_landed_pages(spark: SparkSession, folder: str, pages_per_batch: int)
 
 
 def _as_pages(page_files: DataFrame) -> DataFrame:
-    """Run and offset come from the path, and the fetch time is the file's own."""
+    """Run and offset come from the path, and the fetch time is the file's own.
+
+    The path is taken from the metadata, so a filter on run or offset skips files unread.
+    """
+    path = F.col("_metadata.file_path")
     since_epoch = F.unix_seconds("modificationTime").cast("interval second")
-    return page_files.where(F.col("path").rlike(_PAGE_PATH)).select(
-        F.regexp_extract("path", _PAGE_PATH, 1).cast("bigint").alias("run_id"),
-        F.regexp_extract("path", _PAGE_PATH, 2).cast("bigint").alias("start_index"),
+    return page_files.where(path.rlike(_PAGE_PATH)).select(
+        F.regexp_extract(path, _PAGE_PATH, 1).try_cast("bigint").alias("run_id"),
+        F.regexp_extract(path, _PAGE_PATH, 2).try_cast("bigint").alias("start_index"),
         (time_literal("1970-01-01") + since_epoch).alias("fetched_at"),
         F.lit(200).alias("status_code"),
         F.col("content").cast("string").alias("body"),

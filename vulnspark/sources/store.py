@@ -148,10 +148,13 @@ class Store:
         New and revised CVEs mostly have recent ids, and a first load goes through them year by
         year, so even a large batch leaves the shards of most years alone.
         """
+        if self.shards == 1:
+            return F.lit(0).alias("shard")
         year = F.col(cve_id).substr(5, 4).try_cast("int")
         per_year = math.ceil(self.shards / _YEARS_APART)
         slot = year * per_year + F.pmod(F.xxhash64(cve_id), F.lit(per_year))
-        return F.pmod(F.coalesce(slot, F.xxhash64(cve_id)), F.lit(self.shards)).cast("int")
+        shard = F.pmod(F.coalesce(slot, F.xxhash64(cve_id)), F.lit(self.shards))
+        return shard.cast("int").alias("shard")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are not in the table yet."""
