@@ -4,7 +4,18 @@ import json
 
 import pytest
 
-from tests.building import cpe, header, match, page, rating, record, staged, write_tables
+from tests.building import (
+    cpe,
+    header,
+    match,
+    page,
+    rating,
+    record,
+    staged,
+    stored_rating,
+    write_tables,
+)
+from tests.comparing import rows_of
 from vulnspark import cli
 from vulnspark.sources.database import embedded_database
 
@@ -69,6 +80,16 @@ def test_a_stream_picks_up_late_pages_without_undoing_later_ones(run, tmp_path):
     assert [run("lookup", store, i)["vuln_status"] for i in (A, B)] == ["Modified", "Analyzed"]
 
 
+def test_a_watched_report_moves_a_rerated_cve_between_runs(run, spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    stored = {"cves": [header(A)], "cve_impact": [stored_rating(A, "3.1", "LOW")]}
+    tables = write_tables(tmp_path, stored)
+    for run_id, sent, current in ((2, "HIGH", "HIGH"), (1, "MEDIUM", "HIGH"), (3, "NONE", "NONE")):
+        land(landing, page(run_id, 0, record(A, ratings=[rating("3.1", sent)])))
+        run("watch", landing, tables, out, "severity", "--checkpoint", tmp_path / "checkpoint")
+        assert rows_of(spark.read.parquet(str(out / "current"))) == [(1, current, 1)]
+
+
 def test_tables_move_from_parquet_through_a_database_into_another_store(run, spark, tmp_path):
     sent = staged(1, header(A, "2021-01-01", "Modified"))
     tables = write_tables(tmp_path, {"cves": [header(A)], "staged_cves": [sent]})

@@ -98,7 +98,7 @@ def test_degrees_and_ranks_equal_those_of_the_listed_edges(spark, chance):
     ]
     schema = "group string, node string, is_source boolean, is_target boolean"
     members = linked_members(spark.createDataFrame(rows, schema))
-    assert dict(in_degrees(members, narrow_side=3).collect()) == Counter(b for _, b in weights)
+    assert dict(in_degrees(members, tier_ratio=3).collect()) == Counter(b for _, b in weights)
     assert dict(page_rank(members, 5, 0.85).collect()) == pytest.approx(scores)
 
 
@@ -106,8 +106,12 @@ def test_the_edges_of_a_huge_group_are_never_listed(spark):
     everyone = spark.range(200_000).selectExpr(
         "'all' as group", "string(id) as node", "id < 1e5 as is_source", "id >= 1e5 as is_target"
     )
-    degrees = in_degrees(linked_members(everyone))
-    assert rows_of(degrees.groupBy("in_degree").count()) == [(100_000, 100_000)]
+    # Groups of 20 further sources each set 20,000 of the targets apart in a thousand ways.
+    smaller = spark.range(180_000, 220_000).selectExpr(
+        "string(id % 1000)", "string(id)", "id >= 2e5", "id < 2e5"
+    )
+    degrees = in_degrees(linked_members(everyone.union(smaller)))
+    assert rows_of(degrees.groupBy("in_degree").count()) == [(100_000, 80_000), (100_020, 20_000)]
 
 
 def test_top_rows_of_ranges_at_every_scale_of_time(spark, chance):

@@ -21,14 +21,26 @@ from vulnspark.sources import database, files, inputs, landing
 from vulnspark.sources.outputs import write_table
 from vulnspark.sources.store import Store
 from vulnspark.streaming import runner
+from vulnspark.streaming.feed_events import CriticalAlerts, FeedHealth, NewRevisions
 from vulnspark.streaming.ingest import ingest
-from vulnspark.tables import ALL_TABLES, CVES, TABLES_BY_NAME
+from vulnspark.streaming.live_reports import LiveReport
+from vulnspark.tables import ALL_TABLES, CPE, CVES, IMPACT, TABLES_BY_NAME
 
 DEFAULT_SHARDS = 8
 
 # Exit codes: all went well; the request is wrong; the answer is negative. A crash gives 1.
 OK, MISUSE, NEGATIVE = 0, 2, 3
 
+_WATCHERS = {
+    "health": lambda spark, _, out: FeedHealth(spark, out),
+    "revisions": lambda _, read, out: NewRevisions(read(CVES), out),
+    "alerts": lambda _, read, out: CriticalAlerts(read(IMPACT), out),
+    "severity": lambda _, read, out: LiveReport.severity_distribution(
+        read(CVES), read(IMPACT), out
+    ),
+    "products": lambda _, read, out: LiveReport.worst_products(read(CVES), read(CPE), out),
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
@@ -76,6 +88,14 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     runner.start(spark, job, options.checkpoint, options.every).awaitTermination()
 
 
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Follow a landing folder and publish what its pages mean for a fixed set of tables."""
+    read = inputs.table_reader(spark, options.data)
+    watcher = _WATCHERS[options.what](spark, read, options.folder)
+    pages = landing.stream_landed_pages(spark, options.landing, options.pages_per_batch)
+    runner.start(spark, watcher.job(pages), options.checkpoint, options.every).awaitTermination()
+
+
 def _write(spark: SparkSession, options: Namespace) -> None:
     """Write a Parquet batch of staged rows to one table of a store."""
     store, table = Store.open(spark, options.store), TABLES_BY_NAME[options.table]
@@ -204,9 +224,12 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--start-page", type=int, nargs=2, metavar=("RUN_ID", "START_INDEX"))
 
     stream = command("stream", _stream, "landing", "store")
-    stream.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
-    stream.add_argument("--every", help="keep running, such as '5 minutes'; else only catch up")
-    stream.add_argument("--pages-per-batch", type=int, default=10_000)
+    watch = command("watch", _watch, "landing", "data", "folder")
+    watch.add_argument("what", choices=_WATCHERS)
+    for sub in (stream, watch):
+        sub.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
+        sub.add_argument("--every", help="keep running, such as '5 minutes'; else only catch up")
+        sub.add_argument("--pages-per-batch", type=int, default=10_000)
 
     write = command("write", _write, "batch", "store")
     write.add_argument("table", choices=TABLES_BY_NAME)

@@ -8,13 +8,13 @@ flags ``is_source`` and ``is_target``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.sources.scratch import materialize, materialize_measuring
 
-_NARROW_SIDE = 16
+_TIER_RATIO = 16
 _STEPS_PER_CHECKPOINT = 4
 
 
@@ -75,47 +75,43 @@ def _pools(members: DataFrame, nodes: DataFrame, damping: float, even_share: flo
     return of_groups.union(private).union(common).toDF("node", "pool", "share", "is_payee")
 
 
-def in_degrees(members: DataFrame, narrow_side: int = _NARROW_SIDE) -> DataFrame:
+def in_degrees(members: DataFrame, tier_ratio: int = _TIER_RATIO) -> DataFrame:
     """Each target ``node`` with ``in_degree``, its exact number of distinct other sources.
 
-    A group is wide if it has more than ``narrow_side`` sources and more than as many targets.
-    Targets of the very same wide groups form a class, whose sources are united and counted once
-    for all of them. The other groups imply at most ``narrow_side`` edges per member; these are
-    listed, and count unless the target's class has the source already.
+    Groups fall into tiers by their number of sources. In each tier, the targets that have the very
+    same groups there and above form a class, and the sources of those groups are listed once for
+    the whole class. Large groups are few and form few classes, however much their targets differ
+    in small groups. A target's degree adds up what each of its classes brings that is new.
     """
-    is_wide = F.least("n_sources", "n_targets") > narrow_side
-    wide, narrow = members.where(is_wide), members.where(~is_wide)
-
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)))
-    classes = _targets(wide).groupBy("node").agg(fingerprint.alias("class"))
-    class_groups = join_skewed(_targets(wide), classes, "node").select("class", "group").distinct()
-    reached = join_skewed(_sources(wide), class_groups, "group")
-    class_sources = materialize(reached.select("class", "source").distinct())
-    class_sizes = class_sources.groupBy("class").agg(F.count("*").alias("change"))
-
-    # A target is also looked up as its own source, to take it back out of its class's count.
-    listed = join_skewed(_sources(narrow), _targets(narrow), "group").where("source != node")
-    edges = listed.select("node", "source").union(classes.select("node", "node"))
-    looked_up = join_skewed(
-        join_skewed(edges.distinct(), classes, "node", "left"),
-        class_sources.withColumn("counted", F.lit(1)),
-        ["class", "source"],
-        "left",
+    tier = F.floor(F.log(float(tier_ratio), "n_sources")).alias("tier")
+    targets = members.where("is_target").select("group", "node", tier)
+    sources = members.where("is_source").select("group", F.col("node").alias("source"))
+    classes = materialize(_classes(targets))
+    groups = join_skewed(targets, classes, ["node", "tier"]).select("class", "above", "group")
+    reached = materialize(join_skewed(sources, groups.distinct(), "group").drop("group").distinct())
+
+    def found_in(rows: DataFrame, class_column: str, source_column: str) -> DataFrame:
+        on = [class_column, source_column]
+        return join_skewed(rows, reached.select("class", "source").toDF(*on), on, "left_semi")
+
+    repeated = found_in(reached.withColumn("upper", F.explode("above")), "upper", "source")
+    new_sources = reached.join(repeated, ["class", "source"], "left_anti").groupBy("class").count()
+    own_source = found_in(classes, "class", "node").select("node", F.lit(-1).alias("count"))
+    terms = union_all([join_skewed(classes, new_sources, "class"), own_source.distinct()])
+    return terms.groupBy("node").agg(F.sum("count").alias("in_degree"))
+
+
+def _classes(targets: DataFrame) -> DataFrame:
+    """Per target and tier its ``class``, a 128-bit fingerprint, and its classes ``above``."""
+    halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "group") for seed in range(2)}
+    downwards = Window.partitionBy("node").orderBy(F.desc("tier"))
+    above = F.collect_list("class").over(downwards.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        targets.groupBy("node", "tier")
+        .agg(*(F.bit_xor(half).alias(name) for name, half in halves.items()))
+        .withColumn("class", F.struct(*(F.bit_xor(name).over(downwards) for name in halves)))
+        .select("node", "tier", "class", above.alias("above"))
     )
-    change = (F.col("source") != F.col("node")).cast("int") - F.coalesce("counted", F.lit(0))
-    changes = [
-        join_skewed(classes, class_sizes, "class").select("node", "change"),
-        looked_up.select("node", change.alias("change")),
-    ]
-    return union_all(changes).groupBy("node").agg(F.sum("change").alias("in_degree"))
-
-
-def _sources(members: DataFrame) -> DataFrame:
-    return members.where("is_source").select("group", F.col("node").alias("source"))
-
-
-def _targets(members: DataFrame) -> DataFrame:
-    return members.where("is_target").select("group", "node")
 
 
 def _edges_out() -> Column:
