@@ -36,12 +36,13 @@ def product_of(name: Column | str) -> Column:
 
 def name_fields(name: Column) -> Column:
     """The unescaped values of ``NAME_FIELDS`` as an array, or null if the name is malformed."""
-    well_formed = name.rlike(rf"(?s)\Acpe:2\.3(?::{_ESCAPED_FIELD}){{{len(NAME_FIELDS)}}}\z")
+    n_fields = len(NAME_FIELDS)
     after_each_colon = F.regexp_extract_all(name, F.lit(rf"(?s):({_ESCAPED_FIELD})"))
-    fields = F.slice(after_each_colon, 2, len(NAME_FIELDS))
-    return F.when(
-        well_formed, F.transform(fields, lambda field: F.regexp_replace(field, r"(?s)\\(.)", "$1"))
-    )
+    unescaped = F.transform(after_each_colon, lambda f: F.regexp_replace(f, r"(?s)\\(.)", "$1"))
+    # Few names hold an escape, and the others need only the far cheaper plain split.
+    fields = F.when(name.contains("\\"), unescaped).otherwise(F.split(name, ":"))
+    well_formed = name.rlike(rf"(?s)\Acpe:2\.3(?::{_ESCAPED_FIELD}){{{n_fields}}}\z")
+    return F.when(well_formed, F.slice(fields, -n_fields, n_fields))
 
 
 def _plain_field(name: Column | str, number: int) -> Column:

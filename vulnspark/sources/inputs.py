@@ -16,7 +16,7 @@ REQUESTS = "api_requests"
 
 # Spark gives a scan task at least this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_TEXT_BYTES_WORTH_A_TASK = 256 * 2**10
+_TEXT_BYTES_WORTH_A_TASK = 128 * 2**10
 
 
 def _exported_schema(table: Table) -> str:
@@ -80,8 +80,10 @@ def _is_in_store(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def _dealt_out(rows: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Compressed text takes far longer to parse than to read, so a table too small to give most
-    cores a split is dealt out first. A larger one is parsed where it is read, without a shuffle.
+    """Spread a table of texts that is too small to give most cores a split.
+
+    Compressed text takes far longer to parse than to read. A larger table is parsed where it is
+    read, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size_in_bytes // _TEXT_BYTES_WORTH_A_TASK)

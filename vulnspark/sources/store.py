@@ -133,9 +133,10 @@ class Store:
             return reader.parquet(root).limit(0).drop("shard")
         if shards is None or len(shards) == self.shards:
             return reader.parquet(root).drop("shard")
-        named = [f"{root}/shard={shard}" for shard in shards] if len(shards) <= _FEW_SHARDS else []
-        folders = [folder for folder in named if files.exists(self.spark, folder)] or [root]
-        return reader.parquet(*folders).where(F.col("shard").isin(*shards)).drop("shard")
+        named = shards if len(shards) <= _FEW_SHARDS else ()
+        folders = [self._shard_path(table, s) for s in named if self._has_shard(table, s)] or [root]
+        wanted = f"shard in ({', '.join(map(str, shards))})" if shards else "false"
+        return reader.parquet(*folders).where(wanted).drop("shard")
 
     def rows_of_cve(self, table: Table, cve_id: str) -> DataFrame:
         """One CVE's rows of a table, read from the only shard that can hold them."""
@@ -170,7 +171,8 @@ class Store:
 
     def retain(self, table: Table, remaining: DataFrame, shards: Sequence[int]) -> None:
         """Cut some shards down to the ``remaining`` rows, emptying those with none left."""
-        emptied = set(shards) - set(self._shards_holding(remaining, table.cve_column))
+        unfilled = set(shards) - set(self._shards_holding(remaining, table.cve_column))
+        emptied = [shard for shard in unfilled if self._has_shard(table, shard)]
         self.rewrite(table, remaining)
         concurrently(self.spark, [partial(self._empty_shard, table, shard) for shard in emptied])
 
@@ -204,7 +206,7 @@ class Store:
         """Offer the tables to SQL as views in a catalog namespace, which is created if absent."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
         for table in ALL_TABLES:
-            if not files.exists(self.spark, self.path(f"{table.name}/shard=0")):
+            if not self._has_shard(table, 0):
                 self._empty_shard(table, 0)
             columns = ", ".join(field.name for field in table.stored_fields)
             self.spark.sql(
@@ -232,6 +234,12 @@ class Store:
             "n_rows",
         )
 
+    def _shard_path(self, table: Table, shard: int) -> str:
+        return self.path(f"{table.name}/shard={shard}")
+
+    def _has_shard(self, table: Table, shard: int) -> bool:
+        return files.exists(self.spark, self._shard_path(table, shard))
+
     def _shards_holding(self, rows: DataFrame, cve_id: str) -> list[int]:
         if self.shards == 1:
             return [] if rows.isEmpty() else [0]
@@ -255,7 +263,7 @@ class Store:
     def _empty_shard(self, table: Table, shard: int) -> None:
         """Leave one file without rows, from which other readers can still learn the columns."""
         nothing = _in_file_layout(table, self._no_rows())
-        nothing.write.mode("overwrite").parquet(self.path(f"{table.name}/shard={shard}"))
+        nothing.write.mode("overwrite").parquet(self._shard_path(table, shard))
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select()

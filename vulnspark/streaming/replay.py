@@ -33,6 +33,8 @@ def replay(
     folder = scratch_path(spark, "replay")
 
     def deal(number: int, rows: DataFrame) -> DataFrame:
+        # Random rather than hashed, so that copies part ways. No shuffle follows, so a retried
+        # task still writes each of its rows exactly once.
         delivery = F.floor(F.rand(seed + number) * deliveries)
         dealt = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         dealt.parquet(f"{folder}/pending-{number}")
