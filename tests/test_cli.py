@@ -93,6 +93,8 @@ def test_a_watched_report_moves_a_rerated_cve_between_runs(run, spark, tmp_path)
 def test_tables_move_from_parquet_through_a_database_into_another_store(run, spark, tmp_path):
     sent = staged(1, header(A, "2021-01-01", "Modified"))
     tables = write_tables(tmp_path, {"cves": [header(A)], "staged_cves": [sent]})
+    assert run("lookup", tables, A)["vuln_status"] == "Analyzed"
+    run("lookup", tmp_path / "first", A, code=cli.MISUSE)
     run("create", tmp_path / "first", "--from-tables", tables)
     run("write", tmp_path / "staged_cves.parquet", tmp_path / "first", "cves", "--mode", "if-newer")
     with embedded_database(spark) as database:

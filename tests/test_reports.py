@@ -13,7 +13,7 @@ from vulnspark.queries import analyses
 from vulnspark.sources.store import Store
 from vulnspark.tables import ALL_TABLES, CVES
 
-A, B, C, D, E, F, G, H = (f"CVE-2020-000{number}" for number in range(1, 9))
+A, B, C, D, E, F, G, H = (f"CVE-201{number}-0001" for number in range(1, 9))
 KERNEL = cpe("acme:kernel")
 
 RECORDS = [
@@ -106,10 +106,14 @@ def test_cutoff_and_length_are_parameters(loaded):
 
 
 def test_a_lookup_is_exact_ignores_the_cutoff_and_reads_one_shard(loaded):
-    assert rows_of(lookups.look_up(loaded, H), "cve_id") == [(H,)]
-    assert lookups.look_up(loaded, H.lower()).isEmpty()
-    folders = {path.rpartition("/")[0] for path in lookups.look_up(loaded, H).inputFiles()}
-    assert len(folders) == 1
+    found = lookups.look_up(loaded.shard_with(CVES, H), H)
+    assert rows_of(found, "cve_id") == [(H,)]
+    assert lookups.look_up(loaded.table(CVES), H.lower()).isEmpty()
+
+    def shards_read(rows):
+        return len({path.rpartition("/")[0] for path in rows.inputFiles()})
+
+    assert (shards_read(found), shards_read(loaded.table(CVES))) == (1, 3)
 
 
 def test_an_export_writes_nulls_and_replaces_the_one_before(loaded, spark, tmp_path):

@@ -147,8 +147,11 @@ def test_the_next_write_brings_back_a_shard_caught_in_mid_swap(spark, store, tmp
     staging.mkdir()
     (staging / "_SUCCESS").touch()
     shard.rename(staging / shard.name)
-    write(2, "CVE-2020-0002")
-    assert rows_of(store.table(CVES), "id") == [(A,), ("CVE-2020-0002",)]
+    # The old shard had lost its files, but not yet its folder.
+    shard.mkdir()
+    for seq in (2, 3):
+        write(seq, f"CVE-2020-000{seq}")
+    assert rows_of(store.table(CVES), "id") == [(A,), ("CVE-2020-0002",), ("CVE-2020-0003",)]
 
 
 def test_the_cves_of_a_year_keep_to_that_years_shards(spark, tmp_path):

@@ -124,15 +124,18 @@ def _prune(spark: SparkSession, options: Namespace) -> None:
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Print one of the five reports."""
     bounds = (options.min_published_at, options.max_published_at)
-    read = Store.open(spark, options.store).table
+    read = inputs.table_reader(spark, options.data)
     report = reports.all_reports(read, *bounds, options.cutoff, options.limit)[options.name]
     print(exports.report_json(options.name, report))
 
 
 def _lookup(spark: SparkSession, options: Namespace) -> int:
     """Print the header of one CVE."""
-    header = lookups.look_up(Store.open(spark, options.store), options.cve_id)
-    answer = header.select(exports.details_json()).first()
+    if Store.exists(spark, options.data):
+        cves = Store.open(spark, options.data).shard_with(CVES, options.cve_id)
+    else:
+        cves = inputs.read_table(spark, options.data, CVES.name)
+    answer = lookups.look_up(cves, options.cve_id).select(exports.details_json()).first()
     print(answer[0] if answer else json.dumps({"error": "CVE not found"}))
     return OK if answer else NEGATIVE
 
@@ -145,7 +148,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Publish the reports, all lookup answers or all nested CVE documents as JSON."""
-    read = Store.open(spark, options.store).table
+    read = inputs.table_reader(spark, options.data)
     if options.what == "reports":
         exports.export_reports(spark, reports.all_reports(read), options.folder)
     elif options.what == "details":
@@ -238,16 +241,16 @@ def _parser() -> ArgumentParser:
     command("delete", _delete, "ids", "store")
     command("prune", _prune, "feed", "store")
 
-    report = command("report", _report, "store")
+    report = command("report", _report, "data")
     report.add_argument("name", choices=reports.REPORT_NAMES)
     report.add_argument("--min-published-at", metavar="TIME", help="for the two score reports")
     report.add_argument("--max-published-at", metavar="TIME", help="for the two score reports")
     report.add_argument("--cutoff", default=CUTOFF, help="cover CVEs published before this time")
     report.add_argument("--limit", type=int, default=reports.REPORT_LENGTH)
 
-    command("lookup", _lookup, "store").add_argument("cve_id")
+    command("lookup", _lookup, "data").add_argument("cve_id")
     run = command("run", _run, "feed", "store", "folder")
-    export = command("export", _export, "store", "folder")
+    export = command("export", _export, "data", "folder")
     export.add_argument("what", choices=("reports", "details", "documents"))
 
     to_database = command("to-database", _to_database, "store", "url")

@@ -16,13 +16,12 @@ from vulnspark.operators.range_top_k import top_k_per_range
 from vulnspark.operators.ranking import top_k_per_group
 from vulnspark.operators.views import CUTOFF, ENGLISH, current_ratings, descriptions_in
 from vulnspark.plans.reports import EARLIEST, LATEST, REPORT_LENGTH, SCORE_REPORTS, scored_cves
-from vulnspark.sources.store import Store
 from vulnspark.tables import CVES
 
 
-def look_up(store: Store, cve_id: str) -> DataFrame:
+def look_up(cves: DataFrame, cve_id: str) -> DataFrame:
     """The header of the CVE with exactly this id: one row, or none if it is unknown."""
-    return _headers(store.rows_of_cve(CVES, cve_id))
+    return _headers(cves.where(F.col("id") == cve_id))
 
 
 def lookup_requests(requests: DataFrame) -> DataFrame:

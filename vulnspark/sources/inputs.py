@@ -49,7 +49,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table of that name, with its declared schema."""
     if _is_in_store(spark, folder, name):
         return Store.open(spark, folder).table(TABLES_BY_NAME[name])
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{folder} holds no table {name}")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return _dealt_out(rows, size_of_tables(spark, folder, name)) if name == PAGES else rows
 
 

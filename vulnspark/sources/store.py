@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -42,6 +43,9 @@ ORIGIN_TYPE = "struct<run_id: bigint, start_index: bigint, record_pos: int>"
 SEQ = "_seq"
 _BOOKKEEPING = {ORIGIN: ORIGIN_TYPE, SEQ: "bigint"}
 
+# Writers of different child tables all read, and so may all want to recover, the parent.
+_RECOVERY_LOCK = threading.Lock()
+
 _LAYOUT_FILE = "layout.json"
 _LAYOUT_SCHEMA = """
     tables array<struct<
@@ -138,10 +142,10 @@ class Store:
         wanted = f"shard in ({', '.join(map(str, shards))})" if shards else "false"
         return reader.parquet(*folders).where(wanted).drop("shard")
 
-    def rows_of_cve(self, table: Table, cve_id: str) -> DataFrame:
-        """One CVE's rows of a table, read from the only shard that can hold them."""
+    def shard_with(self, table: Table, cve_id: str) -> DataFrame:
+        """The only shard of a table that can hold a CVE, with the declared columns."""
         shards = self._shards_holding(self.spark.sql("VALUES (?) AS asked(id)", [cve_id]), "id")
-        return self.rows(table, shards).where(F.col(table.cve_column) == cve_id).drop(*_BOOKKEEPING)
+        return self.rows(table, shards).drop(*_BOOKKEEPING)
 
     def shard_of(self, cve_id: str) -> Column:
         """The shard of the CVE in a column: by hash, among those of the year in its id.
@@ -177,17 +181,18 @@ class Store:
         concurrently(self.spark, [partial(self._empty_shard, table, shard) for shard in emptied])
 
     def recover(self, table: Table) -> None:
-        """Bring back a shard that was being swapped when its application was killed.
+        """Complete a ``rewrite`` whose application was killed while it swapped the shards.
 
-        Spark removes the old partition and then moves the finished new one out of its staging
-        folder. A shard that is missing from its table and finished there was caught in between.
+        Spark finishes all new shards in a staging folder, then removes each old one and moves the
+        new one in. Whatever is still in a finished staging folder is therefore written once more.
         """
-        root = self.path(table.name)
-        for staged in files.matching(self.spark, f"{root}/.spark-staging-*/shard=*"):
-            staging, _, shard = staged.rpartition("/")
-            is_finished = files.exists(self.spark, f"{staging}/_SUCCESS")
-            if is_finished and not files.exists(self.spark, f"{root}/{shard}"):
-                files.move(self.spark, staged, f"{root}/{shard}")
+        with _RECOVERY_LOCK:
+            pattern = self.path(f"{table.name}/.spark-staging-*/_SUCCESS")
+            for marker in files.matching(self.spark, pattern):
+                staging = marker.rpartition("/")[0]
+                if left_behind := files.matching(self.spark, f"{staging}/shard=*"):
+                    self.rewrite(table, self.spark.read.parquet(*left_behind))
+                files.move(self.spark, marker, f"{staging}/_RECOVERED")
 
     def quarantine(self, kind: str, refused: DataFrame, key: Sequence[str]) -> None:
         """Set rows aside, each once, however often it is refused."""
