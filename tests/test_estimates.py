@@ -23,7 +23,7 @@ def assert_close_counts(result, exact):
     assert estimated.keys() == {key for key, _, _ in exact}
     for key, n_rows, n_distinct in exact:
         assert estimated[key] == (n_rows, pytest.approx(n_distinct, rel=0.03, abs=1)), key
-        assert estimated[key][1] >= 1
+        assert (estimated[key][1] > 0) == (n_distinct > 0)
 
 
 def test_cves_per_product(spark, data_dir):
@@ -35,11 +35,11 @@ def test_cves_per_product(spark, data_dir):
 
 def test_products_per_period(spark, data_dir):
     statement = f"""WITH {views()}
-        SELECT period, count(*), count(DISTINCT (vendor, product)) FROM (
-            SELECT *, unnest([strftime(published_at, '%Y-%m'), strftime(published_at, '%Y'), 'ALL'])
-                AS period
+        SELECT coalesce(in_month, in_year, 'ALL'), count(*), count(DISTINCT (vendor, product))
+        FROM (
+            SELECT *, strftime(published_at, '%Y-%m') AS in_month, in_month[:4] AS in_year
             FROM matches JOIN covered USING (cve_id) WHERE flag_vulnerable)
-        GROUP BY period"""
+        GROUP BY ROLLUP (in_year, in_month)"""
     result = analyses.approx_products_per_period(spark, data_dir)
     assert_close_counts(result, sql_rows(data_dir, statement))
 

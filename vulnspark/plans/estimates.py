@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.conversions import month_of, seconds_between
-from vulnspark.operators.joins import join_skewed
+from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.operators.views import CUTOFF, product_rows, published_before, vulnerable_rows
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB, far less for small sets.
@@ -42,8 +42,10 @@ def products_per_period(monthly_sketches: DataFrame) -> DataFrame:
     """About how many products were affected per month, per year and in ``ALL``."""
     day = F.col("month_start").cast("string")
     periods = F.array(day.substr(1, 7), day.substr(1, 4), F.lit("ALL"))
+    # The total is reported even when there is no month.
+    total = monthly_sketches.sparkSession.sql("SELECT 'ALL' AS period, 0 AS n_rows")
     return (
-        monthly_sketches.withColumn("period", F.explode(periods))
+        union_all([monthly_sketches.withColumn("period", F.explode(periods)), total])
         .groupBy("period")
         .agg(
             F.sum("n_rows").alias("n_rows"),

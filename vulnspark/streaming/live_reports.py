@@ -25,8 +25,8 @@ class LiveReport:
     """A report over stored tables, which must not change meanwhile, and every page since.
 
     The tables are counted once. After that a batch appends the rows it sends to a log, counts
-    only its own CVEs as they were and as they now are, and applies the difference. What a batch
-    shuffles and writes therefore depends on the batch and the number of labels, not on the store.
+    only its own CVEs as they were and as they now are, and applies the difference. The tables
+    are scanned for those CVEs, but never rewritten or counted again.
     """
 
     def __init__(
