@@ -76,7 +76,10 @@ def checked(table: str, raw_rows: str) -> str:
     casts, domains = _CONVERSIONS.get(table, {}), _DOMAINS.get(table, {})
 
     def absent(column: str) -> str:
-        return f"coalesce(isnan({column}), true)" if column in _SCORES else f"{column} IS NULL"
+        if column not in _SCORES:
+            return f"{column} IS NULL"
+        # DuckDB can fold isnan() to false from a Parquet file's minimum and maximum.
+        return f"coalesce({column}::VARCHAR LIKE '%nan', true)"
 
     tests = [
         *((c, "required", absent(c)) for c in required),
