@@ -8,8 +8,9 @@ judging needs no shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def apply_quality_rules(
     docs: DataFrame,
     references: Sequence[LanguageReference] | None = None,
     max_class_distance: float = 0.3,
-    max_word_distance: float = 0.3,
+    max_word_distance: float = 0.2,
     min_chars: int = 200,
     min_words: int = 50,
 ) -> DataFrame:
@@ -111,7 +112,8 @@ def apply_quality_rules(
     - ``n_repeat_words``: words inside five-word windows that occur more than once;
     - ``base_failed``: there are fewer than ten words, or more than a fifth are repeat words;
     - ``reference_lang``, ``class_distance`` and ``word_distance``: the distances, from 0 to 1, to
-      the reference of the document's language, or to the nearest if it has none or is null;
+      the reference of the document's language. The nearest reference stands in if ``lang`` is
+      null, has no reference or does not fit the words, so a wrong label rejects nothing;
     - ``kept``: it has not failed and both distances are within their limits, which are widened
       for the sampling noise of short texts.
 
@@ -121,18 +123,19 @@ def apply_quality_rules(
     """
     references = learn_references(docs) if references is None else references
     text, words, n_words = F.coalesce("text", F.lit("")), F.col("words"), F.col("n_words")
+    without_symbols = F.regexp_replace(text, f"{SYMBOL}+", "")
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length("unspaced"),
-        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{SYMBOL}+", "")),
+        "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
         "n_dup_lines": _repeated_lines(text),
         "n_repeat_words": _repeated_words(words),
     }
     nearest = F.col("nearest")
     n_word_bins = max((len(reference.word_shares) for reference in references), default=1)
-    diverges = _exceeds("class_distance", max_class_distance, _N_CLASSES) | _exceeds(
-        "word_distance", max_word_distance, n_word_bins
-    )
+    classes_differ = partial(_exceeds, limit=max_class_distance, n_bins=_N_CLASSES)
+    words_differ = partial(_exceeds, limit=max_word_distance, n_bins=n_word_bins)
+    diverges = classes_differ(F.col("class_distance")) | words_differ(F.col("word_distance"))
     verdicts = {
         "base_failed": (n_words < FEWEST_WORDS)
         | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * n_words),
@@ -145,7 +148,7 @@ def apply_quality_rules(
         .withColumns({"words": words_of(text), "n_chars": F.length(text)})
         .withColumn("unspaced", F.concat_ws("", words))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .withColumn("nearest", F.when(n_words > 0, _nearest_reference(references)))
+        .withColumn("nearest", F.when(n_words > 0, _reference_of(references, words_differ)))
         .withColumns(verdicts)
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(diverges, F.lit(False)))
     )
@@ -212,36 +215,34 @@ def _word_shares(words: Column, common: Column, of_any_language: set[str]) -> Co
     return let(F.filter(words, lambda word: word.isin(sorted(of_any_language))), shares)
 
 
-def _nearest_reference(references: Sequence[LanguageReference]) -> Column:
+def _reference_of(
+    references: Sequence[LanguageReference], words_differ: Callable[[Column], Column]
+) -> Column:
+    """The ``lang`` that a document is measured against, and its two distances from it."""
     known = constant([asdict(reference) for reference in references], _REFERENCES_TYPE)
-    lang = F.col("lang").cast("string")
-    has_own = F.coalesce(lang.isin([reference.lang for reference in references]), F.lit(False))
-    fitting = F.filter(known, lambda reference: ~has_own | (reference["lang"] == lang))
+    own = F.filter(known, lambda reference: reference["lang"] == F.col("lang").cast("string"))
     common = {word for reference in references for word in reference.words}
 
     def compare(classes: Column, reference: Column) -> Column:
         words = _word_shares(F.col("words"), reference["words"], common)
-        distances = F.array(
-            jensen_shannon_distance(classes, reference["class_shares"]),
-            jensen_shannon_distance(words, reference["word_shares"]),
-        )
-        return let(
-            distances,
-            lambda both: F.struct(
-                (both[0] + both[1]).alias("total"),
-                reference["lang"].alias("lang"),
-                both[0].alias("classes"),
-                both[1].alias("words"),
-            ),
+        return F.struct(
+            jensen_shannon_distance(words, reference["word_shares"]).alias("words"),
+            jensen_shannon_distance(classes, reference["class_shares"]).alias("classes"),
+            reference["lang"].alias("lang"),
         )
 
-    return let(
-        _class_shares(F.col("n_chars"), F.col("unspaced")),
-        lambda classes: F.array_min(F.transform(fitting, lambda other: compare(classes, other))),
-    )
+    def choose(classes: Column) -> Column:
+        def widen(best: Column, choices: Column) -> Column:
+            nearest = F.array_min(F.transform(choices, lambda other: compare(classes, other)))
+            return F.when(~words_differ(best["words"]), best).otherwise(nearest)
+
+        none_yet = F.lit(None).cast("struct<words: double, classes: double, lang: string>")
+        return F.aggregate(F.array(own, known), none_yet, widen)
+
+    return let(_class_shares(F.col("n_chars"), F.col("unspaced")), choose)
 
 
-def _exceeds(distance: str, limit: float, n_bins: int) -> Column:
+def _exceeds(distance: Column, limit: float, n_bins: int) -> Column:
     """Whether a distance is over its limit by more than drawing so few words explains."""
     chance_divergence = F.try_divide(F.lit((n_bins - 1) / (8 * math.log(2))), "n_words")
     return F.pow(distance, 2) > limit**2 + _NOISE_ALLOWANCE * chance_divergence
