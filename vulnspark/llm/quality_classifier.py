@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.llm.batches import Words, hash_strings, keep_batches_small, sliced_udf
-from vulnspark.llm.frames import with_results, words_of, workspace
+from vulnspark.llm.frames import let, with_results, words_of, workspace
 from vulnspark.llm.linear import Features, LinearModel, fit_logistic, sample_documents, sigmoid
 
 GOOD, ABSTAIN, BAD = 1, 0, -1

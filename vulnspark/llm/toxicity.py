@@ -23,6 +23,7 @@ STEM_CHARS = 5
 
 # The G statistic, here for p < 0.001, at which a word or stem counts as a cue for a category.
 _CUE_SIGNIFICANCE = 10.83
+_DROPOUT_COPIES, _DROPOUT_RATE = 4, 0.5
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def fit_chain(features: Features, labels: Sequence[np.ndarray], folds: int) -> l
         is_cue = _are_cues(*holders, *(rows.sum() for rows in classes))
         inputs = _with_earlier(features.entries(is_cue[columns]), earlier)
         known = classes[0] | classes[1]
-        model = fit_logistic(inputs.examples(known), label[known], l1=0.3, l2=0.01)
+        model = fit_logistic(*_with_dropout(inputs.examples(known), label[known]), l1=1.0, l2=0.01)
         return model, model.probabilities(inputs)
 
     models = []
@@ -151,6 +152,20 @@ def _with_earlier(features: Features, earlier: Sequence[np.ndarray]) -> Features
     return Features.together([features, *links])
 
 
+def _with_dropout(features: Features, labels: np.ndarray) -> tuple[Features, np.ndarray]:
+    """Several copies of the examples, in which the positive ones lose inputs at random.
+
+    Most abusive texts hold several cues, so a plain fit would learn that one is not enough.
+    """
+    chance, n_rows = np.random.default_rng(0), features.n_rows
+    copies = []
+    for copy in range(_DROPOUT_COPIES):
+        is_dropped = chance.random(len(features.rows)) < _DROPOUT_RATE * labels[features.rows]
+        kept = features.entries(~is_dropped)
+        copies.append(replace(kept, n_rows=_DROPOUT_COPIES * n_rows, rows=kept.rows + copy * n_rows))
+    return Features.together(copies), np.tile(labels, _DROPOUT_COPIES)
+
+
 def _are_cues(
     in_positive: np.ndarray, in_negative: np.ndarray, n_positive: int, n_negative: int
 ) -> np.ndarray:
