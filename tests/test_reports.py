@@ -11,7 +11,7 @@ from vulnspark.plans import exports, lookups, reports
 from vulnspark.plans.load import load_with_quarantine
 from vulnspark.queries import analyses
 from vulnspark.sources.store import Store
-from vulnspark.tables import ALL_TABLES, CVES
+from vulnspark.tables import ALL_TABLES, CVES, LINKS
 
 A, B, C, D, E, F, G, H = (f"CVE-201{number}-0001" for number in range(1, 9))
 KERNEL = cpe("acme:kernel")
@@ -135,13 +135,13 @@ def test_details_exported_twice_are_there_once_with_times_cut_off(loaded, spark,
     assert len(details) == 8 and (G, "2024-04-30T23:59:59.999") in details
 
 
-def test_an_oversized_cve_is_spread_over_documents_without_loss(loaded):
-    nested = exports.cve_documents(loaded.table, rows_per_document=1)
-    documents = nested.where(f"id = '{B}'").collect()
-    assert len(documents) > 1
-    versions = sorted(metric.version for document in documents for metric in document.metrics)
-    assert versions == [Decimal("2.0"), Decimal("3.0"), Decimal("3.1")]
-    assert sum(len(document.products) for document in documents) == 2
+def test_a_cve_with_over_a_million_child_rows_is_one_sorted_document(loaded, spark):
+    many = spark.sql(f"SELECT '{B}' AS cve_id, string(id) AS url, '' AS source FROM range(1000001)")
+    documents = exports.cve_documents(lambda t: many if t is LINKS else loaded.table(t))
+    facts = ("size(metrics)", "size(links)", "links[2].url", "links[1000000].url")
+    assert documents.where(f"id = '{B}'").selectExpr(*facts).collect() == [
+        (3, 1_000_001, "10", "999999")
+    ]
 
 
 def test_queries_also_read_a_store(loaded, spark):

@@ -12,11 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from vulnspark.functions.keys import item_key
-from vulnspark.operators.joins import join_skewed, union_all
+from vulnspark.operators.joins import union_all
 from vulnspark.session import concurrently
 from vulnspark.sources import files
-from vulnspark.sources.scratch import materialize
 from vulnspark.tables import CPE, CVES, DESCRIPTIONS, IMPACT, LINKS, Table
 
 # The public field names that are spelled otherwise than the report's column.
@@ -32,7 +30,6 @@ _DOCUMENT_ARRAYS = {
     "products": (CPE, ("match_criteria_id", "flag_vulnerable", "cpe23_uri")),
     "links": (LINKS, ("url", "source")),
 }
-ROWS_PER_DOCUMENT = 1_000_000
 
 _WITH_NULLS = {"ignoreNullFields": "false"}
 _TO_THE_MILLISECOND = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}
@@ -95,31 +92,20 @@ def read_details(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(f"{folder}/details", schema, mode="FAILFAST")
 
 
-def cve_documents(
-    read: Callable[[Table], DataFrame], rows_per_document: int = ROWS_PER_DOCUMENT
-) -> DataFrame:
-    """Each CVE as one nested row: its header and four sorted arrays of its child rows.
+def cve_documents(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Each CVE as exactly one nested row: its header and four sorted arrays of its child rows.
 
-    No row can grow without limit. A CVE with more than ``rows_per_document`` child rows is spread
-    over several documents with the same header, which together hold each child row once.
+    Spark holds at most 2 GB in a row. A CVE beyond that fails the job rather than being split.
     """
-    children = union_all(
-        read(table).select("cve_id", item_key(table).alias("key"), F.struct(*fields).alias(name))
+    children = [
+        read(table).select("cve_id", F.struct(*fields).alias(name))
         for name, (table, fields) in _DOCUMENT_ARRAYS.items()
-    )
-    needed = F.ceil(F.count("*") / rows_per_document).alias("n_parts")
-    oversized = materialize(children.groupBy("cve_id").agg(needed).where("n_parts > 1"))
-
-    # A child row goes to one part of its CVE and the header to all, so one shuffle nests both.
+    ]
     headers = read(CVES).select("id", F.struct(*CVES.columns)).toDF("cve_id", "header")
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    own_part = F.array(F.pmod(F.xxhash64("key"), n_parts))
-    parts = F.when(F.isnull("header"), own_part).otherwise(F.sequence(F.lit(0), n_parts - 1))
     arrays = [F.sort_array(F.collect_list(name)).alias(name) for name in _DOCUMENT_ARRAYS]
     return (
-        join_skewed(union_all([headers, children]), oversized, "cve_id", "left")
-        .select("cve_id", F.explode(parts).alias("part"), "header", *_DOCUMENT_ARRAYS)
-        .groupBy("cve_id", "part")
+        union_all([headers, *children])
+        .groupBy("cve_id")
         .agg(F.first("header", ignorenulls=True).alias("header"), *arrays)
         .where(F.isnotnull("header"))
         .select("header.*", *_DOCUMENT_ARRAYS)
