@@ -162,11 +162,34 @@ def test_topics_are_the_kinds_of_weakness_and_not_the_stock_phrases(spark):
     assert [topic for _, topic in assigned] == [topic for _, topic in wordings]
 
 
+def test_topics_are_found_in_any_wording(spark):
+    # Descriptions made up for the test.
+    wordings = [
+        "Acme Shop {n} allows {kind} via the {place} parameter.",
+        "Version {n} of the Acme portal is vulnerable to {kind} through the {place} field.",
+        "Remote attackers who can reach port {n} of the device and who know one valid account name "
+        "can run code because of a {kind} when the {place} is parsed.",
+        "{kind} in the {place} module of Acme {n} lets remote attackers read data.",
+    ]
+    kinds = ["SQL injection", "cross-site scripting", "use after free", "race condition", "XXE"]
+    places = ["id", "title", "search", "upload", "font", "login", "export"]
+    rows = [
+        text(str(n), wordings[n % 4].format(n=n, kind=kinds[n % 5], place=places[n % 7]))
+        for n in range(200)
+    ]
+    cves = frame(spark, "cves", [header(row["cve_id"]) for row in rows])
+    assigned = topics.topics_of_cves(cves, frame(spark, "cve_description", rows))
+    planted = {str(n): kinds[n % 5].lower() for n in range(200)}
+    assert dict(rows_of(assigned, "cve_id", "topic")) == planted
+
+
 def test_every_described_cve_has_one_topic_and_a_year_adds_up(spark, data_dir):
     rows = models.description_topics(spark, data_dir).toPandas()
     described = read_table(spark, data_dir, "cve_description").where("lang = 'en'").count()
     assert rows.cve_id.nunique() == len(rows) == described
-    assert (rows.topic == topics.OTHER).mean() < 0.2
+    assert rows.topic.str.startswith(topics.OTHER).mean() < 0.2
+    assert "other (withdrawn)" in set(rows.topic)
+    assert rows.topic.value_counts().idxmax() != topics.OTHER
     shares = rows.drop_duplicates(["published_year", "topic"]).groupby("published_year").share.sum()
     assert np.allclose(shares, 1)
 

@@ -1,9 +1,10 @@
-"""Recurring kinds of weakness, mined from the descriptions as frequent phrases.
+"""Recurring kinds of weakness, mined from whole descriptions as phrases.
 
-By convention a description names the weakness and then its place: "SQL injection in the login
-form", "A buffer overflow was found in the parser". Word pairs that recur in such clauses become
-the topics. A general topic model would instead spend its topics on the longer stock phrases about
-attackers and patches. Once found, a topic is recognised anywhere in a text.
+A general topic model would spend its topics on the stock phrases about attackers, products and
+patches. What sets weaknesses apart is that a source words them all alike. So the wordings are
+learnt from the texts: whatever follows "injection" or "overflow" unusually often also marks the
+other phrases that it follows. Among equally marked phrases, or in texts with no such noun at all,
+TF-IDF decides. After Riloff and Jones, "Learning dictionaries for information extraction" (1999).
 """
 
 from __future__ import annotations
@@ -12,81 +13,120 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnspark.functions.text import words_of
-from vulnspark.operators.joins import join_skewed, union_all
+from vulnspark.operators.joins import join_skewed
 from vulnspark.operators.ranking import top_k
 from vulnspark.operators.views import descriptions_in
-from vulnspark.sources.scratch import materialize
+from vulnspark.sources.scratch import materialize, materialize_measuring
 
 OTHER = "other"
+_OTHER_GROUPS = 5
 
-_CLAUSE_BREAK = r"[.:;!?]\s+|\n"
-_MOST_WORDS_BEFORE_PLACE = 10
+# Nouns in which many names of weaknesses end. They teach the wordings and do not limit the topics.
+SEED_NOUNS = "injection overflow scripting traversal forgery corruption dereference".split()
 # Words that announce a weakness without telling its kind.
-_ANNOUNCING = "vulnerability vulnerabilities weakness issue flaw found discovered exists".split()
+_ANNOUNCING = """vulnerability vulnerabilities vulnerable weakness issue flaw attack attacks found
+    discovered exists allows contains suffers affected""".split()
+_LINKING = ("of", "after", "by")
+_TOKEN = r"[\p{L}\p{N}][\p{L}\p{N}_-]*|[.,;:!?()\n]"
+# A wording counts as seen so many more times without a seed, so that a rare one proves little.
+_DOUBT = 5
 
 
 def phrases_of(texts: DataFrame) -> DataFrame:
-    """Each ``cve_id`` with the word pairs of its whole text, and those ``naming`` a weakness."""
-    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *_ANNOUNCING]
-
-    def is_telling(word: Column) -> Column:
-        starts_with_letter = word >= "a"
-        return starts_with_letter & (F.length(word) > 1) & ~word.isin(ignored)
-
-    def word_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-        return F.array_compact(pairs)
-
-    def pairs_in(clauses: Column) -> Column:
-        telling = F.transform(clauses, lambda words: F.filter(words, is_telling))
-        return F.array_distinct(F.flatten(F.transform(telling, word_pairs)))
-
-    clauses = F.split("description", _CLAUSE_BREAK)
-    placed = F.filter(clauses, lambda clause: clause.contains(" in "))
-    subjects = F.transform(placed, lambda clause: words_of(F.substring_index(clause, " in ", 1)))
-    naming = F.filter(subjects, lambda words: F.size(words) <= _MOST_WORDS_BEFORE_PLACE)
-    return texts.select(
-        "cve_id",
-        pairs_in(F.transform(clauses, words_of)).alias("phrases"),
-        pairs_in(naming).alias("naming"),
-    )
+    """One row per telling word of every text: the ``phrase`` that it ends, and its ``wording``.
 
+    The phrase takes in a telling word just before, as in "heap overrun" or "use after free". The
+    wording is the next two tokens.
+    """
+    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), "via", *_ANNOUNCING]
 
-def discover(phrases: DataFrame, n_topics: int) -> DataFrame:
-    """The commonest kinds of weakness: ``topic`` and ``place``.
+    def is_telling(token: Column) -> Column:
+        return (token >= "a") & (F.length(token) > 1) & ~token.isin(ignored)
 
-    Each text backs only the most widespread of its naming phrases, so overlapping phrases such as
-    "blind sql" and "sql injection" give one topic.
-    """
-    named = phrases.select("cve_id", F.explode("naming").alias("topic"))
-    backed = (
-        join_skewed(named, named.groupBy("topic").count(), "topic")
-        .groupBy("cve_id")
-        .agg(F.max(F.struct("count", "topic"))["topic"].alias("topic"))
+    def windows(tokens: Column) -> Column:
+        return F.transform(tokens, lambda _, at: F.slice(tokens, at + 1, 5))
+
+    padded = F.concat(F.lit(".."), F.lower("description"), F.lit(".."))
+    tokens = F.array(F.regexp_extract_all(padded, F.lit(_TOKEN), 0))
+    first, before, word, *after = (F.get("window", place) for place in range(5))
+    phrase = (
+        F.when(is_telling(before), F.concat_ws(" ", before, word))
+        .when(is_telling(first) & before.isin(*_LINKING), F.concat_ws(" ", first, before, word))
+        .otherwise(word)
+    )
+    return (
+        texts.select("cve_id", F.explode(F.transform(tokens, windows)[0]).alias("window"))
+        .where(is_telling(word))
+        .select("cve_id", phrase.alias("phrase"), F.concat_ws(" ", *after).alias("wording"))
     )
-    recurring = backed.groupBy("topic").count().where("count > 1")
-    return top_k(recurring, n_topics, "count", "topic").drop("count")
 
 
-def assign(phrases: DataFrame, topics: DataFrame) -> DataFrame:
-    """Each text's ``topic``: one that it names before one it merely holds, then the commoner."""
-    held = union_all(
-        phrases.select("cve_id", F.explode_outer(array).alias("topic"), F.lit(named).alias("named"))
-        for array, named in (("phrases", False), ("naming", True))
+def weigh(phrases: DataFrame, n_texts: int) -> DataFrame:
+    """The ``weight`` of each use of a recurring phrase that is worded like a weakness."""
+    is_seed = F.substring_index("phrase", " ", -1).isin(SEED_NOUNS)
+    n_uses, n_seeded = F.sum("count"), F.sum(F.when(is_seed, F.col("count")).otherwise(0))
+    uses, overall = materialize_measuring(
+        phrases.groupBy("phrase", "wording").count(), seed_rate=n_seeded / (n_uses + _DOUBT)
+    )
+    wordings = uses.groupBy("wording").agg((n_seeded / (n_uses + _DOUBT)).alias("seed_rate"))
+    marked = materialize(join_skewed(uses, wordings, "wording"))
+    likely = (
+        marked.groupBy("phrase")
+        .agg(
+            n_uses.alias("n_uses"),
+            (F.sum(F.col("seed_rate") * F.col("count")) / n_uses).alias("usual_rate"),
+        )
+        .where((F.col("n_uses") > 1) & (F.col("usual_rate") >= (overall["seed_rate"] or 0.0) / 2))
     )
-    fit = F.struct("named", -F.col("place"), "topic")
-    best = F.max(F.when(F.isnotnull("place"), fit))["topic"]
+    tf_idf = F.log1p("n_uses") * F.log1p(n_texts / F.col("n_uses"))
+    weight = (F.col("usual_rate") + F.col("seed_rate") + 1e-6) * tf_idf
+    return join_skewed(marked, likely, "phrase").select("phrase", "wording", weight.alias("weight"))
+
+
+def heaviest(weighed: DataFrame) -> DataFrame:
+    """Each ``cve_id`` with its heaviest phrase as ``topic``."""
+    best = F.min(F.struct(-F.col("weight"), "phrase"))
+    return weighed.groupBy("cve_id").agg(best["phrase"].alias("topic"))
+
+
+def weigh_remainder(phrases: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The phrases of the texts that name no weakness, weighed by how well they set those apart."""
+    remainder = phrases.join(assigned, "cve_id", "left_anti").select("cve_id", "phrase").distinct()
+    remainder = materialize(remainder)
+    weights = (
+        remainder.groupBy("phrase")
+        .agg(F.count("*").alias("n_here"))
+        .join(phrases.groupBy("phrase").count(), "phrase")
+        .selectExpr("phrase", "n_here / count * n_here AS weight")
+    )
+    label = F.format_string(f"{OTHER} (%s)", "phrase")
+    return join_skewed(remainder, weights, "phrase").withColumn("phrase", label)
+
+
+def assign(weighed: DataFrame, n_topics: int) -> DataFrame:
+    """Each text's heaviest ``topic``. The topics are the phrases heaviest in the most texts."""
+    weighed = materialize(weighed)
+    backed = heaviest(weighed).groupBy("topic").count().where("count > 1")
+    topics = top_k(backed, n_topics, "count", "topic").selectExpr("topic AS phrase")
     # There are at most ``n_topics`` rows to broadcast.
-    matched = held.join(F.broadcast(topics), "topic", "left")
-    return matched.groupBy("cve_id").agg(F.coalesce(best, F.lit(OTHER)).alias("topic"))
+    return materialize(heaviest(weighed.join(F.broadcast(topics), "phrase")))
 
 
 def topics_of_cves(cves: DataFrame, descriptions: DataFrame, n_topics: int = 50) -> DataFrame:
-    """``cve_id``, ``published_year`` and ``topic`` of every CVE with an English description."""
-    phrases = materialize(phrases_of(descriptions_in(descriptions)))
+    """``cve_id``, ``published_year`` and ``topic`` of every CVE with an English description.
+
+    Up to ``n_topics`` kinds of weakness are discovered, and each is recognised anywhere in a text.
+    Texts that hold none are grouped by what they say instead, as in ``other (withdrawn)``, or else
+    are plain ``other``.
+    """
+    texts = descriptions_in(descriptions)
+    phrases = materialize(phrases_of(texts))
+    weights = weigh(phrases, texts.count())
+    kinds = assign(join_skewed(phrases, weights, ["phrase", "wording"]), n_topics)
+    assigned = kinds.union(assign(weigh_remainder(phrases, kinds), _OTHER_GROUPS))
     years = cves.select(F.col("id").alias("cve_id"), F.year("published_at").alias("published_year"))
-    return years.join(assign(phrases, materialize(discover(phrases, n_topics))), "cve_id")
+    described = years.join(texts, "cve_id", "left_semi")
+    return described.join(assigned, "cve_id", "left").fillna({"topic": OTHER})
 
 
 def yearly_shares(assigned: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def cluster_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_clusters.cluster_products(*read_tables(spark, data_dir, "cve_cpe", "cve_impact"))
 
 
-def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def description_topics(spark: SparkSession, data_dir: str, n_topics: int = 50) -> DataFrame:
     """Assign each CVE a kind of weakness, with that kind's count and share in the CVE's year."""
     cves, texts = read_table(spark, data_dir, "cves"), read_texts(spark, data_dir)
-    return topics.with_yearly_shares(topics.topics_of_cves(cves, texts))
+    return topics.with_yearly_shares(topics.topics_of_cves(cves, texts, n_topics))
