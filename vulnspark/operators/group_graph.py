@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnspark.operators.joins import join_skewed, union_all
+from vulnspark.session import cached, shuffle_partitions
 from vulnspark.sources.scratch import materialize, materialize_measuring
 
 _TIER_RATIO = 16
 _STEPS_PER_CHECKPOINT = 4
+# A node or pool with more rows than this is spread over several lanes.
+_ROWS_PER_LANE = 100_000
 
 
 def linked_members(memberships: DataFrame) -> DataFrame:
@@ -32,6 +35,7 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     In a step the nodes pay shares of their scores into pools, and each pool pays its whole sum to
     every one of its payees, so a step costs as much as the memberships rather than the edges.
+    Payers and payees are laid out once; only the scores and the sums move.
     """
     nodes, totals = materialize_measuring(
         members.groupBy("node").agg(
@@ -42,17 +46,45 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     even_share = 1 / max(totals["n_nodes"], 1)
     pools = materialize(_pools(members, nodes, damping, even_share))
-    payers = pools.where(F.isnotnull("share")).select("node", "pool", "share")
-    payees = pools.where("is_payee").select("pool", "node")
-
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
-    for step in range(1, iterations + 1):
-        paid = join_skewed(payers, scores, "node").groupBy("pool")
-        sums = paid.agg(F.sum(F.col("score") * F.col("share")).alias("sum"))
-        scores = join_skewed(payees, sums, "pool").groupBy("node").agg(F.sum("sum").alias("score"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores
+    paying, paid = pools.where(F.isnotnull("share")), pools.where("is_payee")
+    of_nodes, of_pools = _lanes_needed(paying, "node"), _lanes_needed(paid, "pool")
+    parts = join_skewed(join_skewed(pools, of_nodes, "node", "left"), of_pools, "pool", "left")
+    parts = materialize(parts.fillna({"node_lanes": 1, "pool_lanes": 1}))
+
+    scores = parts.where("pool = 'common'").withColumn("amount", F.lit(even_share))
+    with (
+        cached(_in_lanes(parts.where(F.isnotnull("share")), "node", "pool")) as payers,
+        cached(_in_lanes(parts.where("is_payee"), "pool", "node")) as payees,
+    ):
+        # Spark relies on the layout of a cache only once it is filled.
+        payers.union(payees).count()
+        for step in range(1, iterations + 1):
+            sums = _pass_on(scores, payers, "node", "pool", F.col("share"))
+            scores = _pass_on(sums, payees, "pool", "node", F.lit(1))
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                scores = materialize(scores)
+    return scores.select("node", F.col("amount").alias("score"))
+
+
+def _lanes_needed(rows: DataFrame, key: str) -> DataFrame:
+    lanes = F.ceil(F.count("*") / _ROWS_PER_LANE).alias(f"{key}_lanes")
+    return rows.groupBy(key).agg(lanes).where(f"{key}_lanes > 1")
+
+
+def _in_lanes(parts: DataFrame, source: str, target: str) -> DataFrame:
+    lane = F.pmod(F.xxhash64(target), F.col(f"{source}_lanes")).alias("lane")
+    routes = parts.select(source, lane, target, f"{target}_lanes", "share")
+    return routes.repartition(shuffle_partitions(parts.sparkSession), source, "lane")
+
+
+def _pass_on(
+    amounts: DataFrame, routes: DataFrame, source: str, target: str, share: Column
+) -> DataFrame:
+    """Send each source's amount to all its lanes, and add up the shares that reach each target."""
+    lane = F.explode(F.sequence(F.lit(0), F.col(f"{source}_lanes") - 1)).alias("lane")
+    sent = amounts.select(source, lane, "amount").hint("shuffle_hash")
+    arriving = routes.join(sent, [source, "lane"]).groupBy(target, f"{target}_lanes")
+    return arriving.agg(F.sum(F.col("amount") * share).alias("amount"))
 
 
 def _pools(members: DataFrame, nodes: DataFrame, damping: float, even_share: float) -> DataFrame:

@@ -111,12 +111,19 @@ def count_matches_by_product(
     """The ``count`` of matches per ``product``; each CVE without any adds one to the null product.
 
     Matches are counted rather than CVEs, platforms included and vendors merged.
+
+    The matches are read once and counted per CVE before any shuffle. Every covered CVE adds one to
+    the null product, and the total row of a CVE that has matches takes it back.
     """
     covered = published_before(cves, cutoff).select("cve_id")
-    products = cpe.select("cve_id", product_of("cpe23_uri").alias("product"))
-    matches = join_skewed(products, covered, "cve_id", "left_semi")
-    unmatched = covered.join(cpe.select("cve_id").distinct(), "cve_id", "left_anti")
-    return union_all([matches, unmatched]).groupBy("product", *also_by).count()
+    per_cve = (
+        cpe.select("cve_id", product_of("cpe23_uri").alias("product"))
+        .groupingSets([["cve_id", "product"], ["cve_id"]], "cve_id", "product")
+        .agg(F.when(F.grouping("product") == 1, -1).otherwise(F.count("*")).alias("count"))
+    )
+    matches = join_skewed(per_cve, covered, "cve_id", "left_semi")
+    terms = union_all([matches, covered.withColumn("count", F.lit(1))])
+    return terms.groupBy("product", *also_by).agg(F.sum("count").alias("count")).where("count > 0")
 
 
 def rank_severities(counts: DataFrame) -> DataFrame:
