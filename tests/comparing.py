@@ -27,6 +27,11 @@ def rows_of(frame, *columns):
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def plan_of(frame):
+    """The physical plan of a DataFrame as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order."""
     assert actual.column_names == expected.column_names

@@ -6,6 +6,7 @@ import pytest
 
 from tests import oddities
 from tests.building import write_tables
+from tests.comparing import plan_of
 from vulnspark.session import build_session
 from vulnspark.sources.store import Store
 
@@ -29,9 +30,25 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plans of all DataFrames that are written or materialized during a test."""
+    frame_type, plans = type(spark.range(0)), []
+    writer = frame_type.write.fget
+
+    def noting_plan(rows):
+        plans.append(plan_of(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noting_plan))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_tables(spark, tmp_path_factory):
     """A folder with the hand-built tables of special cases."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, plan_of, run_sql
 from vulnspark.queries import all_queries, sql_statements
 from vulnspark.sources import store
 
@@ -19,9 +19,8 @@ def check(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, samples, name, capsys):
-    check(spark, f"{samples}/sf0.01", name).explain()
-    plan = capsys.readouterr().out
+def test_on_sample_tables(spark, samples, name, written_plans):
+    plan = plan_of(check(spark, f"{samples}/sf0.01", name)) + "".join(written_plans)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan
 

@@ -138,3 +138,15 @@ def test_pages_land_byte_for_byte_and_are_named_by_their_path(spark, tmp_path):
     assert (folder / "run_id=7" / "page-4.json").read_bytes() == body.encode()
     landed = read_landed_pages(spark, str(folder))
     assert rows_of(landed, "run_id", "start_index", "body") == [(7, 4, body)]
+
+
+def test_a_landed_file_of_zero_bytes_is_an_empty_page_and_stops_its_run(spark, store, tmp_path):
+    folder = str(tmp_path / "landing é")
+    pages = [page(1, 0, record(A)), page(1, 2, body=""), page(1, 4, record(B))]
+    land_pages(feed(spark, *pages), folder)
+    landed = read_landed_pages(spark, folder)
+
+    assert rows_of(feed_audit.bad_pages(landed), "start_index", "reason") == [(2, "empty_body")]
+    outcomes = load.load_until_failure(store, landed)
+    assert rows_of(outcomes, "outcome", "stop_index") == [("bad_page", 2)]
+    assert rows_of(store.table(CVES), "id") == [(A,)]

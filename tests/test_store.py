@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.building import frame, header, staged, stored_match, stored_rating, text
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from vulnspark.plans.deletes import delete_cves
 from vulnspark.plans.quality import audit_tables
 from vulnspark.plans.staged import append_staged, upsert_staged
@@ -40,6 +40,7 @@ def filled(spark, tmp_path, request, monkeypatch):
 
 def test_set_up_declares_five_empty_tables(spark, odd_tables):
     columns = loads.create_tables(spark, odd_tables).collect()
+    assert spark.catalog.tableExists("cve_scratch.cves")
     assert len(columns) == 47 and {column.n_rows for column in columns} == {0}
     assert sorted(c[1:6] for c in columns if c.table_name == "cve_references") == [
         ("_created_at", 5, "timestamp_ntz", True, False),
@@ -51,6 +52,12 @@ def test_set_up_declares_five_empty_tables(spark, odd_tables):
     ]
 
 
+def test_an_empty_table_can_be_read_without_the_library(spark, store):
+    for table in ALL_TABLES:
+        declared = [(field.name, field.data_type) for field in table.stored_fields]
+        assert spark.read.parquet(store.path(table.name)).dtypes[: len(declared)] == declared
+
+
 def test_a_store_is_replaced_only_on_request(spark, filled):
     with pytest.raises(FileExistsError):
         Store.create(spark, filled.location, 1)
@@ -89,9 +96,9 @@ def test_an_upsert_keeps_ids_explains_refusals_and_can_be_repeated(spark, filled
     rows = [(A, "m1", "new"), (A, "m2", "x"), (A, "m2", None), ("CVE-unknown", "m1", "x")]
     numbered = [staged(seq, stored_match(*row)) for seq, row in enumerate(rows)]
     batch = frame(spark, "staged_cpe", numbered)
-    upsert_staged(filled, CPE, batch)
+    assert upsert_staged(filled, CPE, batch) == 0
     once = rows_of(filled.table(CPE))
-    upsert_staged(filled, CPE, batch)
+    assert upsert_staged(filled, CPE, batch) == 2
 
     assert rows_of(filled.table(CPE)) == once
     kept, added = rows_of(filled.table(CPE), "match_criteria_id", "cpe23_uri", "id")
@@ -136,7 +143,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(filled):
     assert rows_of(filled.table(CVES)) == before
 
 
-def test_the_next_write_brings_back_a_shard_caught_in_mid_swap(spark, store, tmp_path):
+def test_a_shard_caught_in_mid_swap_is_still_read_and_then_brought_back(spark, store, tmp_path):
     def write(seq, cve_id):
         sent = staged(seq, header(cve_id, "2020-01-01"))
         upsert_staged(store, CVES, frame(spark, "staged_cves", [sent]))
@@ -149,6 +156,7 @@ def test_the_next_write_brings_back_a_shard_caught_in_mid_swap(spark, store, tmp
     shard.rename(staging / shard.name)
     # The old shard had lost its files, but not yet its folder.
     shard.mkdir()
+    assert rows_of(store.table(CVES), "id") == rows_of(store.shard_with(CVES, A), "id") == [(A,)]
     for seq in (2, 3):
         write(seq, f"CVE-2020-000{seq}")
     assert rows_of(store.table(CVES), "id") == [(A,), ("CVE-2020-0002",), ("CVE-2020-0003",)]
@@ -196,6 +204,17 @@ def test_every_column_survives_a_database_even_when_exported_twice(spark, odd_ta
             assert rows_of(imported) == rows_of(given)
 
 
+def test_tables_that_others_wrote_are_imported_over_several_connections(spark, odd_tables):
+    with database.embedded_database(spark) as source:
+        for table in (CVES, CPE):
+            given = table_reader(spark, odd_tables)(table)
+            given.toDF(*map(str.upper, given.columns)).write.jdbc(source.url, table.name)
+            imported = database.import_table(spark, table, source)
+            assert "numPartitions=2" in plan_of(imported)
+            assert imported.dtypes == given.dtypes
+            assert rows_of(imported) == rows_of(given)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     allow = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     shared = {"spark.checkpoint.dir": str(tmp_path)}

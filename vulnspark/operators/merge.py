@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.keys import row_id
-from vulnspark.tables import Table
+from vulnspark.tables import TIME, Table
 
 
 def last_wins(rows: DataFrame, key: Sequence[str], order: Column | str, *also: Column) -> DataFrame:
@@ -57,3 +57,16 @@ def upsert(
 
     joined = stored.alias("stored").join(batch.alias("batch"), list(table.key), "full_outer")
     return joined.select(*map(merged, stored.columns)).toDF(*stored.columns)
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, table: Table, order: str) -> DataFrame:
+    """``upsert`` the batches of several writes at once, each of which had one row per key.
+
+    A key goes to the row furthest along in the column ``order``. Of repeats of that row the one
+    stamped first counts, so applying changes again, or only some of them again, has no effect.
+    """
+    age = F.lit("9999-12-31").cast(TIME) - F.col("_modified_at")
+    created = F.min("_created_at").alias("_first_created_at")
+    batch = last_wins(changes, table.key, F.struct(order, age), created).drop("_created_at")
+    batch = batch.withColumnRenamed("_first_created_at", "_created_at")
+    return upsert(stored, batch, table, exceeds_stored(order))

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnspark.functions.conversions import time_literal
@@ -49,6 +49,20 @@ def load_with_quarantine(
         concurrently(store.spark, [write, partial(quarantine_rejects, store, screened)])
 
 
+def load_as_changes(store: Store, pages: DataFrame, loaded_at: LoadTime = None) -> None:
+    """Like ``load_with_quarantine``, but for few pages at a time: it only appends their rows."""
+    stamps = _stamps(loaded_at)
+    with cached(screen_feed(pages)) as screened:
+
+        def add(table: Table) -> None:
+            batch = last_rows(screened.where("valid"), table).withColumns(stamps)
+            store.add_changes(table, batch, ORIGIN)
+
+        add(CVES)
+        children = [partial(add, table) for table in CHILD_TABLES]
+        concurrently(store.spark, [*children, partial(quarantine_rejects, store, screened)])
+
+
 def load_until_failure(store: Store, pages: DataFrame, loaded_at: LoadTime = None) -> DataFrame:
     """Load each run up to its first page that is bad or holds an invalid record.
 
@@ -106,8 +120,7 @@ def write_records(
     The parent goes first, so that a stop leaves no orphan. ``loaded_at``, by default now, is the
     audit stamp of every row written. ``on_written`` is told of each table as it is finished.
     """
-    load_time = time_literal(loaded_at or datetime.now(timezone.utc))
-    stamps = {field.name: load_time for field in STAMPS}
+    stamps = _stamps(loaded_at)
     portion = Portion.touched_by(store, records, "cve.id")
 
     def write(table: Table) -> None:
@@ -173,3 +186,8 @@ def run_outcomes(screened: DataFrame) -> DataFrame:
             F.count_if(~loaded).alias("pages_left"),
         )
     )
+
+
+def _stamps(loaded_at: LoadTime) -> dict[str, Column]:
+    load_time = time_literal(loaded_at or datetime.now(timezone.utc))
+    return {field.name: load_time for field in STAMPS}

@@ -8,6 +8,7 @@ lacks its CVE goes to the table's quarantine before any choice among repeated ke
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
 
@@ -19,12 +20,14 @@ from vulnspark.functions.keys import row_id
 from vulnspark.functions.rules import breaks_a_rule, broken_rules
 from vulnspark.operators.joins import join_skewed
 from vulnspark.operators.merge import exceeds_stored, last_wins, upsert
-from vulnspark.session import cached, concurrently
+from vulnspark.session import Result, cached, concurrently
 from vulnspark.sources.portion import Portion
 from vulnspark.sources.scratch import materialize
 from vulnspark.sources.store import SEQ, Store
 from vulnspark.tables import CVES, Table
 
+_log = logging.getLogger(__name__)
+
 
 def last_staged_rows(staged: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per complete key the row written last, unchecked, and ``n_rows``, how often it was sent."""
@@ -34,16 +37,38 @@ def last_staged_rows(staged: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def upsert_staged(
     store: Store, table: Table, staged: DataFrame, columns: Sequence[str] | None = None
-) -> None:
+) -> int:
     """Insert new keys and overwrite the supplied columns of known ones, nulls included.
 
     Optional columns that the batch lacks, or that ``columns`` does not name, are neither checked
     nor written. A stored row yields only to a higher ``seq`` than the one it came from, so late
-    and repeated rows are safe.
+    and repeated rows are safe. Returns, and logs, for how many keys that kept the stored row: a
+    batch whose ``seq`` has started over shows up there.
     """
     if columns is not None:
         staged = staged.select("seq", "staged_at", *columns)
-    _merge(store, table, staged, order=F.col(SEQ), only_if=exceeds_stored(SEQ))
+
+    def write(portion: Portion, batch: DataFrame) -> int:
+        stored = portion.rows(table)
+        written_before = stored.select(*table.key, F.col(SEQ).alias("_stored_seq")).dropna()
+        behind = F.col(SEQ) <= F.col("_stored_seq")
+        superseded = 0
+        if not written_before.isEmpty():
+            superseded = batch.join(written_before, list(table.key)).where(behind).count()
+        portion.replace(table, upsert(stored, batch, table, exceeds_stored(SEQ)))
+        return superseded
+
+    if superseded := _merge(store, table, staged, F.col(SEQ), write):
+        _log.warning("%d keys of %s already had an equal or higher seq", superseded, table.name)
+    return superseded
+
+
+def upsert_as_changes(store: Store, table: Table, staged: DataFrame) -> None:
+    """Like ``upsert_staged``, but for few rows at a time: whole rows are only appended."""
+    if table.limited_to(staged.columns) != table:
+        upsert_staged(store, table, staged)
+        return
+    _merge(store, table, staged, F.col(SEQ), lambda _, rows: store.add_changes(table, rows, SEQ))
 
 
 def upsert_all(store: Store, batches: Mapping[Table, DataFrame]) -> None:
@@ -57,7 +82,12 @@ def upsert_all(store: Store, batches: Mapping[Table, DataFrame]) -> None:
 def upsert_newer_headers(store: Store, staged: DataFrame) -> None:
     """Like ``upsert_staged`` for ``cves``, but a header has to be modified later to replace one."""
     newest_first_sent = F.struct("last_modified_at", -F.col(SEQ))
-    _merge(store, CVES, staged, newest_first_sent, only_if=exceeds_stored("last_modified_at"))
+    is_newer = exceeds_stored("last_modified_at")
+
+    def write(portion: Portion, batch: DataFrame) -> None:
+        portion.replace(CVES, upsert(portion.rows(CVES), batch, CVES, is_newer))
+
+    _merge(store, CVES, staged, newest_first_sent, write)
 
 
 def append_staged(store: Store, table: Table, staged: DataFrame) -> DataFrame:
@@ -95,16 +125,22 @@ def append_staged(store: Store, table: Table, staged: DataFrame) -> DataFrame:
     return judged
 
 
-def _merge(store: Store, table: Table, staged: DataFrame, order: Column, only_if: Column) -> None:
+def _merge(
+    store: Store,
+    table: Table,
+    staged: DataFrame,
+    order: Column,
+    write: Callable[[Portion, DataFrame], Result],
+) -> Result:
+    """Set refused rows aside, and ``write`` the accepted row that is last in order for each key."""
     supplied = table.limited_to(staged.columns)
     portion = Portion.touched_by(store, staged, table.cve_column)
     with cached(_screen(portion, supplied, staged)) as screened:
         accepted = _converted(screened.where(F.isnull("outcome")), supplied)
         first_written = F.min_by("_modified_at", SEQ).alias("_created_at")
         batch = last_wins(accepted, table.key, order, first_written)
-        merged = upsert(portion.rows(table), batch, table, only_if)
         refused = screened.where(F.isnotnull("outcome"))
-        _alongside_quarantine(store, supplied, refused, partial(portion.replace, table, merged))
+        return _alongside_quarantine(store, supplied, refused, partial(write, portion, batch))
 
 
 def _screen(portion: Portion, table: Table, staged: DataFrame) -> DataFrame:
@@ -123,10 +159,11 @@ def _converted(accepted: DataFrame, table: Table) -> DataFrame:
 
 
 def _alongside_quarantine(
-    store: Store, table: Table, refused: DataFrame, write: Callable[[], None]
-) -> None:
+    store: Store, table: Table, refused: DataFrame, write: Callable[[], Result]
+) -> Result:
     explained = refused.withColumn("broken_rules", _broken_rules(table))
-    concurrently(store.spark, [write, partial(store.quarantine, table.name, explained, ["seq"])])
+    set_aside = partial(store.quarantine, table.name, explained, ["seq"])
+    return concurrently(store.spark, [write, set_aside])[0]
 
 
 _is_invalid = cache(breaks_a_rule)

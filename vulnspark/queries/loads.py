@@ -22,10 +22,12 @@ class _Interruption(Exception):
     """Cuts a load short on purpose."""
 
 
-def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a filled store afresh and describe its columns."""
+def create_tables(spark: SparkSession, data_dir: str, namespace: str = "cve_scratch") -> DataFrame:
+    """Set up a filled store afresh, offer it to SQL, and describe the tables found there."""
     filled = copy_of(spark, data_dir, *ALL_TABLES)
-    return Store.create(spark, filled.location, filled.shards, replace=True).describe()
+    store = Store.create(spark, filled.location, filled.shards, replace=True)
+    store.register(namespace)
+    return store.describe(namespace)
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:

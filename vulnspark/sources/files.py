@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,10 +26,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_empty(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder has nothing in it."""
+def has_entry(spark: SparkSession, folder: str, name_pattern: str) -> bool:
+    """Whether a name in a folder matches a regular expression. Listing stops at the first."""
     file_system, location = _resolve(spark, folder)
-    return not file_system.listStatusIterator(location).hasNext()
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if re.fullmatch(name_pattern, entries.next().getPath().getName()):
+            return True
+    return False
+
+
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """When the file at a URI was last written, in seconds since 1970."""
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getModificationTime() // 1000
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

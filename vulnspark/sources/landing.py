@@ -54,31 +54,43 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a landing folder as pages. Spark skips a file of zero bytes."""
+    """The files of a landing folder as pages. A file of zero bytes is a page with an empty body."""
     # Left to itself Spark would start a task for each run's folder just to list it.
     with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        return _as_pages(spark.read.load(folder, "binaryFile", **_READ_OPTIONS))
+        page_files = _with_facts(spark.read.load(folder, "binaryFile", **_READ_OPTIONS))
+    # Spark lists empty files but scans none. Neither action here opens a file.
+    listed = page_files.inputFiles()
+    if len(listed) > page_files.count():
+        skipped = spark.createDataFrame(listed, "string").subtract(page_files.select("uri"))
+        empty = [(uri, files.modified_at(spark, uri), "") for (uri,) in skipped.collect()]
+        page_files = page_files.union(spark.createDataFrame(empty, page_files.schema))
+    return _as_pages(page_files)
 
 
 def stream_landed_pages(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:
-    """The files of a landing folder as a stream of pages."""
+    """The files of a landing folder as a stream of pages. Spark skips a file of zero bytes."""
     reader = spark.readStream.option("maxFilesPerTrigger", pages_per_batch)
     # Spark would otherwise pass over a file that is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    return _as_pages(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS))
+    return _as_pages(_with_facts(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS)))
 
 
-def _as_pages(page_files: DataFrame) -> DataFrame:
-    """Run and offset come from the path, and the fetch time is the file's own.
+def _with_facts(scan: DataFrame) -> DataFrame:
+    """The URI is taken from the metadata, so a filter on run or offset skips files unread."""
+    return scan.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.unix_seconds("modificationTime").alias("seconds"),
+        F.col("content").cast("string").alias("body"),
+    )
 
-    The path is taken from the metadata, so a filter on run or offset skips files unread.
-    """
-    path = F.col("_metadata.file_path")
-    since_epoch = F.unix_seconds("modificationTime").cast("interval second")
-    return page_files.where(path.rlike(_PAGE_PATH)).select(
-        F.regexp_extract(path, _PAGE_PATH, 1).try_cast("bigint").alias("run_id"),
-        F.regexp_extract(path, _PAGE_PATH, 2).try_cast("bigint").alias("start_index"),
+
+def _as_pages(page_files: DataFrame) -> DataFrame:
+    """Run and offset come from the path, and the fetch time is the file's own."""
+    since_epoch = F.col("seconds").cast("interval second")
+    return page_files.where(F.col("uri").rlike(_PAGE_PATH)).select(
+        F.regexp_extract("uri", _PAGE_PATH, 1).try_cast("bigint").alias("run_id"),
+        F.regexp_extract("uri", _PAGE_PATH, 2).try_cast("bigint").alias("start_index"),
         (time_literal("1970-01-01") + since_epoch).alias("fetched_at"),
         F.lit(200).alias("status_code"),
-        F.col("content").cast("string").alias("body"),
+        "body",
     )

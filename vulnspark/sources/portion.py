@@ -5,14 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from vulnspark.sources.store import Store
+from vulnspark.sources.store import BROADCAST_ROWS, Store, cve_hashes, of_cves
 from vulnspark.tables import Table
 
-# A batch of up to this many rows is broadcast, as one 8-byte hash per row.
-BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Portion:
@@ -31,12 +27,11 @@ class Portion:
         """The portion for a batch, which is read repeatedly and should be cheap to read."""
         rows_per_shard = dict(batch.groupBy(store.shard_of(cve_id)).count().collect())
         is_small = sum(rows_per_shard.values()) <= BROADCAST_ROWS
-        hashes = F.broadcast(batch.select(F.xxhash64(cve_id).alias("_cve_hash")))
-        return cls(store, sorted(rows_per_shard), hashes if is_small else None)
+        return cls(store, sorted(rows_per_shard), cve_hashes(batch, cve_id) if is_small else None)
 
     def rows(self, table: Table) -> DataFrame:
         """This portion of a table, with the bookkeeping columns."""
-        self.store.recover(table)
+        self.store.compact(table)
         stored = self.store.rows(table, self.shards)
         return stored if self.cve_hashes is None else self._split(stored, table, "left_semi")
 
@@ -57,4 +52,4 @@ class Portion:
         return others.unionByName(rows)
 
     def _split(self, stored: DataFrame, table: Table, how: str) -> DataFrame:
-        return stored.join(self.cve_hashes, F.xxhash64(table.cve_column) == F.col("_cve_hash"), how)
+        return of_cves(stored, table, self.cve_hashes, how)

@@ -4,12 +4,15 @@
 
     <location>/layout.json          keys, columns and rules of the tables; number of shards
     <location>/<table>/shard=<n>/   the rows of the CVEs in shard n
+    <location>/changes/<table>/     rows that streams have sent since the table was compacted
     <location>/quarantine/<kind>/   refused pages, records and rows, with the reasons
     <location>/loads/<set-up id>/   progress and outcomes of the loads since the last set-up
 
 Parquet cannot be updated in place, so a write replaces whole partitions. All five tables are
 partitioned alike by the CVE id: a batch reads and rewrites only the shards of its own CVEs,
-and a lookup reads one. A store takes one writer at a time.
+and a lookup reads one. Even a small batch may touch most shards, so a stream only appends its
+rows as changes. Readers apply those, and they are compacted into the shards once there are enough
+to be worth a rewrite. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,9 +28,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from vulnspark.operators.merge import apply_changes
 from vulnspark.session import concurrently
 from vulnspark.sources import files
-from vulnspark.tables import ALL_TABLES, Table
+from vulnspark.tables import ALL_TABLES, STAMPS, Table
 
 SHARD_BYTES = 512 * 2**20
 _MOST_SHARDS = 2**15
@@ -35,6 +39,15 @@ _MOST_SHARDS = 2**15
 _FEW_SHARDS = 256
 # So many consecutive id years have shards of their own before years begin to share.
 _YEARS_APART = 32
+# This shard holds one file without rows, from which any reader can learn a table's columns.
+_TEMPLATE_SHARD = -1
+
+# The CVEs of up to this many rows are broadcast, as one 8-byte hash each.
+BROADCAST_ROWS = 2_000_000
+# Changes are compacted once they reach this share of their table, and this size at least. All
+# rewriting thus stays within five times what was sent.
+COMPACTION_SHARE = 0.25
+COMPACTION_BYTES = 16 * 2**20
 
 # Beside its data a row remembers the last feed record and the last staged row written to it.
 # That is what makes a repeated or late write harmless.
@@ -43,16 +56,10 @@ ORIGIN_TYPE = "struct<run_id: bigint, start_index: bigint, record_pos: int>"
 SEQ = "_seq"
 _BOOKKEEPING = {ORIGIN: ORIGIN_TYPE, SEQ: "bigint"}
 
-# Writers of different child tables all read, and so may all want to recover, the parent.
-_RECOVERY_LOCK = threading.Lock()
+# Writers of different child tables all read, and so may all want to compact, the parent.
+_COMPACTION_LOCKS = {table: threading.Lock() for table in ALL_TABLES}
 
 _LAYOUT_FILE = "layout.json"
-_LAYOUT_SCHEMA = """
-    tables array<struct<
-        name: string,
-        key: array<string>,
-        columns: array<struct<name: string, data_type: string, required: boolean>>>>
-"""
 
 
 def shards_for(size_in_bytes: int) -> int:
@@ -128,19 +135,17 @@ class Store:
         return self.rows(table).drop(*_BOOKKEEPING)
 
     def rows(self, table: Table, shards: Sequence[int] | None = None) -> DataFrame:
-        """A table, or some shards of it, with the bookkeeping columns."""
-        root = self.path(table.name)
-        columns = ", ".join(f"{name} {data_type}" for name, data_type in _file_types(table).items())
-        reader = self.spark.read.schema(f"{columns}, shard int").option("basePath", root)
-        if files.is_empty(self.spark, root):
-            # Said outright, so that Spark plans a first load without any join.
-            return reader.parquet(root).limit(0).drop("shard")
-        if shards is None or len(shards) == self.shards:
-            return reader.parquet(root).drop("shard")
-        named = shards if len(shards) <= _FEW_SHARDS else ()
-        folders = [self._shard_path(table, s) for s in named if self._has_shard(table, s)] or [root]
-        wanted = f"shard in ({', '.join(map(str, shards))})" if shards else "false"
-        return reader.parquet(*folders).where(wanted).drop("shard")
+        """A table, or some shards of it, with its changes applied and the bookkeeping columns."""
+        stored, order = self._compacted_rows(table, shards), self._order_of_changes(table)
+        if order is None:
+            return stored
+        changes = self._changes(table, order).withColumn("shard", self.shard_of(table.cve_column))
+        changes = _within(changes, shards)
+        if changes.count() > BROADCAST_ROWS:
+            return apply_changes(stored, changes, table, order)
+        hashes = cve_hashes(changes, table.cve_column)
+        changed = apply_changes(of_cves(stored, table, hashes, "left_semi"), changes, table, order)
+        return of_cves(stored, table, hashes, "left_anti").unionByName(changed)
 
     def shard_with(self, table: Table, cve_id: str) -> DataFrame:
         """The only shard of a table that can hold a CVE, with the declared columns."""
@@ -150,8 +155,7 @@ class Store:
     def shard_of(self, cve_id: str) -> Column:
         """The shard of the CVE in a column: by hash, among those of the year in its id.
 
-        New and revised CVEs mostly have recent ids, and a first load goes through them year by
-        year, so even a large batch leaves the shards of most years alone.
+        A batch that keeps to a few years, as those of a first load do, spares the other years.
         """
         if self.shards == 1:
             return F.lit(0).alias("shard")
@@ -180,19 +184,36 @@ class Store:
         self.rewrite(table, remaining)
         concurrently(self.spark, [partial(self._empty_shard, table, shard) for shard in emptied])
 
-    def recover(self, table: Table) -> None:
-        """Complete a ``rewrite`` whose application was killed while it swapped the shards.
+    def add_changes(self, table: Table, batch: DataFrame, order: str) -> None:
+        """Upsert a batch at the cost of its own size, by appending it to the table's changes.
 
-        Spark finishes all new shards in a staging folder, then removes each old one and moves the
-        new one in. Whatever is still in a finished staging folder is therefore written once more.
+        ``batch`` has one row per key, with all data columns, both stamps and the bookkeeping column
+        ``order``, in which a row has to exceed a stored one to replace it.
         """
-        with _RECOVERY_LOCK:
-            pattern = self.path(f"{table.name}/.spark-staging-*/_SUCCESS")
-            for marker in files.matching(self.spark, pattern):
-                staging = marker.rpartition("/")[0]
-                if left_behind := files.matching(self.spark, f"{staging}/shard=*"):
+        if self._order_of_changes(table) not in (None, order):
+            self.compact(table)
+        rows = _in_file_layout(table, batch).withColumn("ordered_by", F.lit(order))
+        rows.write.partitionBy("ordered_by").parquet(self._changes_path(table), mode="append")
+        size = files.size_in_bytes(self.spark, self._changes_path(table))
+        if size >= COMPACTION_BYTES:
+            if size >= COMPACTION_SHARE * files.size_in_bytes(self.spark, self.path(table.name)):
+                self.compact(table)
+
+    def compact(self, table: Table) -> None:
+        """Bring all of a table into its shards, as every write that replaces shards does first.
+
+        That completes a ``rewrite`` that was killed, and folds in the changes. They are cleared
+        only afterwards, and any that a crash leaves behind have no further effect.
+        """
+        with _COMPACTION_LOCKS[table]:
+            for staging, left_behind in self._unfinished_swaps(table).items():
+                if left_behind:
                     self.rewrite(table, self.spark.read.parquet(*left_behind))
-                files.move(self.spark, marker, f"{staging}/_RECOVERED")
+                files.move(self.spark, f"{staging}/_SUCCESS", f"{staging}/_RECOVERED")
+            if order := self._order_of_changes(table):
+                shards = self._shards_holding(self._changes(table, order), table.cve_column)
+                self.rewrite(table, self.rows(table, shards))
+                self._clear_changes(table)
 
     def quarantine(self, kind: str, refused: DataFrame, key: Sequence[str]) -> None:
         """Set rows aside, each once, however often it is refused."""
@@ -208,37 +229,88 @@ class Store:
         return self.spark.read.option("mergeSchema", True).parquet(self.path(f"quarantine/{kind}"))
 
     def register(self, namespace: str) -> None:
-        """Offer the tables to SQL as views in a catalog namespace, which is created if absent."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
+        """Offer the tables to SQL as views in a catalog namespace, which is created if absent.
+
+        The views read the shards, so they show what a stream has sent only once it is compacted.
+        """
+        folder = self.path("namespace").replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION '{folder}'")
         for table in ALL_TABLES:
-            if not self._has_shard(table, 0):
-                self._empty_shard(table, 0)
+            self.compact(table)
             columns = ", ".join(field.name for field in table.stored_fields)
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{table.name} "
                 f"AS SELECT {columns} FROM parquet.{_quoted(self.path(table.name))}"
             )
 
-    def describe(self) -> DataFrame:
-        """One row per column of the stored layout, with the current size of its table."""
-        layout = self.spark.read.json(self.path(_LAYOUT_FILE), _LAYOUT_SCHEMA, multiLine=True)
-        columns = layout.select(F.inline("tables")).select(
-            F.col("name").alias("table_name"), "key", F.posexplode("columns").alias("pos", "column")
-        )
-        sizes = [
-            self.rows(table).agg(F.lit(table.name), F.count("*")).toDF("table_name", "n_rows")
-            for table in ALL_TABLES
-        ]
-        return columns.join(reduce(DataFrame.union, sizes), "table_name").select(
-            "table_name",
-            F.col("column.name").alias("column_name"),
-            (F.col("pos") + 1).alias("place"),
-            "column.data_type",
-            "column.required",
-            F.array_contains("key", F.col("column.name")).alias("in_key"),
-            "n_rows",
+    def describe(self, namespace: str) -> DataFrame:
+        """One row per column of the registered tables, as the catalog has it, with their size.
+
+        Parquet knows no keys or required columns, so those two flags come from the layout file.
+        """
+        layout = json.loads(files.read_text(self.spark, self.path(_LAYOUT_FILE)))
+
+        def lines(declared: dict) -> DataFrame:
+            rows = self.spark.table(f"{_quoted(namespace)}.{declared['name']}")
+            required = {column["name"] for column in declared["columns"] if column["required"]}
+            facts = [
+                (declared["name"], name, place, kind, name in required, name in declared["key"])
+                for place, (name, kind) in enumerate(rows.dtypes, start=1)
+            ]
+            columns = F.array(*(F.struct(*map(F.lit, fact)) for fact in facts))
+            return rows.groupBy().count().select(F.inline(columns), "count")
+
+        return reduce(DataFrame.union, map(lines, layout["tables"])).toDF(
+            "table_name", "column_name", "place", "data_type", "required", "in_key", "n_rows"
         )
 
+    def _compacted_rows(self, table: Table, shards: Sequence[int] | None) -> DataFrame:
+        def read(base: str, folders: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{_file_schema(table)}, shard int")
+            return reader.option("basePath", base).parquet(*folders)
+
+        root = self.path(table.name)
+        if shards is not None and len(shards) == self.shards:
+            shards = None
+        named = shards if shards and len(shards) <= _FEW_SHARDS else ()
+        folders = [self._shard_path(table, s) for s in named if self._has_shard(table, s)]
+        rows = read(root, folders or [root])
+        if not files.has_entry(self.spark, root, "shard=[0-9]+"):
+            # Said outright, so that Spark plans a first load without any join.
+            rows = rows.limit(0)
+        for staging, left_behind in self._unfinished_swaps(table).items():
+            if left_behind:
+                replaced = [int(folder.rpartition("=")[2]) for folder in left_behind]
+                rows = rows.where(~F.col("shard").isin(replaced)).union(read(staging, left_behind))
+        return _within(rows, shards)
+
+    def _unfinished_swaps(self, table: Table) -> dict[str, list[str]]:
+        """The staging folders of killed rewrites, each with the finished shards still in it.
+
+        Spark finishes all new shards in such a folder, then removes each old one and moves the new
+        one in. A shard that is still there is therefore the true one.
+        """
+        markers = files.matching(self.spark, self.path(f"{table.name}/.spark-staging-*/_SUCCESS"))
+        folders = [marker.rpartition("/")[0] for marker in markers]
+        return {folder: files.matching(self.spark, f"{folder}/shard=*") for folder in folders}
+
+    def _changes_path(self, table: Table) -> str:
+        return self.path(f"changes/{table.name}")
+
+    def _order_of_changes(self, table: Table) -> str | None:
+        """The bookkeeping column that orders a table's changes, or ``None`` if it has none."""
+        folders = files.matching(self.spark, f"{self._changes_path(table)}/ordered_by=*")
+        return folders[0].rpartition("=")[2] if folders else None
+
+    def _changes(self, table: Table, order: str) -> DataFrame:
+        rows = self.spark.read.schema(_file_schema(table)).parquet(self._changes_path(table))
+        return rows.select(*table.columns, *(field.name for field in STAMPS), order)
+
+    def _clear_changes(self, table: Table) -> None:
+        nothing = _in_file_layout(table, self._no_rows()).withColumn("ordered_by", F.lit(""))
+        writer = nothing.write.partitionBy("ordered_by").option("partitionOverwriteMode", "static")
+        writer.parquet(self._changes_path(table), mode="overwrite")
+
     def _shard_path(self, table: Table, shard: int) -> str:
         return self.path(f"{table.name}/shard={shard}")
 
@@ -254,16 +326,19 @@ class Store:
         rows = _in_file_layout(table, rows).withColumn("shard", self.shard_of(table.cve_column))
         if self.shards > 1:
             # Few files per shard, yet the shard of a hot CVE is spread over many tasks.
-            rows = rows.hint("rebalance", "shard")
+            # Sorted files let a lookup skip all but a few pages of its shard.
+            rows = rows.hint("rebalance", "shard").sortWithinPartitions("shard", table.cve_column)
         writer = rows.write.format("parquet").partitionBy("shard")
         return writer.option("path", self.path(table.name))
 
     def _set_up(self, table: Table, contents: DataFrame | None, mode: str) -> None:
-        if contents is None and not files.exists(self.spark, self.path(table.name)):
-            files.make_folder(self.spark, self.path(table.name))
-            return
-        rows = self._no_rows() if contents is None else contents
-        self._writer(table, rows).save(mode=mode, partitionOverwriteMode="static")
+        if mode == "overwrite" and self._order_of_changes(table):
+            self._clear_changes(table)
+        if contents is not None or files.exists(self.spark, self.path(table.name)):
+            rows = self._no_rows() if contents is None else contents
+            self._writer(table, rows).save(mode=mode, partitionOverwriteMode="static")
+        if not files.has_entry(self.spark, self.path(table.name), "shard=.*"):
+            self._empty_shard(table, _TEMPLATE_SHARD)
 
     def _empty_shard(self, table: Table, shard: int) -> None:
         """Leave one file without rows, from which other readers can still learn the columns."""
@@ -274,6 +349,26 @@ class Store:
         return self.spark.range(0).select()
 
 
+def cve_hashes(batch: DataFrame, cve_id: str) -> DataFrame:
+    """The CVEs of a batch of at most ``BROADCAST_ROWS``, ready for ``of_cves``."""
+    return F.broadcast(batch.select(F.xxhash64(cve_id).alias("_cve_hash")))
+
+
+def of_cves(stored: DataFrame, table: Table, hashes: DataFrame, how: str) -> DataFrame:
+    """The rows of those CVEs (``left_semi``) or of all others (``left_anti``), unshuffled."""
+    return stored.join(hashes, F.xxhash64(table.cve_column) == F.col("_cve_hash"), how)
+
+
+def _within(rows: DataFrame, shards: Sequence[int] | None) -> DataFrame:
+    if shards is not None:
+        rows = rows.where(f"shard in ({', '.join(map(str, shards))})" if shards else "false")
+    return rows.drop("shard")
+
+
+def _file_schema(table: Table) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in _file_types(table).items())
+
+
 def _file_types(table: Table) -> dict[str, str]:
     return {field.name: field.data_type for field in table.stored_fields} | _BOOKKEEPING
 

@@ -2,6 +2,7 @@
 
 These streams keep no state of their own. A stored row knows which record or staged row it came
 from, so a late arrival never undoes a later one, and a repeated row or batch changes nothing.
+A batch only appends its own rows to the store's changes; it rewrites no shard until they add up.
 """
 
 from __future__ import annotations
@@ -9,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from vulnspark.plans.load import load_with_quarantine
-from vulnspark.plans.staged import upsert_staged
+from vulnspark.plans.load import load_as_changes
+from vulnspark.plans.staged import upsert_as_changes
 from vulnspark.sources.store import Store
 from vulnspark.tables import Table
 
 
 def ingest(pages: DataFrame, store: Store) -> DataStreamWriter:
     """Load each batch of pages into the five tables, setting bad pages and records aside."""
-    return pages.writeStream.foreachBatch(lambda batch, _: load_with_quarantine(store, batch))
+    return pages.writeStream.foreachBatch(lambda batch, _: load_as_changes(store, batch))
 
 
 def upsert_stream(staged: DataFrame, store: Store, table: Table) -> DataStreamWriter:
     """Merge each batch of staged rows into a table, setting invalid and orphan rows aside."""
-    return staged.writeStream.foreachBatch(lambda batch, _: upsert_staged(store, table, batch))
+    return staged.writeStream.foreachBatch(lambda batch, _: upsert_as_changes(store, table, batch))
