@@ -66,8 +66,9 @@ def test_no_match_is_released_before_its_parent_is_known(spark, samples, tmp_pat
     hold = OrphanHold(cves, str(tmp_path))
     replay.replay(hold.job, matches, headers, state_partitions=2)
 
-    first_batches = hold.headers.read_with_batch().groupBy("cve_id").min("batch")
     released = hold.released.read_with_batch().where("state = 'staged_parent'")
-    dated = released.join(first_batches.toDF("cve_id", "known_from"), "cve_id", "left")
-    assert dated.where("known_from is null or batch < known_from").isEmpty()
-    assert not released.join(hold.held.read(), "seq").isEmpty()
+    for batch in range(3):
+        known = hold.headers.read(before=batch + 1)
+        assert released.where(f"batch = {batch}").join(known, "cve_id", "left_anti").isEmpty()
+    once_held = spark.read.parquet(f"{tmp_path}/waiting/batch=1")
+    assert not released.join(once_held, "seq").isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vulnspark.operators.joins import join_skewed, union_all
+from vulnspark.operators.joins import union_all
 from vulnspark.operators.merge import last_wins
 from vulnspark.operators.records import last_rows, valid_records
 from vulnspark.operators.views import CUTOFF
@@ -17,16 +17,18 @@ from vulnspark.plans import reports
 from vulnspark.session import cached, concurrently
 from vulnspark.sources import files
 from vulnspark.sources.store import ORIGIN, ORIGIN_TYPE
+from vulnspark.streaming.batches import concerning
 from vulnspark.streaming.outputs import BatchTable
+from vulnspark.streaming.state import MergedTable, Snapshot
 from vulnspark.tables import CPE, CVES, IMPACT, Table
 
 
 class LiveReport:
     """A report over stored tables, which must not change meanwhile, and every page since.
 
-    The tables are counted once. After that a batch appends the rows it sends to a log, counts
-    only its own CVEs as they were and as they now are, and applies the difference. The tables
-    are scanned for those CVEs, but never rewritten or counted again.
+    The tables are counted once, and the columns that matter are laid out by CVE. After that a batch
+    looks up only its own CVEs, counts them as they were and as they now are, and applies the
+    difference. Of the rows that pages have sent, just the latest per key are read again.
     """
 
     def __init__(
@@ -41,12 +43,14 @@ class LiveReport:
         self._stored_counts = count(*stored.values())
         self._published = f"{folder}/current"
         self._totals = BatchTable(spark, f"{folder}/totals", self._stored_counts.schema.toDDL())
-        self._logs = {
-            table: BatchTable(
-                spark, f"{folder}/{table.name}", f"{rows.schema.toDDL()}, {ORIGIN} {ORIGIN_TYPE}"
-            )
-            for table, rows in stored.items()
-        }
+        self._touched = BatchTable(spark, f"{folder}/touched", "cve_id string")
+        self._snapshots, self._sent, self._arrivals = {}, {}, {}
+        for table, rows in stored.items():
+            schema = f"{rows.schema.toDDL()}, {ORIGIN} {ORIGIN_TYPE}"
+            path = f"{folder}/{table.name}"
+            self._snapshots[table] = Snapshot(rows, table.cve_column, f"{path}/stored")
+            self._sent[table] = MergedTable(spark, f"{path}/sent", schema, partial(_latest, table))
+            self._arrivals[table] = BatchTable(spark, f"{path}/arrivals", schema)
 
     @classmethod
     def severity_distribution(
@@ -78,10 +82,12 @@ class LiveReport:
 
     def _update(self, pages: DataFrame, number: int) -> None:
         with cached(valid_records(pages)) as records:
-            appends = [partial(self._log, table, records, number) for table in self._stored]
-            concurrently(self._spark, appends)
-
-        both_states = [self._before_and_after(table, number) for table in self._stored]
+            touched = records.select(F.col("cve.id").alias("cve_id")).distinct()
+            touched = self._touched.write(touched, 0)
+            both_states = concurrently(
+                self._spark,
+                [partial(self._take_in, table, records, touched, number) for table in self._stored],
+            )
         counts = self._count(*both_states, also_by=[F.col("cve_id.sign")])
         changes = counts.withColumn("count", F.expr("sign * count"))
         # Two slots take turns, so a repeated batch still finds the totals that it started from.
@@ -91,23 +97,30 @@ class LiveReport:
         totals = self._totals.write(totals.where("count > 0"), number % 2)
         self._rank(totals).write.mode("overwrite").parquet(self._published)
 
-    def _log(self, table: Table, records: DataFrame, number: int) -> None:
-        sent = last_rows(records, table).select(*self._stored[table].columns, ORIGIN)
-        self._logs[table].write(sent, number)
-
-    def _before_and_after(self, table: Table, number: int) -> DataFrame:
-        """The rows of a batch's CVEs, each CVE twice: with sign -1 as it was, and 1 as it is."""
-        cve_id = table.cve_column
-        touched = self._logs[CVES].read_batch(number).select(F.col("id").alias(cve_id))
-        versions = union_all([self._stored[table], self._logs[table].read_with_batch()])
-        signs = F.when(F.col("batch") == number, F.lit([1])).otherwise(F.lit([1, -1]))
+    def _take_in(
+        self, table: Table, records: DataFrame, touched: DataFrame, number: int
+    ) -> DataFrame:
+        """Keep a batch's rows, and return its CVEs as they were (sign -1) and are (sign 1)."""
+        cve_id, sent = table.cve_column, self._sent[table]
+        arrivals = last_rows(records, table).select(*self._stored[table].columns, ORIGIN)
+        arrivals = self._arrivals[table].write(arrivals, 0)
+        sent.add(arrivals, number)
+        before = [
+            self._snapshots[table].concerning(touched),
+            concerning(sent.read(before=number), touched, cve_id),
+        ]
+        versions = [union_all(before).withColumn("signs", F.lit([1, -1])), arrivals]
         signed = (
-            join_skewed(versions, touched, cve_id, "left_semi")
-            .withColumn("sign", F.explode(signs))
+            union_all(versions)
+            .withColumn("sign", F.explode(F.coalesce("signs", F.lit([1]))))
             .withColumn(cve_id, F.struct("sign", F.col(cve_id).alias("id")))
         )
-        # Inside a struct, the null origin of a stored row sorts before any place in the feed.
-        return last_wins(signed.drop("sign", "batch"), table.key, F.struct(ORIGIN))
+        return _latest(table, signed.drop("sign", "signs"))
+
+
+def _latest(table: Table, versions: DataFrame) -> DataFrame:
+    # Inside a struct, the null origin of a stored row sorts before any place in the feed.
+    return last_wins(versions, table.key, F.struct(ORIGIN))
 
 
 def _dates(cves: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.session import cached, concurrently
 from vulnspark.streaming.batches import concerning, for_unseen_rows
 from vulnspark.streaming.outputs import BatchTable
+from vulnspark.streaming.state import MergedTable, Snapshot
 from vulnspark.tables import CPE, CVES
 
 
@@ -20,8 +21,8 @@ class OrphanHold:
     """Holds each valid product match back until its CVE is stored or has been validly staged.
 
     Waiting rows are kept in a table rather than in per-key state, where the rows of one CVE would
-    pile up in one task and be rewritten with every addition. All three tables only grow: a row is
-    written once when it is held and once when it is released.
+    pile up in one task. A batch hands on only the rows that still wait and one header per CVE, so
+    it never reads again what has been released or sent twice.
     """
 
     _ROW = """
@@ -32,9 +33,10 @@ class OrphanHold:
 
     def __init__(self, cves: DataFrame, folder: str):
         self._spark = cves.sparkSession
-        self._stored = cves.select(F.col("id").alias("cve_id"))
-        self.headers = BatchTable(self._spark, f"{folder}/headers", self._HEADER)
-        self.held = BatchTable(self._spark, f"{folder}/held", self._ROW)
+        self._stored = Snapshot(cves.selectExpr("id AS cve_id"), "cve_id", f"{folder}/stored")
+        self.headers = MergedTable(self._spark, f"{folder}/headers", self._HEADER, _first_headers)
+        # Two slots take turns, so a repeated batch still finds the rows that it started from.
+        self._waiting = BatchTable(self._spark, f"{folder}/waiting", self._ROW)
         self.released = BatchTable(self._spark, f"{folder}/released", self._ROW)
 
     def job(self, staged_cpe: DataFrame, staged_cves: DataFrame) -> DataStreamWriter:
@@ -51,7 +53,7 @@ class OrphanHold:
         That time is worked out here, because a late header can still move it back.
         """
         first_headers = _first_headers(self.headers.read())
-        waiting = join_skewed(self.held.read(), first_headers, "cve_id", "left_anti")
+        waiting = join_skewed(self._waiting.read().distinct(), first_headers, "cve_id", "left_anti")
         released_at = F.when(F.col("state") == "stored_parent", F.col("staged_at")).otherwise(
             F.greatest("staged_at", "header_staged_at")
         )
@@ -60,28 +62,25 @@ class OrphanHold:
         return matches.select("seq", "cve_id", "match_criteria_id", "state", "released_at")
 
     def _route(self, arrivals: DataFrame, number: int) -> None:
-        headers = self.headers.write(_first_headers(arrivals), number)
-        matches = arrivals.where(F.isnotnull("seq")).drop("header_staged_at")
-        with cached(self._judge(matches)) as judged:
-            is_waiting = F.col("state") == "waiting"
-            passing = union_all([judged.where(~is_waiting), self._freed_by(headers, number)])
-            release = partial(self.released.write, passing, number)
-            hold = partial(self.held.write, judged.where(is_waiting), number)
+        headers = _first_headers(arrivals)
+        self.headers.add(headers, number)
+        matches = [self._judge(arrivals.where(F.isnotnull("seq")), number)]
+        if number:
+            held = self._waiting.read_batch((number - 1) % 2).drop("state")
+            parents = headers.selectExpr("cve_id", "'staged_parent' AS state")
+            matches.append(join_skewed(held, parents, "cve_id", "left"))
+        with cached(union_all(matches).fillna({"state": "waiting"})) as judged:
+            release = partial(self.released.write, judged.where("state != 'waiting'"), number)
+            hold = partial(self._waiting.write, judged.where("state = 'waiting'"), number % 2)
             concurrently(self._spark, [release, hold])
 
-    def _judge(self, matches: DataFrame) -> DataFrame:
-        """The matches of a batch with their ``state``, given all headers up to this batch."""
-        known = union_all([self._stored.withColumn("is_stored", F.lit(True)), self.headers.read()])
+    def _judge(self, matches: DataFrame, number: int) -> DataFrame:
+        """The matches of a batch with their ``state``, which is null without a parent so far."""
+        stored = self._stored.concerning(matches).withColumn("is_stored", F.lit(True))
+        staged = concerning(self.headers.read(before=number + 1), matches)
         state = F.when(F.bool_or("is_stored"), "stored_parent").otherwise("staged_parent")
-        parents = concerning(known, matches).groupBy("cve_id").agg(state.alias("state"))
-        return join_skewed(matches, parents, "cve_id", "left").fillna({"state": "waiting"})
-
-    def _freed_by(self, headers: DataFrame, number: int) -> DataFrame:
-        """The held matches whose CVE has its very first header in this batch."""
-        seen_before = concerning(self.headers.read(before=number), headers)
-        debuts = headers.join(seen_before, "cve_id", "left_anti")
-        freed = join_skewed(self.held.read(before=number), debuts, "cve_id", "left_semi")
-        return freed.withColumn("state", F.lit("staged_parent"))
+        parents = union_all([stored, staged]).groupBy("cve_id").agg(state.alias("state"))
+        return join_skewed(matches.drop("header_staged_at"), parents, "cve_id", "left")
 
 
 def _first_headers(rows: DataFrame) -> DataFrame:
