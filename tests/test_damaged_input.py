@@ -22,11 +22,15 @@ def damaged(text, pieces, n):
         yield head + chance.choice([piece + tail, piece + tail[1:], tail[1:], tail + piece, ""])
 
 
+def refuse(constant):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def verdict_on(body):
     if not body.strip(" \t\r\n"):
         return "empty_body", None
     try:
-        document = json.loads(body)
+        document = json.loads(body, parse_constant=refuse)
     except ValueError:
         return "bad_json", None
     if not isinstance(document, dict):
@@ -47,6 +51,11 @@ def test_pages(spark):
     full = record("CVE-1", ratings=[rating("3.1")], matches=[match("m", "x")], unread={"a": [1]})
     pieces = [*"{}[]\",:\\ 01-.e\n'", "null", "[]", "{}", "]}", ',"x":1', "/*x*/"]
     bodies = list(damaged(page(1, 0, full, record("CVE-2"))["body"], pieces, 3000))
+    for constant in ("NaN", "-INF", "+INF", "Infinity", "-Infinity"):
+        bodies.append(f'{{"x":{constant},"vulnerabilities":[]}}')
+        bodies.append(page(1, 0, full)["body"].replace("5.0", constant))
+    for ending in ("true", "0", "null"):
+        bodies += [f'{{"vulnerabilities":[]}}],"end":{ending}}}{rest}' for rest in ("", " junk")]
     pages = frame(spark, "feed_pages", [page(1, n, body=body) for n, body in enumerate(bodies)])
 
     judged = parse_pages(pages).select("body", "reason", F.array_size("records")).collect()

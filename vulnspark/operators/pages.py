@@ -39,12 +39,20 @@ RECORD_FIELDS = {
     "references": "array<struct<url: string, source: string>>",
 }
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
+
 
+def cve_type(fields: Iterable[str] = RECORD_FIELDS, **other_types: str) -> str:
+    """The type of a record's ``cve`` with only some fields; the parser skips the others.
 
-def cve_type(fields: Iterable[str] = RECORD_FIELDS) -> str:
-    """The type of a record's ``cve`` with only some fields; the parser skips the others."""
-    return "struct<" + ", ".join(f"`{name}`: {RECORD_FIELDS[name]}" for name in fields) + ">"
+    ``other_types`` adds fields that the load does not read, or reads more of those that it does.
+    """
+    types = {name: RECORD_FIELDS[name] for name in fields} | other_types
+    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in types.items()) + ">"
 
 
 def parse_pages(pages: DataFrame, cve: str = cve_type()) -> DataFrame:
@@ -111,13 +119,16 @@ def _read_framed(content_type: str) -> Column:
     """Parse a fetched body that starts like an object.
 
     ``from_json`` overlooks whatever follows the first JSON value, so the body is put in a frame
-    in which anything left over becomes a syntax error or a second value.
+    in which anything left over becomes a syntax error or a second value. The frame ends in the
+    body's own hash, so no body can close it early.
     """
-    framed = F.concat(F.lit('{"content":['), "body", F.lit('],"end":true}'))
-    frame_type = f"content array<{content_type}>, end boolean, damaged string"
+    seal = F.xxhash64("body").cast("string")
+    framed = F.concat(F.lit('{"content":['), "body", F.lit('],"end":'), seal, F.lit("}"))
+    frame_type = f"content array<{content_type}>, end bigint, damaged string"
     is_candidate = (F.col("status_code") == 200) & F.col("body").rlike(r"\A[ \t\r\n]*\{")
     return F.when(is_candidate, F.from_json(framed, frame_type, _JSON_OPTIONS))
 
 
 def _is_sound(frame: Column) -> Column:
-    return frame["damaged"].isNull() & frame["end"] & (F.size(frame["content"]) == 1)
+    is_sealed = frame["end"] == F.xxhash64("body")
+    return frame["damaged"].isNull() & is_sealed & (F.size(frame["content"]) == 1)
