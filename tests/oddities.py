@@ -78,6 +78,7 @@ def _pages():
         configurations=[None, {"nodes": None}, {"nodes": [None, {"cpeMatch": [match("m", "")]}]}],
         Id="shouting",
         note=None,
+        weaknesses=[None, {}, {"description": [None, {"value": "W-1"}, {"value": ""}]}],
     )
     alarming = record(
         NEW,
@@ -329,6 +330,22 @@ def _requests():
     return requests + requests[::2]
 
 
+def _damaged():
+    rows = {
+        "damaged_cves": [header(A), header(A, _modified_at=None), header(B, status="analyzed")],
+        "damaged_impact": [stored_rating(A, "3.1"), stored_rating(A, "3.1", "high")],
+        "damaged_cpe": [
+            stored_match(A, "m", "earlier") | {"id": 7},
+            stored_match(A, "m", "later") | {"id": 7},
+            stored_match(A, "M", "x") | {"id": 7, "_created_at": None, "_modified_at": None},
+            stored_match(B, "m", "x"),
+            stored_match(B, "m", None),
+        ],
+    }
+    return {name: [row | {"row_no": n} for n, row in enumerate(rows[name])] for name in rows}
+
+
 def tables():
-    """All ten input tables by name."""
-    return {"feed_pages": _pages(), "api_requests": _requests(), **_stored(), **_staged()}
+    """The input tables by name."""
+    collected = {"feed_pages": _pages(), "api_requests": _requests()}
+    return collected | _stored() | _staged() | _damaged()

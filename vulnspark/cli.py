@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import vulnspark
 from vulnspark.operators.segments import PageKey, pages_between
 from vulnspark.operators.views import CUTOFF
-from vulnspark.plans import deletes, end_to_end, exports, load, lookups, reports, staged
+from vulnspark.plans import deletes, end_to_end, exports, load, lookups, repair, reports, staged
 from vulnspark.queries import all_queries
 from vulnspark.session import build_session
 from vulnspark.sources import database, files, inputs, landing
@@ -101,7 +101,7 @@ def _write(spark: SparkSession, options: Namespace) -> None:
     store, table = Store.open(spark, options.store), TABLES_BY_NAME[options.table]
     rows = spark.read.parquet(options.batch)
     if options.mode == "upsert":
-        staged.upsert_staged(store, table, rows)
+        print(json.dumps({"superseded_keys": staged.upsert_staged(store, table, rows)}))
     elif options.mode == "append":
         staged.append_staged(store, table, rows)
     elif table is CVES:
@@ -121,6 +121,20 @@ def _prune(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps({"deleted_rows": deletes.prune_stale_children(store, pages).count()}))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Fold what streams have sent into the shards, where SQL views and other tools see it."""
+    store = Store.open(spark, options.store)
+    for table in ALL_TABLES:
+        store.compact(table)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Set up a sound store from a damaged copy of the five tables."""
+    damaged = inputs.read_damaged_tables(spark, options.damaged)
+    outcomes = repair.repair_store(damaged, options.store, options.shards, options.repaired_at)
+    print(json.dumps(dict(sorted(outcomes.groupBy("outcome").count().collect()))))
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Print one of the five reports."""
     bounds = (options.min_published_at, options.max_published_at)
@@ -164,7 +178,7 @@ def _to_database(spark: SparkSession, options: Namespace) -> None:
 
 
 def _from_database(spark: SparkSession, options: Namespace) -> None:
-    """Set up a store from tables that were copied to a relational database."""
+    """Set up a store from the five tables of a relational database."""
     source = _database(options)
     contents = {table: database.import_table(spark, table, source) for table in ALL_TABLES}
     Store.create(spark, options.store, options.shards, contents)
@@ -199,6 +213,7 @@ _ARGUMENT_HELP = {
     "folder": "the folder to publish in",
     "batch": "Parquet rows with seq, staged_at and the table's data columns",
     "ids": "a text file, or a folder of them",
+    "damaged": "a folder with damaged_cves.parquet, damaged_impact.parquet and so on",
     "url": "the JDBC URL of the database",
     "data": "a folder of <name>.parquet tables, or a store",
 }
@@ -240,6 +255,9 @@ def _parser() -> ArgumentParser:
 
     command("delete", _delete, "ids", "store")
     command("prune", _prune, "feed", "store")
+    command("compact", _compact, "store")
+    mend = command("repair", _repair, "damaged", "store")
+    mend.add_argument("--repaired-at", metavar="TIME", help="fills missing stamps; by default now")
 
     report = command("report", _report, "data")
     report.add_argument("name", choices=reports.REPORT_NAMES)
@@ -258,7 +276,7 @@ def _parser() -> ArgumentParser:
     for sub in (to_database, from_database):
         sub.add_argument("--jdbc-options", type=Path, help="a JSON file with the login and more")
         sub.add_argument("--connections", type=int, default=database.Database.connections)
-    for sub in (create, run, from_database):
+    for sub in (create, mend, run, from_database):
         sub.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="about two per GB")
 
     query = command("query", _query, "data")

@@ -34,6 +34,24 @@ def product_of(name: Column | str) -> Column:
     return _plain_field(name, 5)
 
 
+def version_of(name: Column | str) -> Column:
+    """The sixth field when cut at every colon, escaped or not; empty if there are fewer."""
+    return _plain_field(name, 6)
+
+
+def version_order(version: Column) -> Column:
+    """A text that sorts as a numeric version does, or null for any other version.
+
+    A numeric version is runs of digits joined by dots. Its numbers, of any size, compare one by one
+    and missing ones are 0, so ``1.02`` and ``1.2.0`` give the same text.
+    """
+    bare = F.rtrim(F.regexp_replace(version, r"(?<![0-9])0+", ""), F.lit("."))
+    numbers = F.transform(
+        F.split(bare, r"\."), lambda n: F.concat(F.lpad(F.hex(F.length(n)), 8, "0"), n)
+    )
+    return F.when(version.rlike(r"\A[0-9]++(?:\.[0-9]++)*+\z"), F.array_join(numbers, ""))
+
+
 def name_fields(name: Column) -> Column:
     """The unescaped values of ``NAME_FIELDS`` as an array, or null if the name is malformed."""
     n_fields = len(NAME_FIELDS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vulnspark.functions.conversions import convert
 from vulnspark.functions.rules import breaks_a_rule, broken_rules
 from vulnspark.operators.merge import last_wins
-from vulnspark.operators.pages import METRIC_FAMILIES, PAGE_KEY, parse_pages
+from vulnspark.operators.pages import METRIC_FAMILIES, PAGE_KEY, cve_type, parse_pages
 from vulnspark.sources.store import ORIGIN
 from vulnspark.tables import ALL_TABLES, CPE, CVES, DESCRIPTIONS, IMPACT, LINKS, Table
 
@@ -131,6 +131,11 @@ def last_items(table: Table, cve: Column, *columns: str) -> Column:
     return F.transform(F.array(entries), last_per_key)[0]
 
 
+def newest_score(cve: Column) -> Column:
+    """The base score of a record's last rating of its highest version, or null without ratings."""
+    return F.try_element_at(last_items(IMPACT, cve, "base_score"), F.lit(-1))["base_score"]
+
+
 def feed_order() -> Column:
     """A record's place in the feed, as one value that sorts."""
     return F.struct(*RECORD_KEY)
@@ -154,13 +159,14 @@ def explode_records(parsed_pages: DataFrame) -> DataFrame:
     return parsed_pages.select("*", records).drop("records", "body")
 
 
-def screen_feed(pages: DataFrame) -> DataFrame:
+def screen_feed(pages: DataFrame, **other_types: str) -> DataFrame:
     """One row per record, flagged ``valid``, and one without ``record_pos`` per page with none.
 
     Only bad pages keep their ``body``. This is all that a load needs to know about its pages.
+    ``other_types`` are those of ``cve_type``.
     """
     return (
-        parse_pages(pages)
+        parse_pages(pages, cve_type(**other_types))
         .withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
         .select("*", F.posexplode_outer("records.cve").alias("record_pos", "cve"))
         .withColumn("valid", _verdict())
@@ -168,9 +174,10 @@ def screen_feed(pages: DataFrame) -> DataFrame:
     )
 
 
-def valid_records(pages: DataFrame) -> DataFrame:
+def valid_records(pages: DataFrame, **other_types: str) -> DataFrame:
     """The records of good pages whose rows all meet the rules. Those of copied pages repeat."""
-    return screen_feed(pages).where("valid").drop("valid", "reason", "body", "status_code")
+    screened = screen_feed(pages, **other_types)
+    return screened.where("valid").drop("valid", "reason", "body", "status_code")
 
 
 def with_owner(records: DataFrame) -> DataFrame:

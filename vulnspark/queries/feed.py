@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnspark.plans import feed_audit, history, normalize
+from vulnspark.plans import exposure, feed_audit, history, normalize, weaknesses
 from vulnspark.sources.inputs import PAGES, read_table, read_tables, table_reader
 from vulnspark.sources.landing import land_pages, read_landed_pages
 from vulnspark.sources.outputs import write_table
@@ -93,3 +93,15 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the severity distribution as it was known at the end of each month."""
     return history.severity_as_of(read_table(spark, data_dir, PAGES))
+
+
+def release_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every known product release how many CVEs affect it, version ranges included."""
+    pages, cpe = read_tables(spark, data_dir, PAGES, "cve_cpe")
+    return exposure.scan_releases(exposure.known_releases(cpe), pages)
+
+
+def rank_weaknesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed's weakness codes as a table, and rank each year's by their summed scores."""
+    pages = read_table(spark, data_dir, PAGES)
+    return weaknesses.rank_codes(weaknesses.backfill(pages, scratch_path(spark, "tables")))

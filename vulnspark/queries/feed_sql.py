@@ -136,3 +136,62 @@ SEVERITY_AS_OF = f"""WITH {FEED},
         FROM known GROUP BY ALL)
     SELECT month_start, severity, count(*) AS n_cves
     FROM verdicts WHERE severity IS NOT NULL GROUP BY ALL"""
+
+_LAST_SCORED = f"""{FEED},
+    scores AS (
+        SELECT cve_id, base_score AS score
+        FROM sent_cve_impact SEMI JOIN last_records USING ({RECORD})
+        QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY version DESC, item_pos DESC) = 1),
+    last_scored AS (
+        SELECT cve_id, cve, published_at, score
+        FROM records JOIN last_records USING ({RECORD}, cve_id) LEFT JOIN scores USING (cve_id))"""
+
+
+def _numbers(version: str) -> str:
+    return rf"""CASE WHEN regexp_full_match({version}, '\d+(\.\d+)*') THEN try_cast(
+        string_split(regexp_replace({version}, '(\.0+)+$', ''), '.') AS HUGEINT[]) END"""
+
+
+_WITHIN_BOUNDS = " AND ".join(
+    f"((item->>'version{bound}') IS NULL OR numbers {sign} {_numbers(f"item->>'version{bound}'")})"
+    for bound, sign in {
+        "StartIncluding": ">=",
+        "StartExcluding": ">",
+        "EndIncluding": "<=",
+        "EndExcluding": "<",
+    }.items()
+)
+_NAME_PARTS = """split_part(name, ':', 4) AS vendor, split_part(name, ':', 5) AS product,
+    split_part(name, ':', 6) AS version"""
+
+RELEASE_EXPOSURE = f"""WITH {_LAST_SCORED},
+    releases AS (
+        SELECT *, {_numbers("version")} AS numbers
+        FROM (SELECT DISTINCT {_NAME_PARTS} FROM (SELECT cpe23_uri AS name FROM cve_cpe))
+        WHERE numbers IS NOT NULL),
+    items AS (
+        SELECT cve_id, score, unnest(cve->'$.configurations[*].nodes[*].cpeMatch[*]') AS item
+        FROM last_scored),
+    affected AS MATERIALIZED (
+        SELECT *, item->>'criteria' AS name, {_NAME_PARTS}
+        FROM items WHERE (item->>'vulnerable')::BOOLEAN),
+    covering AS (
+        SELECT vendor, product, releases.version, cve_id, score
+        FROM releases JOIN affected USING (vendor, product)
+        WHERE if(affected.version = '*', {_WITHIN_BOUNDS},
+            numbers = {_numbers("affected.version")}))
+    SELECT vendor, product, version, count(DISTINCT cve_id) AS n_cves, max(score) AS max_score
+    FROM releases LEFT JOIN covering USING (vendor, product, version) GROUP BY ALL"""
+
+RANK_WEAKNESSES = f"""WITH {_LAST_SCORED},
+    coded AS (
+        SELECT DISTINCT * FROM (
+            SELECT cve_id, year(published_at)::INT AS year, score,
+                unnest(cve->>'$.weaknesses[*].description[*].value') AS code
+            FROM last_scored)
+        WHERE code IS NOT NULL),
+    years AS (SELECT year, count(DISTINCT cve_id) AS n_coded FROM coded GROUP BY year)
+    SELECT year, code, count(*) AS n_cves, count(*) / n_coded AS share,
+        coalesce(sum(score), 0)::DECIMAL(20,1) AS total_score, avg(score) AS mean_score,
+        (row_number() OVER (PARTITION BY year ORDER BY total_score DESC, code))::INT AS place
+    FROM coded JOIN years USING (year) GROUP BY year, code, n_coded"""

@@ -70,10 +70,10 @@ _DOMAINS = {
 }
 
 
-def checked(table: str, raw_rows: str) -> str:
+def checked(table: str, raw_rows: str, typed: bool = False) -> str:
     """SQL for raw rows of a table, converted, with the list of rules that each has ``broken``."""
     required = _REQUIRED[table].split()
-    casts, domains = _CONVERSIONS.get(table, {}), _DOMAINS.get(table, {})
+    casts, domains = {} if typed else _CONVERSIONS.get(table, {}), _DOMAINS.get(table, {})
 
     def absent(column: str) -> str:
         if column not in _SCORES:
@@ -209,7 +209,7 @@ FEED = rf"""
         SELECT * FROM valid_records
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY {LAST_RECORD_FIRST}) = 1)"""
 
-_ITEM_KEYS = dict(zip(_REQUIRED, ("id", "version", "lang", "match_criteria_id", "url")))
+ITEM_KEYS = dict(zip(_REQUIRED, ("id", "version", "lang", "match_criteria_id", "url")))
 
 
 def loaded(records: str = "valid_records") -> str:
@@ -219,7 +219,7 @@ def loaded(records: str = "valid_records") -> str:
             SELECT * FROM sent_{table} SEMI JOIN {records} USING ({RECORD})
             QUALIFY row_number() OVER (
                 PARTITION BY cve_id, {item_key} ORDER BY {LAST_RECORD_FIRST}, item_pos DESC) = 1)"""
-        for table, item_key in _ITEM_KEYS.items()
+        for table, item_key in ITEM_KEYS.items()
     )
 
 

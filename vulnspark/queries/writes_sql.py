@@ -5,10 +5,12 @@ from __future__ import annotations
 from vulnspark.queries.shared_sql import (
     FEED,
     HEADER,
+    ITEM_KEYS,
     RATING,
     RATING_DETAILS,
     RECORD,
     STAGED,
+    checked,
     listing,
 )
 
@@ -103,3 +105,25 @@ PRUNE_STALE_CHILDREN = f"""WITH {FEED},
         ANTI JOIN still_listed USING (table_name, cve_id, item_key)"""
 
 DATABASE_ROUNDTRIP = listing("", "_modified_at", rating="base_score", match="cpe23_uri")
+
+
+def _repaired(table: str, item_key: str) -> str:
+    rows = checked(table, f"damaged_{table.removeprefix('cve_')}", typed=True)
+    cve_id = "id" if table == "cves" else "cve_id"
+    return f"""SELECT '{table}' AS table_name, row_no, {cve_id} AS cve_id,
+        coalesce(refusal, if(
+            row_no = min(row_no) OVER (PARTITION BY refusal, id), 'kept', 'renumbered')) AS outcome,
+        if(refusal IS NULL, coalesce(_modified_at, '2025-06-01'), NULL) AS _modified_at
+    FROM (
+        SELECT *, CASE WHEN broken <> [] THEN 'invalid'
+            WHEN {cve_id} NOT IN (FROM parents) THEN 'orphan'
+            WHEN row_number() OVER (PARTITION BY broken = [], {cve_id}, {item_key}
+                ORDER BY _modified_at DESC NULLS LAST, row_no DESC) > 1 THEN 'superseded'
+            END AS refusal
+        FROM ({rows}))"""
+
+
+REPAIR_STORE = f"""
+    WITH parents AS (
+        SELECT id FROM ({checked("cves", "damaged_cves", typed=True)}) WHERE broken = [])
+    {" UNION ALL ".join(_repaired(*table) for table in ITEM_KEYS.items())}"""

@@ -13,6 +13,8 @@ from vulnspark.tables import ALL_TABLES, DESCRIPTIONS, ROW_ID, STAGED_TARGETS, T
 
 PAGES = "feed_pages"
 REQUESTS = "api_requests"
+# A copy of the five tables that may break any rule, such as ``damaged_cpe`` for ``cve_cpe``.
+DAMAGED_NAMES = {table: f"damaged_{table.name.removeprefix('cve_')}" for table in ALL_TABLES}
 
 # Spark gives a scan task at least this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -42,6 +44,7 @@ SCHEMAS = {
     ),
     **{table.name: _exported_schema(table) for table in ALL_TABLES},
     **{name: _staged_schema(table) for name, table in STAGED_TARGETS.items()},
+    **{name: f"row_no bigint, {_exported_schema(table)}" for table, name in DAMAGED_NAMES.items()},
 }
 
 
@@ -72,6 +75,11 @@ def table_reader(spark: SparkSession, folder: str) -> Callable[[Table], DataFram
     return lambda table: read_table(spark, folder, table.name)
 
 
+def read_damaged_tables(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
+    """A folder's damaged copy of each of the five tables."""
+    return {table: read_table(spark, folder, name) for table, name in DAMAGED_NAMES.items()}
+
+
 def size_of_tables(spark: SparkSession, folder: str, *names: str) -> int:
     """The bytes that some tables of a folder take up together."""
     paths = [name if _is_in_store(spark, folder, name) else f"{name}.parquet" for name in names]
