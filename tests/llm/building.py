@@ -38,9 +38,9 @@ def prose(seed, n_words=200, lang="en"):
 
 def documents(spark, rows, lang="en"):
     """A table from texts, which are numbered from 0, or from ``(doc_id, text[, lang])``."""
-    rows = [(*row, lang)[:3] if isinstance(row, tuple) else (i, row, lang) for i, row in enumerate(rows)]
+    rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    table = pa.Table.from_pylist([dict(zip(schema.names, (*row, lang))) for row in rows], schema)
     return spark.createDataFrame(table)
 
 
@@ -66,14 +66,10 @@ def odd_documents(spark):
 
 
 def assert_carries_other_columns(result, *replaced):
-    """A result of ``odd_documents`` has all their rows, and every column that it did not replace."""
+    """A result of ``odd_documents`` has all their rows, and every column it did not replace."""
     rows = result.collect()
     assert len(rows) == len(ODD_ROWS)
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     for name in CLASHING:
         assert (rows[0][name] == "extra") != (name.lower() in replaced), name
     return rows
-
-
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()

@@ -46,7 +46,8 @@ def test_the_filter_loses_no_match(monkeypatch, at_once):
     texts += ["", items[3][:20], items[3][20:]]
     tolerance = Tolerance(passage_chars=24, stride=7, error_rate=0.15, min_chars=12, q=3)
     index = PassageIndex(items, tolerance)
-    passages = ["".join(map(chr, index.symbols[a : a + n])) for a, n in zip(index.starts, index.lengths)]
+    spelled = "".join(map(chr, index.symbols))
+    passages = [spelled[start : start + n] for start, n in zip(index.starts, index.lengths)]
     expected = {
         (row, number): edits
         for row, text in enumerate(texts)
@@ -98,6 +99,7 @@ def test_a_budget_that_the_filter_cannot_keep_is_refused():
 def test_odd_rows_and_no_rows(spark):
     odd, benchmark = building.odd_documents(spark), spark.createDataFrame([(None, prose(4))], ITEMS)
     for row in building.assert_carries_other_columns(find_contamination(odd, benchmark), "matches"):
-        assert [(m.item_id, m.coverage) for m in row.matches] == [(None, 1)] * (row.text == prose(4))
+        expected = [(None, 1.0)] if row.text == prose(4) else []
+        assert [(match.item_id, match.coverage) for match in row.matches] == expected
     assert find_contamination(odd.limit(0), benchmark).collect() == []
-    assert not any(row.contaminated for row in find_contamination(odd, benchmark.limit(0)).collect())
+    assert find_contamination(odd, benchmark.limit(0)).where("contaminated").isEmpty()

@@ -62,7 +62,8 @@ def test_a_large_group_of_near_copies_costs_a_few_candidates_each(spark, monkeyp
     monkeypatch.setattr(similar_lines._PrefixJoin, "candidates", counting)
     banner = " ".join(f"word{i}" for i in range(19))
     texts = [f"{banner} visitor{i}\nown{i}\nfooter" for i in range(5000)]
-    assert cleaned_texts(documents(spark, texts)) == [texts[0], *(f"own{i}" for i in range(1, 5000))]
+    expected = [texts[0], *(f"own{i}" for i in range(1, 5000))]
+    assert cleaned_texts(documents(spark, texts)) == expected
     assert sum(counts) < 10 * len(texts)
 
 

@@ -45,8 +45,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
 
 def test_every_later_stage_takes_odd_rows(spark, corpus_dir):
     odd = building.odd_documents(spark)
-    sizes = [len(stage(spark, odd, corpus_dir).collect()) for _, stage in corpus_pipeline.STAGES[1:]]
-    assert sizes == [10, 6, 10, 10]
+    results = [stage(spark, odd, corpus_dir) for _, stage in corpus_pipeline.STAGES[1:]]
+    assert [len(result.collect()) for result in results] == [10, 6, 10, 10]
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tests.comparing import plan_of
 from tests.llm import building
 from tests.llm.building import documents, prose, words
 from vulnspark.llm import queries
@@ -94,7 +95,7 @@ def test_verdicts(spark, references):
     assert [row.kept for row in found] == [True, False, False, False, True, True, True]
     assert (found[4].class_distance, found[4].word_distance) == (None, None)
     assert found[5].reference_lang == found[6].reference_lang == "de"
-    assert "Exchange" not in building.plan_of(judged)
+    assert "Exchange" not in plan_of(judged)
 
 
 def test_odd_rows_and_no_rows(spark, references):

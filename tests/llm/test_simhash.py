@@ -52,7 +52,7 @@ def test_the_pairs_connect_what_all_close_pairs_do(spark, radius):
     prints = [value - (value >> 63 << 64) for value in prints]
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     pairs = close_pairs(table, radius).collect()
-    all_pairs = [(a, b) for a, b in combinations(sorted(set(prints)), 2) if distance(a, b) <= radius]
+    all_pairs = [two for two in combinations(sorted(set(prints)), 2) if distance(*two) <= radius]
     assert set(pairs) <= set(all_pairs)
     assert smallest_reachable(prints, pairs) == smallest_reachable(prints, all_pairs)
 

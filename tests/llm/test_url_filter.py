@@ -34,7 +34,7 @@ def untrained(spark):
 def test_hosts_paths_and_the_longest_rule(spark, untrained):
     long_path = "/en/" + "x" * 300_000
     expected = {
-        "HTTP://WWW.Example.NET/en/A?x=/b#c": ("www.example.net", "/en/A", "example.net/en/", ALLOW),
+        "HTTP://M.Example.NET/en/A?x=/b#c": ("m.example.net", "/en/A", "example.net/en/", ALLOW),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", BLOCK),
         "http://net/": ("net", "/", "net/", BLOCK),

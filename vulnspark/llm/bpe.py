@@ -117,7 +117,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
         known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
         offsets, data = _concatenate(tokens, known, np.append(0, ends))
-        return pa.array([str(data[a:b], "utf-8", "replace") for a, b in pairwise(offsets)], "string")
+        spelled = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(offsets)]
+        return pa.array(spelled, pa.string())
 
     decoded = sliced_udf(texts, "string")("token_ids")
     work = workspace(rows, "token_ids").withColumn("decoded", decoded)

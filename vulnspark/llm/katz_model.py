@@ -191,7 +191,8 @@ def _weigh_contexts(model: KatzModel, n: int) -> DataFrame:
 
     Where they freed nothing, the context counts as seen once more, so that no text is impossible.
     """
-    sums = [F.sum("count").alias("seen"), F.sum(F.col("count") - model.discounted(n)).alias("freed")]
+    discount = F.col("count") - model.discounted(n)
+    sums = [F.sum("count").alias("seen"), F.sum(discount).alias("freed")]
     if n == 1:
         contexts, unclaimed = model.counts(n).groupBy("context").agg(*sums), F.lit(1.0)
     else:

@@ -139,7 +139,8 @@ def _evaluate(chunks: DataFrame, answers: DataFrame, model: KatzModel) -> DataFr
             count = ngrams.unpack_all(facts["count"], np.int64)
             if n == 1:
                 n_known = np.add.reduceat((count > 0)[places], chunk.starts, dtype=np.int64)
-                base = np.add.reduceat(np.log10((count + 0.5) / smoothed_total)[places], chunk.starts)
+                smoothed = np.log10((count + 0.5) / smoothed_total)
+                base = np.add.reduceat(smoothed[places], chunk.starts)
             # The recursion, from the inside out: each order either has seen the n-gram or weighs
             # the probability of the order below. An unseen context has the weight 1.
             seen = (count * ratios[n - 1].take(count, mode="clip"))[places] / np.maximum(total, 1)
@@ -161,7 +162,8 @@ def _evaluate(chunks: DataFrame, answers: DataFrame, model: KatzModel) -> DataFr
         )
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(evaluate, schema)
+    answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    scores = answered.applyInArrow(evaluate, schema)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 

@@ -1,8 +1,8 @@
 """Finding passages of some items in a batch of texts, up to an edit distance.
 
 The q-gram lemma says that a passage of m characters and a match with k edits share at least
-m - q + 1 - kq q-grams, on at most k + 1 neighbouring diagonals. Shared q-grams are therefore counted
-in overlapping bands of diagonals, and only a band that reaches the bound is aligned. After
+m - q + 1 - kq q-grams, on at most k + 1 neighbouring diagonals. Shared q-grams are therefore
+counted in overlapping bands of diagonals, and only a band that reaches the bound is aligned. After
 Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches" (2006).
 """
 
@@ -181,7 +181,9 @@ class PassageIndex:
         bands = bands[counts >= self.needed[self.item_of[bands >> 32]]]
         return bands >> 32, ((bands & 0xFFFFFFFF) - 1) * self.band_stride - len(self.symbols)
 
-    def _align(self, symbols: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    def _align(
+        self, symbols: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
         """Align all passages at once, each within its band, free to start and end anywhere there.
 
         A cell holds its edits times the band's width plus the lane in which its path began. The

@@ -162,7 +162,8 @@ def _with_dropout(features: Features, labels: np.ndarray) -> tuple[Features, np.
     for copy in range(_DROPOUT_COPIES):
         is_dropped = chance.random(len(features.rows)) < _DROPOUT_RATE * labels[features.rows]
         kept = features.entries(~is_dropped)
-        copies.append(replace(kept, n_rows=_DROPOUT_COPIES * n_rows, rows=kept.rows + copy * n_rows))
+        rows = kept.rows + copy * n_rows
+        copies.append(Features(_DROPOUT_COPIES * n_rows, rows, kept.slots, kept.values))
     return Features.together(copies), np.tile(labels, _DROPOUT_COPIES)
 
 

@@ -86,7 +86,7 @@ def url_features(paths: pa.Array, hosts: pa.Array) -> Features:
     rows, slots = [], []
     for field, texts in enumerate((paths, hosts)):
         # The question mark, which neither can contain, marks the beginning and the end.
-        symbols, starts = code_points([f"?{text}?" if text else "" for text in texts.to_pylist()], "")
+        symbols, starts = code_points([text and f"?{text}?" for text in texts.to_pylist()], "")
         owners = np.repeat(np.arange(len(texts)), np.diff(starts, append=len(symbols)))
         for length in GRAM_LENGTHS:
             hashes = gram_hashes(symbols, length)
