@@ -35,13 +35,23 @@ def distance(a, b):
 def test_the_sample(spark, corpus_dir, corpus):
     prints = {doc_id: fingerprint(text) for doc_id, text in corpus.items()}
     links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
-    assert any(prints[a] != prints[b] for a, b in links)
     smallest = smallest_reachable(prints, links)
     assert sorted(queries.simhash_groups(spark, corpus_dir).collect()) == [
         (doc_id, f"{prints[doc_id]:016x}", smallest[doc_id]) for doc_id in sorted(prints)
     ]
 
 
+def test_a_drifting_text_links_through_its_neighbours(spark):
+    story = words(prose(0, 1100))
+    texts = [" ".join(story[start : start + 1000]) for start in range(0, 100, 2)]
+    prints = dict(enumerate(map(fingerprint, texts)))
+    links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    smallest = smallest_reachable(prints, links)
+    assert any(distance(prints[doc_id], prints[first]) > 2 for doc_id, first in smallest.items())
+    rows = group_near_duplicates(documents(spark, texts)).collect()
+    assert {row.doc_id: row.component_id for row in rows} == smallest
+
+
 @pytest.mark.parametrize("radius", range(5))
 def test_the_pairs_connect_what_all_close_pairs_do(spark, radius):
     rng = random.Random(radius)

@@ -85,7 +85,8 @@ def _look_up(chunks: DataFrame, model: KatzModel, n: int, n_shards: int) -> Data
             found[known[found] != asked] = -1
             for name, values in facts.items():
                 blocks[name].append(ngrams.pack(values[found]))
-        return pa.table({"chunk": requests["chunk"], "shard": requests["shard"], **blocks})
+        columns = {name: pa.array(packed, pa.binary()) for name, packed in blocks.items()}
+        return pa.table({"chunk": requests["chunk"], "shard": requests["shard"], **columns})
 
     requests = chunks.mapInArrow(ask, "chunk bigint, shard bigint, keys binary")
     shards = requests.groupBy("shard").cogroup(_deal_model(model, n, n_shards).groupBy("shard"))
