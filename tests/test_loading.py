@@ -47,9 +47,9 @@ def test_a_resent_cve_is_overwritten_but_loses_no_row_and_no_id(spark, store):
 def test_a_load_rewrites_only_the_shards_of_its_cves(spark, store, tmp_path):
     many = [record(f"CVE-{number}") for number in range(30)]
     load.load_with_quarantine(store, feed(spark, page(1, 0, *many)))
-    before = set(tmp_path.glob("store/cves/shard=*/*.parquet"))
+    before = set(tmp_path.glob("store/cves/shard=[0-9]/*.parquet"))
     load.load_with_quarantine(store, feed(spark, page(2, 0, record(A))))
-    changed = before ^ set(tmp_path.glob("store/cves/shard=*/*.parquet"))
+    changed = before ^ set(tmp_path.glob("store/cves/shard=[0-9]/*.parquet"))
     assert len({path.parent for path in before}) == 3
     assert len({path.parent for path in changed}) == 1
 

@@ -149,7 +149,7 @@ def test_a_shard_caught_in_mid_swap_is_still_read_and_then_brought_back(spark, s
         upsert_staged(store, CVES, frame(spark, "staged_cves", [sent]))
 
     write(1, A)
-    (shard,) = tmp_path.glob("store/cves/shard=*")
+    (shard,) = tmp_path.glob("store/cves/shard=[0-9]")
     staging = shard.parent / ".spark-staging-killed"
     staging.mkdir()
     (staging / "_SUCCESS").touch()

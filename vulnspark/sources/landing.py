@@ -61,7 +61,9 @@ def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     # Spark lists empty files but scans none. Neither action here opens a file.
     listed = page_files.inputFiles()
     if len(listed) > page_files.count():
-        skipped = spark.createDataFrame(listed, "string").subtract(page_files.select("uri"))
+        name = F.substring_index("uri", "/", -2).alias("name")
+        named = spark.createDataFrame(listed, "string").toDF("uri").select("uri", name)
+        skipped = named.join(page_files.select(name), "name", "left_anti").select("uri")
         empty = [(uri, files.modified_at(spark, uri), "") for (uri,) in skipped.collect()]
         page_files = page_files.union(spark.createDataFrame(empty, page_files.schema))
     return _as_pages(page_files)
