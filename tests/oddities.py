@@ -135,7 +135,8 @@ def _pages():
         page(2, 4, rerated, fetched_at=datetime(2024, 12, 31, 23)),
         page(3, 0, *(record(f"CVE-1-{n}", time) for n, time in enumerate(TIMES)), size=0),
         page(3, 1, *(record(F, ratings=[rating(version, "LOW")]) for version in VERSIONS)),
-        page(3, 2, *scored),
+        page(3, 2, *scored[:-3], scored[-1]),
+        page(3, 4, *scored[-3:-1]),
         page(3, 3, record(H, ratings=[critical, mild, rating("3.1", score=5.04)])),
         page(4, 10, body=f" \n{sound}\r\n"),
         page(5, 0, total=None),

@@ -149,6 +149,9 @@ FEED = rf"""
             WHEN status_code <> 200 THEN 'http_error'
             WHEN regexp_full_match(coalesce(body, ''), '[ \t\r\n]*') THEN 'empty_body'
             WHEN NOT json_valid(body) THEN 'bad_json'
+            -- DuckDB lets NaN and Infinity pass outside strings, which JSON does not.
+            WHEN regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')
+                THEN 'bad_json'
             WHEN json_type(body) <> 'OBJECT' THEN 'bad_json'
             WHEN json_type(body, '$.vulnerabilities') IS DISTINCT FROM 'ARRAY' THEN 'no_records'
             END AS reason
