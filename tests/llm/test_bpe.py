@@ -55,12 +55,12 @@ def test_the_queue_merges_like_rescanning(vocabulary):
     def rescanning(piece):
         ids = [vocabulary.byte_ids[byte] for byte in piece]
         while found := [
-            (vocabulary.merges[pair], at)
-            for at, pair in enumerate(zip(ids, ids[1:]))
-            if pair in vocabulary.merges
+            (vocabulary.ranks[left][right], at)
+            for at, (left, right) in enumerate(zip(ids, ids[1:]))
+            if right in vocabulary.ranks[left]
         ]:
-            (_, merged), at = min(found)
-            ids[at : at + 2] = [merged]
+            rank, at = min(found)
+            ids[at : at + 2] = [vocabulary.merged_ids[rank]]
         return ids
 
     rng = random.Random(4)

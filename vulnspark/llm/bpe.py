@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from itertools import count, pairwise
@@ -12,11 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vulnspark.llm.batches import as_bytes, keep_batches_small, sliced_udf, slices
+from vulnspark.llm.batches import as_bytes, keep_batches_small, slices
 from vulnspark.llm.frames import with_results, workspace
 
 # How byte-level vocabularies cut a text before merging: contractions, then runs of letters, digits
@@ -25,18 +27,22 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white space or control character can begin in UTF-8.
 _SPACE_OPENERS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 500_000
 _CACHED_PIECE_CHARS = 40
 _GONE = -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of every token id, and for each pair of ids that merges its rank and its result."""
+    """The bytes of every token id, and the merges.
+
+    ``ranks[left][right]`` is the rank of merging two ids, and ``merged_ids[rank]`` its result.
+    """
 
     tokens: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    ranks: list[dict[int, int]]
+    merged_ids: list[int]
     special_ids: dict[str, int]
 
     @classmethod
@@ -51,36 +57,43 @@ class Vocabulary:
         spelled = {i: bytes(map(byte_of.get, t)) for t, i in ids.items() if t not in special_ids}
         spelled |= {i: token.encode() for token, i in special_ids.items()}
         pairs = [p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"]]
-        return cls(
-            [spelled.get(i, b"") for i in range(max(spelled) + 1)],
-            [ids[character] for character in alphabet],
-            {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
-            special_ids,
-        )
+        tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        # The extra last entry is that of ``_GONE``, which merges with nothing.
+        ranks: list[dict[int, int]] = [{} for _ in range(len(tokens) + 1)]
+        for rank, (left, right) in enumerate(pairs):
+            ranks[ids[left]][ids[right]] = rank
+        byte_ids = [ids[character] for character in alphabet]
+        return cls(tokens, byte_ids, ranks, [ids[a + b] for a, b in pairs], special_ids)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece, in O(n log n): merge the pair of lowest rank, leftmost first.
 
-        The symbols form a doubly linked list and the mergeable pairs wait in a heap. A merge leaves
-        the entries of its neighbours behind; they are skipped when they no longer fit the list.
+        The symbols form a doubly linked list, and the mergeable pairs wait in a heap as rank and
+        position in one number. A merge leaves the old entries of its neighbours behind; they are
+        skipped because their rank is no longer that of their position.
         """
-        lookup = self.merges.get
+        ranks, merged_ids = self.ranks, self.merged_ids
         symbols = [_GONE, *map(self.byte_ids.__getitem__, piece), _GONE]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        queue = [(m[0], at, m) for at, m in enumerate(map(lookup, pairwise(symbols))) if m]
+        size = len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        current = [ranks[left].get(right) for left, right in pairwise(symbols)]
+        queue = [rank * size + at for at, rank in enumerate(current) if rank is not None]
         heapify(queue)
         while queue:
-            _, at, queued = heappop(queue)
-            right = after[at]
-            if lookup((symbols[at], symbols[right])) is not queued:
+            rank, at = divmod(heappop(queue), size)
+            if current[at] != rank:
                 continue
-            symbols[at], symbols[right] = queued[1], _GONE
-            after[at] = following = after[right]
-            before[following] = at
-            if found := lookup((symbols[before[at]], queued[1])):
-                heappush(queue, (found[0], before[at], found))
-            if found := lookup((queued[1], symbols[following])):
-                heappush(queue, (found[0], at, found))
+            left, absorbed = before[at], after[at]
+            symbols[at] = symbol = merged_ids[rank]
+            symbols[absorbed], current[absorbed] = _GONE, None
+            after[at] = right = after[absorbed]
+            before[right] = at
+            current[left] = rank = ranks[symbols[left]].get(symbol)
+            if rank is not None:
+                heappush(queue, rank * size + left)
+            current[at] = rank = ranks[symbol].get(symbols[right])
+            if rank is not None:
+                heappush(queue, rank * size + at)
         return [symbol for symbol in symbols if symbol != _GONE]
 
 
@@ -90,16 +103,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts give no ids. No special tokens are added, but one that is spelled out in
     a text gets its own id.
     """
-    keep_batches_small(docs.sparkSession)
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in slices(texts)])
-
-    work = workspace(docs, "text").withColumn("token_ids", token_ids("text"))
-    return with_results(docs, work, "token_ids")
+    return with_codec(
+        docs, vocabulary, "text", lambda codec, texts: [codec.encode(texts)], "token_ids array<int>"
+    )
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -108,43 +114,75 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids give nothing and a null array gives the empty text. Bytes that are not
     UTF-8, as where a sequence was cut inside a character, become U+FFFD.
     """
+    return with_codec(
+        rows, vocabulary, "token_ids", lambda codec, ids: [codec.decode(ids)], "decoded string"
+    )
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode``, and add ``round_trips``: whether the ids decode to the text, null being empty."""
+
+    def compute(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        return [ids, pc.equal(codec.decode(ids), texts.fill_null(""))]
+
+    results = "token_ids array<int>, round_trips boolean"
+    return with_codec(docs, vocabulary, "text", compute, results)
+
+
+def with_codec(
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    column: str,
+    compute: Callable[[Codec, pa.Array], list[pa.Array]],
+    results: str,
+) -> DataFrame:
+    """Add the columns declared in ``results``, which ``compute`` makes from slices of one column.
+
+    Steps that are combined here share a Python worker, so the ids between them are not copied to
+    the JVM and back.
+    """
     keep_batches_small(rows.sparkSession)
-    unknown = len(vocabulary.tokens)
-    tokens = pa.array([*vocabulary.tokens, b""], pa.binary())
+    names = StructType.fromDDL(results).names
 
-    def texts(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
-        known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-        offsets, data = _concatenate(tokens, known, np.append(0, ends))
-        spelled = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(offsets)]
-        return pa.array(spelled, pa.string())
+    @F.arrow_udf(results)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(vocabulary)
+        for values in batches:
+            for part in slices(values):
+                yield pa.StructArray.from_arrays(compute(codec, values[part]), names)
 
-    decoded = sliced_udf(texts, "string")("token_ids")
-    work = workspace(rows, "token_ids").withColumn("decoded", decoded)
-    return with_results(rows, work, "decoded")
+    work = workspace(rows, column).withColumn("computed", computed(column))
+    return with_results(rows, work.select("*", "computed.*"), *names)
 
 
-class _Encoder(dict):
-    """One task's encoder: a bounded cache from pieces of text to their packed ids."""
+class Codec(dict):
+    """One task's encoder and decoder, with a bounded cache from pieces of text to packed ids."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.vocabulary = vocabulary
+        self.spellings = pa.array([*vocabulary.tokens, b""], pa.binary())
         self.split = regex.compile(SPLIT_PATTERN).findall
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
+        self.may_be_special = any(token.isalpha() for token in specials)
+        # Cuts go before a space that opens a word, and between a letter and a stop or comma.
         self.opens_word = np.ones(256, bool)
         self.opens_word[[*_SPACE_OPENERS, *(token.encode()[0] for token in specials)]] = False
+        self.closes_word = np.zeros(256, bool)
+        self.closes_word[[ord(mark) for mark in ".," if mark not in "".join(specials)]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Cut texts at the space before each word, which no token spans; encode each piece once."""
+        """Cut texts at places that no token can span, and encode each distinct piece once."""
         encoded = as_bytes(texts)
         text_starts = np.cumsum([0, *map(len, encoded)])
         data = np.frombuffer(b"".join(encoded), np.uint8)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces[self.opens_word[data[spaces + 1]]]] = is_cut[text_starts] = True
+        marks = np.flatnonzero(self.closes_word[data[1:]]) + 1
+        is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         coded = pieces.dictionary_encode()
@@ -153,10 +191,20 @@ class _Encoder(dict):
         offsets, ids = _concatenate(packed, coded.indices, np.searchsorted(cuts, text_starts))
         return pa.ListArray.from_arrays(offsets // 4, np.frombuffer(ids, np.int32))
 
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        """Concatenate the spellings of each list's ids."""
+        unknown = len(self.spellings) - 1
+        ids = id_lists.flatten().fill_null(unknown).to_numpy()
+        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+        known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        offsets, data = _concatenate(self.spellings, known, np.append(0, ends))
+        spelled = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(offsets)]
+        return pa.array(spelled, pa.string())
+
     def __missing__(self, piece: str) -> bytes:
         if piece in self.vocabulary.special_ids:
             packed = array("i", [self.vocabulary.special_ids[piece]]).tobytes()
-        elif len(parts := self.special.split(piece)) > 1 or len(parts := self.split(piece)) > 1:
+        elif len(parts := self._parts_of(piece)) > 1:
             packed = b"".join(map(self.__getitem__, parts))
         else:
             packed = array("i", self.vocabulary.merge(piece.encode())).tobytes()
@@ -166,6 +214,12 @@ class _Encoder(dict):
             self[piece] = packed
         return packed
 
+    def _parts_of(self, piece: str) -> list[str]:
+        if piece.removeprefix(" ").isalpha() and not self.may_be_special:
+            return [piece]
+        around_specials = self.special.split(piece)
+        return around_specials if len(around_specials) > 1 else self.split(piece)
+
 
 def _concatenate(
     table: pa.BinaryArray, chosen: np.ndarray | pa.Array, bounds: np.ndarray

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnspark.llm import bpe
-from vulnspark.llm.batches import sliced_udf
+from vulnspark.llm.batches import as_bytes
 from vulnspark.llm.decontamination import find_contamination
 from vulnspark.llm.katz_model import train_katz
 from vulnspark.llm.katz_scoring import score_texts
@@ -49,14 +49,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text they decode to."""
-    vocabulary = default_vocabulary()
-    rows = bpe.decode(bpe.encode(read_table(spark, data_dir), vocabulary), vocabulary)
-    return rows.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sliced_udf(_digests_of_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    results = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return bpe.with_codec(docs, default_vocabulary(), "text", _round_trip, results).drop("text")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +113,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _digests_of_ids(id_lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list, taken as little-endian unsigned 32-bit integers."""
-    packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def _round_trip(codec: bpe.Codec, texts: pa.Array) -> list[pa.Array]:
+    """The ids are digested as little-endian unsigned 32-bit integers, and the text as UTF-8."""
+    id_lists = codec.encode(texts)
+    packed = [ids.values.to_numpy().astype("<u4") for ids in id_lists]
+    digests = (
+        pa.array([hashlib.sha256(data).hexdigest() for data in column], pa.string())
+        for column in (packed, as_bytes(codec.decode(id_lists)))
+    )
+    return [id_lists.value_lengths().cast(pa.int64()), *digests]
