@@ -61,13 +61,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trips`` tells whether the ids decode to the text again.
     """
-    vocabulary = default_vocabulary()
-    coded = bpe.decode(bpe.encode(workspace(docs, "text"), vocabulary), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")),
-        }
-    )
+    coded = bpe.encode_and_verify(workspace(docs, "text"), default_vocabulary())
+    coded = coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
     return with_results(docs, coded, "token_ids", "n_tokens", "round_trips").drop("text")
 
 
