@@ -89,13 +89,14 @@ def test_the_sample(spark, corpus_dir, corpus):
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_a_stored_model_of_another_order(spark, tmp_path, monkeypatch, order):
+def test_a_stored_model_of_another_order(spark, tmp_path, monkeypatch, written_plans, order):
     monkeypatch.setattr(ngrams, "_CHUNK_TOKENS", 100)
     monkeypatch.setattr("vulnspark.llm.batches._SLICE_SIZE", 200)
     monkeypatch.setattr("vulnspark.llm.katz_model._MOST_BROADCAST_SUFFIXES", 300)
     training = [*made_up_texts(1, 400), *["always together"] * 9]
     texts = [*made_up_texts(2, 100), *training[:20], "always apart"]
     train_katz(documents(spark, training), order, location=str(tmp_path / "model"))
+    assert written_plans[0].count("Exchange") == 1
     model = KatzModel.open(spark, str(tmp_path / "model"))
     probability = textbook_model(training, order)
     rows = sorted(score_texts(documents(spark, texts), model).collect())

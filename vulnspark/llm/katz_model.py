@@ -120,7 +120,7 @@ def _read_counts(spark: SparkSession, location: str) -> DataFrame:
 def _count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     texts = docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(n_bytes // _TEXT_BYTES_PER_SHARD, 2 * shuffle_partitions(docs.sparkSession))
+    n_shards = max(n_bytes // _TEXT_BYTES_PER_SHARD, shuffle_partitions(docs.sparkSession))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_of(batches):
@@ -132,7 +132,7 @@ def _count_ngrams(docs: DataFrame, order: int) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "n": np.full_like(shards, n),
-                        "shard": shards,
+                        "shard": shards.astype(np.int32),
                         "contexts": [_with_dictionary(contexts[examples[r]]) for r in ranges],
                         "suffixes": [_with_dictionary(suffixes[examples[r]]) for r in ranges],
                         "counts": [pack(counts[r]) for r in ranges],
@@ -153,8 +153,9 @@ def _count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             }
         )
 
-    block = "n bigint, shard bigint, contexts array<binary>, suffixes array<binary>, counts binary"
-    shards = texts.mapInArrow(tally, block).groupBy("n", "shard")
+    block = "n bigint, shard int, contexts array<binary>, suffixes array<binary>, counts binary"
+    # One shard per task. Hashing so few numbers would give some tasks many times their share.
+    shards = texts.mapInArrow(tally, block).repartitionById(n_shards, "shard").groupBy("n", "shard")
     return shards.applyInArrow(add_up, "n bigint, context bigint, suffix bigint, count bigint")
 
 
