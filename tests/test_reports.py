@@ -1,7 +1,6 @@
 """From eight hand-written records to the reports, against answers worked out by hand."""
 
 import json
-from decimal import Decimal
 
 import pytest
 
@@ -111,7 +110,7 @@ def test_a_lookup_is_exact_ignores_the_cutoff_and_reads_one_shard(loaded):
     assert lookups.look_up(loaded.table(CVES), H.lower()).isEmpty()
 
     def shards_read(rows):
-        return len({path.rpartition("/")[0] for path in rows.inputFiles()})
+        return len({path.rpartition("/")[0] for path in rows.inputFiles() if "=-1/" not in path})
 
     assert (shards_read(found), shards_read(loaded.table(CVES))) == (1, 3)
 

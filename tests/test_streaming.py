@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.comparing import assert_same_table, rows_of, run_sql
 from vulnspark.queries import all_queries, sql_statements, streams
 from vulnspark.sources.inputs import read_tables
-from vulnspark.streaming import replay, runner
+from vulnspark.streaming import replay, runner, state
 from vulnspark.streaming.lookups import LookupService
 from vulnspark.streaming.orphans import OrphanHold
 
@@ -49,6 +49,7 @@ def crash_after_second_batch(monkeypatch):
 @pytest.mark.parametrize("name", STREAMS)
 def test_another_order_and_a_crash_change_nothing(spark, odd_tables, name, monkeypatch):
     monkeypatch.setattr(streams, "replay", partial(replay.replay, deliveries=2, seed=11))
+    monkeypatch.setattr(state, "ROWS_PER_PART", 10)
     result = all_queries()[name](spark, odd_tables)
     assert_same_table(result.toArrow(), run_sql(odd_tables, sql_statements()[name]))
 

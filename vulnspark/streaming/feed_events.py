@@ -13,8 +13,9 @@ from vulnspark.operators.merge import last_wins
 from vulnspark.operators.pages import PAGE_KEY, parse_pages
 from vulnspark.operators.records import is_valid, last_items, valid_records, with_owner
 from vulnspark.operators.views import current_ratings
-from vulnspark.streaming.batches import concerning, for_unseen_rows
+from vulnspark.streaming.batches import for_unseen_rows
 from vulnspark.streaming.outputs import BatchTable
+from vulnspark.streaming.state import Snapshot
 from vulnspark.tables import CPE, IMPACT
 
 
@@ -66,7 +67,8 @@ class NewRevisions:
     _SCHEMA = "cve_id string, last_modified_at timestamp_ntz, is_new_cve boolean"
 
     def __init__(self, cves: DataFrame, folder: str):
-        self._stored = cves.selectExpr("id as cve_id", "last_modified_at as stored")
+        stored = cves.selectExpr("id as cve_id", "last_modified_at as stored")
+        self._stored = Snapshot(stored, "cve_id", f"{folder}/_stored")
         self.revisions = BatchTable(cves.sparkSession, folder, self._SCHEMA)
 
     def job(self, pages: DataFrame) -> DataStreamWriter:
@@ -83,7 +85,7 @@ class NewRevisions:
 
     def _append(self, unseen: DataFrame, number: int) -> None:
         revisions = (
-            join_skewed(unseen, concerning(self._stored, unseen), "cve_id", "left")
+            join_skewed(unseen, self._stored.concerning(unseen), "cve_id", "left")
             .where("stored is null or stored < last_modified_at")
             .select(*unseen.columns, F.isnull("stored").alias("is_new_cve"))
         )
@@ -96,7 +98,8 @@ class CriticalAlerts:
     _SCHEMA = "cve_id string, vendor string, product string, stored_severity string"
 
     def __init__(self, impact: DataFrame, folder: str):
-        self._impact = impact
+        severities = impact.select(*IMPACT.key, "base_severity")
+        self._impact = Snapshot(severities, "cve_id", f"{folder}/_stored")
         self.alerts = BatchTable(impact.sparkSession, folder, self._SCHEMA)
 
     def job(self, pages: DataFrame) -> DataStreamWriter:
@@ -117,7 +120,7 @@ class CriticalAlerts:
         return self.alerts.read()
 
     def _append(self, unseen: DataFrame, number: int) -> None:
-        stored = current_ratings(concerning(self._impact, unseen), "severity")
+        stored = current_ratings(self._impact.concerning(unseen), "severity")
         alerts = (
             join_skewed(unseen, stored, "cve_id", "left")
             .where("severity is distinct from 'CRITICAL'")

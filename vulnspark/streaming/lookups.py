@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from vulnspark.plans.lookups import answer_lookups, lookup_requests, most_asked_per_day
-from vulnspark.streaming.batches import concerning, for_unseen_rows
+from vulnspark.streaming.batches import for_unseen_rows
 from vulnspark.streaming.outputs import BatchTable
+from vulnspark.streaming.state import Snapshot
 
 
 class LookupService:
@@ -20,7 +21,7 @@ class LookupService:
     """
 
     def __init__(self, cves: DataFrame, folder: str):
-        self._cves = cves
+        self._cves = Snapshot(cves, "id", f"{folder}/_stored")
         self.answers = BatchTable(cves.sparkSession, folder, self._SCHEMA)
 
     def job(self, requests: DataFrame) -> DataStreamWriter:
@@ -32,4 +33,4 @@ class LookupService:
         return most_asked_per_day(self.answers.read())
 
     def _append(self, lookups: DataFrame, number: int) -> None:
-        self.answers.write(answer_lookups(lookups, concerning(self._cves, lookups, "id")), number)
+        self.answers.write(answer_lookups(lookups, self._cves.concerning(lookups)), number)
