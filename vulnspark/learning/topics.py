@@ -33,7 +33,7 @@ _DOUBT = 5
 
 
 def phrases_of(texts: DataFrame) -> DataFrame:
-    """One row per telling word of every text: the ``phrase`` that it ends, and its ``wording``.
+    """For every telling word of a text the ``phrase`` that it ends and its ``wording``, once each.
 
     The phrase takes in a telling word just before, as in "heap overrun" or "use after free". The
     wording is the next two tokens.
@@ -58,6 +58,7 @@ def phrases_of(texts: DataFrame) -> DataFrame:
         texts.select("cve_id", F.explode(F.transform(tokens, windows)[0]).alias("window"))
         .where(is_telling(word))
         .select("cve_id", phrase.alias("phrase"), F.concat_ws(" ", *after).alias("wording"))
+        .distinct()
     )
 
 
@@ -70,12 +71,10 @@ def weigh(phrases: DataFrame, n_texts: int) -> DataFrame:
     )
     wordings = uses.groupBy("wording").agg((n_seeded / (n_uses + _DOUBT)).alias("seed_rate"))
     marked = materialize(join_skewed(uses, wordings, "wording"))
+    mean_rate = F.sum(F.col("seed_rate") * F.col("count")) / n_uses
     likely = (
         marked.groupBy("phrase")
-        .agg(
-            n_uses.alias("n_uses"),
-            (F.sum(F.col("seed_rate") * F.col("count")) / n_uses).alias("usual_rate"),
-        )
+        .agg(n_uses.alias("n_uses"), F.when(is_seed, 1.0).otherwise(mean_rate).alias("usual_rate"))
         .where((F.col("n_uses") > 1) & (F.col("usual_rate") >= (overall["seed_rate"] or 0.0) / 2))
     )
     tf_idf = F.log1p("n_uses") * F.log1p(n_texts / F.col("n_uses"))
