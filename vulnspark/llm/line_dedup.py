@@ -5,63 +5,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnspark.llm.frames import WORD_CHARACTER, document_key, let, settle, with_results, workspace
+from vulnspark.llm.frames import (
+    WORD_CHARACTER,
+    document_key,
+    let,
+    settle,
+    with_results,
+    words_of,
+    workspace,
+)
 from vulnspark.llm.similar_lines import lines_with_earlier_match
-from vulnspark.operators.joins import join_skewed
+from vulnspark.operators.joins import join_skewed, union_all
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Rewrite ``text`` without its repeated lines, and add ``n_lines`` and ``n_removed_lines``.
 
-    Lines end at ``\\n``. A line goes if its set of words, compared exactly, has a Jaccard
+    Lines end at ``\\n``. A line goes if its set of words, in which case matters, has a Jaccard
     similarity of at least ``threshold`` with any earlier line, even one that goes itself. Earlier
     means in a document of lower ``doc_id``, null last, or higher up in the same one; different
-    texts under one id are ordered by a hash.
+    texts under one id are ordered by a hash. Words are told apart by their 64-bit hashes.
 
     Lines without words stay. A null text stays null and has no lines, and a text that loses all
     its lines becomes empty. Rows that are equal in id and text are one document and get the same
     result. Exact repeats are merged before the shuffle, so a line on every page is no hot key.
     """
     work = workspace(docs, "doc_id", "text").withColumn("doc_key", document_key())
-    digest = F.unhex(F.md5("line")).alias("digest")
-    occurrences = (
+    words = F.array_distinct(F.transform(words_of("line"), lambda word: F.xxhash64(word)))
+    lines = settle(
         work.select("doc_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(WORD_CHARACTER))
-        .select("line", F.struct("doc_key", "number").alias("place"))
-    )
-    lines = settle(
-        occurrences.groupBy("line")
-        .agg(F.min("place").alias("place"), (F.count("*") > 1).alias("has_copies"))
-        .select("*", digest, F.monotonically_increasing_id().alias("id"))
-    )
-
-    matched = lines_with_earlier_match(lines.select("id", "place", "line"), threshold)
-    repeated = (
-        lines.join(matched.withColumn("is_matched", F.lit(True)), "id", "left")
-        .where("has_copies OR is_matched")
-        .select("digest", F.when(F.isnull("is_matched"), F.col("place")).alias("spared"))
-    )
-    removals = settle(
-        join_skewed(occurrences.select(digest, "place"), repeated, "digest")
-        .where(~F.col("place").eqNullSafe(F.col("spared")))
-        .groupBy(F.col("place.doc_key").alias("doc_key"))
-        .agg(F.collect_set("place.number").alias("removed"))
+        .groupBy("line")
+        .agg(F.min(F.struct("doc_key", "number")).alias("place"))
+        .select(F.monotonically_increasing_id().alias("id"), "place", words.alias("words"))
     )
 
-    cleaned = F.when(F.isnull("removed"), F.col("text")).otherwise(_without_removed_lines())
-    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    results = {
-        "text": cleaned,
-        "n_lines": F.coalesce(n_breaks + 1, F.lit(0)).cast("long"),
-        "n_removed_lines": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
-    }
-    work = join_skewed(work, removals, "doc_key", "left").withColumns(results)
-    return with_results(docs, work, *results)
+    matched = lines_with_earlier_match(lines, threshold)
+    verdicts = [
+        lines.selectExpr("place.doc_key", "place.number AS first"),
+        matched.selectExpr("place.doc_key", "place.number AS matched"),
+    ]
+    original = F.array_except(F.collect_list("first"), F.collect_set("matched")).alias("original")
+    originals = union_all(verdicts).repartition("doc_key").groupBy("doc_key").agg(original)
+    rewritten = let(F.split("text", "\n"), _rewrite)
+    work = join_skewed(work, originals, "doc_key", "left").withColumn("rewritten", rewritten)
+    results = ("text", "n_lines", "n_removed_lines")
+    return with_results(docs, work.drop("text").select("*", "rewritten.*"), *results)
 
 
-def _without_removed_lines() -> Column:
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.transform(numbers, lambda number: lines[number])
-
-    return F.array_join(let(F.split("text", "\n"), remaining), "\n")
+def _rewrite(lines: Column) -> Column:
+    """A text with only its blank lines and those that ``original`` lists, and the two counts."""
+    blank = F.transform(lines, lambda line, number: F.when(~line.rlike(WORD_CHARACTER), number))
+    numbers = F.sort_array(F.concat(F.array_compact(blank), F.coalesce("original", F.array())))
+    n_lines = F.array_size(lines).cast("long")
+    return let(
+        F.transform(numbers, lambda number: lines[number]),
+        lambda kept: F.struct(
+            F.array_join(kept, "\n").alias("text"),
+            F.coalesce(n_lines, F.lit(0)).alias("n_lines"),
+            F.coalesce(n_lines - F.size(kept), F.lit(0)).alias("n_removed_lines"),
+        ),
+    )

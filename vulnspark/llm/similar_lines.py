@@ -4,7 +4,7 @@ With each line's words ordered from rare to common, two similar lines must share
 few (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Only
 these prefixes are shuffled. Lines that meet there are filtered by length, by the position of the
 shared word and by a 128-bit parity signature (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
-No filter can lose a match, and what passes them is verified on the words themselves.
+No filter can lose a match, and what passes them is verified on the whole sets.
 
 One earlier match settles a line, so the pairs within a group of near copies are never listed.
 """
@@ -14,36 +14,42 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnspark.llm.frames import let, settle, words_of
+from vulnspark.llm.frames import constant, settle
 from vulnspark.operators.joins import join_skewed, union_all
 from vulnspark.session import shuffle_partitions
 
-# Words are counted in a table of one byte per cell, which travels with the plan. Words that share
-# a cell seem commoner than they are; that costs time but changes no result.
-_FEWEST_CELLS, _MOST_CELLS = 2**10, 2**22
-_LEVELS_PER_DOUBLING = 3
-_TOP_LEVEL = 127
+# Words are counted in a table of cells that travels with the plan. Words that share a cell seem
+# commoner than they are; that costs time but changes no result.
+_FEWEST_CELL_BITS, _MOST_CELL_BITS = 10, 20
+_LINES_PER_CELL = 8
+_LEVELS_PER_DOUBLING = 4
+# Up to this many lines are named by broadcasting their 8-byte ids.
+_BROADCAST_IDS = 2_000_000
 
 _FIRST_LEADERS, _LEADER_GROWTH = 2, 16
 
 
 def lines_with_earlier_match(lines: DataFrame, threshold: float) -> DataFrame:
-    """The ``id`` of each line whose word set reaches a Jaccard ``threshold`` with an earlier one's.
+    """The ``place`` of each line that reaches a Jaccard ``threshold`` with an earlier one.
 
-    ``lines`` is a written table with a unique ``id`` from 0 up, a unique sortable ``place`` and a
-    ``line`` that has a word.
+    ``lines`` is a written table with a unique ``id`` from 0 up, a unique sortable ``place``, and as
+    ``words`` the distinct 64-bit hashes of at least one word.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     n_lines = lines.count()
     join = _PrefixJoin(Fraction(threshold).limit_denominator(10**6), _word_levels(lines, n_lines))
-    hot_count = max(n_lines / shuffle_partitions(lines.sparkSession), 256)
-    suspects = settle(join_skewed(lines, settle(join.suspects(lines, hot_count)), "id"))
-    postings = settle(join.postings(suspects, "place"))
+    # A token is hot if it stands out from the rare words that fill every cell.
+    usual_count = 2 ** (median(join.levels) / _LEVELS_PER_DOUBLING)
+    hot_count = 4 * usual_count + max(n_lines / shuffle_partitions(lines.sparkSession), 256)
+    partnered = settle(join.with_partners(join.postings(lines), hot_count))
+    suspects = settle(_lines_among(lines, partnered.select("id")))
+    postings = settle(join_skewed(partnered, suspects.select("id", "place"), "id"))
 
     # Most near copies match one of the earliest lines in a bucket. More and more of those are
     # tried, until comparing the open lines with whole buckets costs no more than another try.
@@ -57,7 +63,7 @@ def lines_with_earlier_match(lines: DataFrame, threshold: float) -> DataFrame:
         if _comparisons_per_posting(open_postings, postings) <= n_leaders:
             break
     remaining = join.candidates(open_postings, postings).select("id", "other").distinct()
-    return union_all([*matched, settle(join.verified(remaining, suspects).distinct())])
+    return union_all([*matched, settle(join.verified(remaining, suspects))]).select("place")
 
 
 @dataclass(frozen=True)
@@ -65,51 +71,50 @@ class _PrefixJoin:
     """The steps of the join. The threshold is a fraction so that all bounds are whole numbers."""
 
     threshold: Fraction
-    levels: bytes
+    levels: list[int]
 
-    def postings(self, lines: DataFrame, *carried: str) -> DataFrame:
-        """A row per ``token`` of each line's prefix. Tokens are words, as level and hash."""
+    def postings(self, lines: DataFrame) -> DataFrame:
+        """A row per ``token`` of each line's prefix. A token is a word's level and hash."""
         above, below = self.threshold.as_integer_ratio()
-        size = F.size("hashes").cast("long")
-        prefix_length = F.floor(size * (below - above) / below) + 1
+        size = F.size("words").cast("long")
+        prefix_length = (F.floor(size * (below - above) / below) + 1).cast("int")
+        levels = constant([level << 32 for level in self.levels], "array<bigint>")
 
-        def token(word_hash: Column) -> Column:
-            cell = F.substring(F.lit(self.levels), F.pmod(word_hash, len(self.levels)) + 1, 1)
-            return F.ascii(cell.cast("string")) * F.lit(2**32) + word_hash
+        def token(word: Column) -> Column:
+            level = levels[word.bitwiseAND(len(self.levels) - 1)]
+            return level.bitwiseOR(F.shiftrightunsigned(word, 32))
 
-        def parity(hashes: Column) -> Column:
-            zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-            return F.aggregate(
-                hashes, zero, lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h))
-            )
+        def parity(bits: list[int]) -> Column:
+            flips, unset = constant(bits, "array<bigint>"), F.lit(0).cast("long")
+            return F.aggregate("words", unset, lambda x, w: x.bitwiseXOR(flips[w.bitwiseAND(127)]))
 
-        hashes = F.transform(F.array_distinct(words_of("line")), lambda word: F.hash(word))
-        prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_length.cast("int"))
+        single_bits, no_bits = [*(1 << bit for bit in range(63)), -(2**63)], [0] * 64
         summary = {
             "size": size,
-            "low_bits": parity(F.filter("hashes", lambda word_hash: word_hash < 0)),
-            "all_bits": parity(F.col("hashes")),
+            "low_bits": parity(single_bits + no_bits),
+            "high_bits": parity(no_bits + single_bits),
         }
-        return (
-            lines.select("id", *carried, hashes.alias("hashes"))
-            .withColumns(summary)
-            .select("id", *carried, *summary, F.posexplode(prefix).alias("position", "token"))
-        )
+        prefix = F.slice(F.sort_array(F.transform("words", token)), 1, prefix_length)
+        tokens = F.posexplode(prefix).alias("position", "token")
+        return lines.withColumns(summary).select("id", *summary, tokens)
 
-    def suspects(self, lines: DataFrame, hot_count: float) -> DataFrame:
-        """The ids of the lines that pass the filters with any other line.
+    def with_partners(self, postings: DataFrame, hot_count: float) -> DataFrame:
+        """The postings that pass the filters with that of any other line.
 
         This is the only step that shuffles the postings of all lines, and it stops at a posting's
-        first partner. A token that could overfill a partition makes its lines suspects unseen:
-        their postings go to a bucket of the line's own.
+        first partner. Those of a token that could overfill a partition are let through unseen, each
+        in a bucket of its own line.
         """
-        is_hot = F.col("token") >= _LEVELS_PER_DOUBLING * math.log2(hot_count) * 2**32
-        bucket = F.when(is_hot, -1 - F.col("id")).otherwise(F.pmod("token", F.lit(2**32)))
-        postings = self.postings(lines).withColumn("token", bucket)
-        is_partner = (F.col("a.id") != F.col("b.id")) & self._may_match()
-        meets = (F.col("a.token") == F.col("b.token")) & (is_partner | (F.col("a.token") < 0))
-        partnered = postings.alias("a").join(postings.alias("b").hint("merge"), meets, "left_semi")
-        return partnered.select("id").distinct()
+
+        def is_hot(side: str) -> Column:
+            return F.col(f"{side}.token") >= int(_LEVELS_PER_DOUBLING * math.log2(hot_count)) << 32
+
+        def bucket(side: str) -> Column:
+            return F.when(is_hot(side), -1 - F.col(f"{side}.id")).otherwise(F.col(f"{side}.token"))
+
+        is_partner = self._may_match() & (F.col("a.id") != F.col("b.id"))
+        meets = (bucket("a") == bucket("b")) & (is_partner | is_hot("a"))
+        return postings.alias("a").join(postings.alias("b").hint("merge"), meets, "left_semi")
 
     def candidates(self, postings: DataFrame, others: DataFrame) -> DataFrame:
         """Each ``id`` with the ``other`` earlier lines that pass the filters, once per token."""
@@ -119,21 +124,17 @@ class _PrefixJoin:
         return pairs.select("a.id", F.col("b.id").alias("other"), _distance().alias("distance"))
 
     def verified(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
-        """The ``id`` of each pair whose lines do reach the threshold."""
-        texts = lines.select("id", "line")
-        both = join_skewed(join_skewed(pairs, texts.toDF("other", "earlier"), "other"), texts, "id")
-
-        def is_similar(sets: Column) -> Column:
-            sizes = F.size(sets[0]).cast("long") + F.size(sets[1])
-            return self._suffices(F.size(F.array_intersect(sets[0], sets[1])), sizes)
-
-        word_sets = F.array(*(F.array_distinct(words_of(name)) for name in ("line", "earlier")))
-        return both.where(let(word_sets, is_similar)).select("id")
+        """The ``id`` and ``place`` of each pair whose lines do reach the threshold."""
+        others = lines.selectExpr("id AS other", "words AS earlier")
+        both = join_skewed(join_skewed(pairs, others, "other"), lines, "id")
+        overlap = F.size(F.array_intersect("words", "earlier"))
+        sizes = F.size("words").cast("long") + F.size("earlier")
+        return both.where(self._suffices(overlap, sizes)).select("id", "place")
 
     def _may_match(self) -> Column:
         above, below = self.threshold.as_integer_ratio()
         a, b = F.col("a.size"), F.col("b.size")
-        signatures_fit = _distance() * F.lit(below + above).cast("long") <= (a + b) * (below - above)
+        signatures_fit = _distance() * (below + above) <= (a + b) * (below - above)
         lengths_fit = F.least(a, b) * below >= F.greatest(a, b) * above
         words_left = F.least(a - F.col("a.position"), b - F.col("b.position"))
         return signatures_fit & lengths_fit & self._suffices(words_left, a + b)
@@ -145,26 +146,23 @@ class _PrefixJoin:
 
 def _distance() -> Column:
     """A lower bound on the number of words that only one of the lines ``a`` and ``b`` has."""
-    low = F.col("a.low_bits").bitwiseXOR(F.col("b.low_bits"))
-    high = F.col("a.all_bits").bitwiseXOR(F.col("b.all_bits")).bitwiseXOR(low)
-    return F.bit_count(low) + F.bit_count(high)
-
-
-def _word_levels(lines: DataFrame, n_lines: int) -> bytes:
-    """For each cell the logarithm of how often its words occur in all lines."""
-    levels = bytearray(min(max(n_lines // 4, _FEWEST_CELLS), _MOST_CELLS))
-    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
-    cells_by_level = (
-        lines.select(F.explode(words_of("line")).alias("word"))
-        .groupBy(F.pmod(F.hash("word"), len(levels)).alias("cell"))
-        .count()
-        .groupBy(level.alias("level"), F.col("cell") % 64)
-        .agg(F.collect_list("cell").alias("cells"))
-    )
-    for row in cells_by_level.collect():
-        for cell in row.cells:
-            levels[cell] = row[0]
-    return bytes(levels)
+    return F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+
+
+def _word_levels(lines: DataFrame, n_lines: int) -> list[int]:
+    """For each cell the logarithm of the number of lines that hold its words, over all lines."""
+    cell_bits = (n_lines // _LINES_PER_CELL).bit_length()
+    levels = [0] * 2 ** min(max(cell_bits, _FEWEST_CELL_BITS), _MOST_CELL_BITS)
+    words = lines.select(F.explode_outer("words").alias("word"))
+    for cell, count in words.groupBy(F.col("word").bitwiseAND(len(levels) - 1)).count().collect():
+        levels[cell] = int(_LEVELS_PER_DOUBLING * math.log2(count))
+    return levels
+
+
+def _lines_among(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    if ids.count() <= _BROADCAST_IDS:
+        return lines.join(F.broadcast(ids.distinct()), "id", "left_semi")
+    return lines.join(ids.distinct(), "id", "left_semi")
 
 
 def _leaders(postings: DataFrame, n_leaders: int) -> DataFrame:
@@ -178,5 +176,6 @@ def _comparisons_per_posting(open_postings: DataFrame, postings: DataFrame) -> f
     """What comparing each open posting with its whole bucket costs, relative to all postings."""
     sides = [open_postings.select("token", F.lit(1).alias("open")), postings.select("token")]
     n_open, n_all = F.count("open"), (F.count("*") - F.count("open")).cast("double")
-    buckets = union_all(sides).groupBy("token").agg((n_open * n_all).alias("cost"), n_all.alias("n"))
+    totals = [(n_open * n_all).alias("cost"), n_all.alias("n")]
+    buckets = union_all(sides).groupBy("token").agg(*totals)
     return buckets.agg(F.sum("cost") / F.sum("n")).first()[0] or 0.0
