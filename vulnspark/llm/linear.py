@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from vulnspark.llm.batches import slices
 from vulnspark.llm.frames import settle
 
-_STEPS = 300
-
 
 @dataclass(frozen=True)
 class Features:
@@ -80,7 +78,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def fit_logistic(features: Features, targets: np.ndarray, l1: float, l2: float) -> LinearModel:
+def fit_logistic(
+    features: Features, targets: np.ndarray, l1: float, l2: float, steps: int = 300
+) -> LinearModel:
     """Minimise the summed log loss plus both penalties. Targets may lie between 0 and 1.
 
     The method is the accelerated proximal gradient of Beck and Teboulle (2009), with a step per
@@ -98,7 +98,7 @@ def fit_logistic(features: Features, targets: np.ndarray, l1: float, l2: float)
     step = 1 / (np.bincount(columns, abs(values) * row_norms[rows], n_weights) / 4 + l2)
     shrinkage = step * l1 * is_penalised
     weights = ahead = np.zeros(n_weights)
-    for done in range(_STEPS):
+    for done in range(steps):
         errors = sigmoid(np.bincount(rows, ahead[columns] * values, n_rows)) - targets
         slope = np.bincount(columns, errors[rows] * values, n_weights) + l2 * is_penalised * ahead
         moved = ahead - step * slope

@@ -136,7 +136,8 @@ def train_quality_model(
 
     sample = voted(sample_documents(texts, max_examples, max_bytes)).toArrow().sort_by("draw")
     targets = label_model.posterior(vote_matrix(sample))
-    scorer = fit_logistic(Features.of(style_features, sample["text"]), targets, l1=0.0, l2=0.1)
+    features = Features.of(style_features, sample["text"])
+    scorer = fit_logistic(features, targets, l1=0.0, l2=0.1, steps=100)
     return QualityModel(tuple(labellers), label_model, scorer)
 
 
