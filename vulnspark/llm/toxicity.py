@@ -23,6 +23,8 @@ STEM_CHARS = 5
 
 # The G statistic, here for p < 0.001, at which a word or stem counts as a cue for a category.
 _CUE_SIGNIFICANCE = 10.83
+# A cue is also so many times commoner in the category. Mere words of its language are not.
+_CUE_LIFT = 5
 _DROPOUT_COPIES, _DROPOUT_RATE = 4, 0.5
 
 
@@ -170,11 +172,12 @@ def _with_dropout(features: Features, labels: np.ndarray) -> tuple[Features, np.
 def _are_cues(
     in_positive: np.ndarray, in_negative: np.ndarray, n_positive: int, n_negative: int
 ) -> np.ndarray:
-    """Which features occur in more positive examples than chance explains."""
+    """Which features occur far more often in positive examples, and more than by chance."""
     share = (n_positive + 0.5) / (n_positive + n_negative + 1)
     holders = np.maximum(in_positive + in_negative, 1)
     statistic = 2 * sum(
         seen * np.log(np.maximum(seen, 1) / (holders * expected))
         for seen, expected in ((in_positive, share), (in_negative, 1 - share))
     )
-    return (in_positive > holders * share) & (statistic >= _CUE_SIGNIFICANCE)
+    is_telling = in_positive * (1 - share) > _CUE_LIFT * in_negative * share
+    return is_telling & (statistic >= _CUE_SIGNIFICANCE)
