@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.llm.frames import constant, settle
 from vulnspark.operators.joins import join_skewed, union_all
-from vulnspark.session import shuffle_partitions
+from vulnspark.session import session_settings, shuffle_partitions
 
 # Words are counted in a table of cells that travels with the plan. Words that share a cell seem
 # commoner than they are; that costs time but changes no result.
@@ -47,7 +47,9 @@ def lines_with_earlier_match(lines: DataFrame, threshold: float) -> DataFrame:
     # A token is hot if it stands out from the rare words that fill every cell.
     usual_count = 2 ** (median(join.levels) / _LEVELS_PER_DOUBLING)
     hot_count = 4 * usual_count + max(n_lines / shuffle_partitions(lines.sparkSession), 256)
-    partnered = settle(join.with_partners(join.postings(lines), hot_count))
+    # Spark keeps the text of every plan, and this one spells out all levels.
+    with session_settings(lines.sparkSession, {"spark.sql.maxPlanStringLength": "20000"}):
+        partnered = settle(join.with_partners(join.postings(lines), hot_count))
     suspects = settle(_lines_among(lines, partnered.select("id")))
     postings = settle(join_skewed(partnered, suspects.select("id", "place"), "id"))
 
@@ -78,11 +80,11 @@ class _PrefixJoin:
         above, below = self.threshold.as_integer_ratio()
         size = F.size("words").cast("long")
         prefix_length = (F.floor(size * (below - above) / below) + 1).cast("int")
-        levels = constant([level << 32 for level in self.levels], "array<bigint>")
+        levels = constant(self.levels, "array<smallint>")
 
         def token(word: Column) -> Column:
-            level = levels[word.bitwiseAND(len(self.levels) - 1)]
-            return level.bitwiseOR(F.shiftrightunsigned(word, 32))
+            level = levels[word.bitwiseAND(len(self.levels) - 1)].cast("long")
+            return F.shiftleft(level, 32).bitwiseOR(F.shiftrightunsigned(word, 32))
 
         def parity(bits: list[int]) -> Column:
             flips, unset = constant(bits, "array<bigint>"), F.lit(0).cast("long")
@@ -153,9 +155,17 @@ def _word_levels(lines: DataFrame, n_lines: int) -> list[int]:
     """For each cell the logarithm of the number of lines that hold its words, over all lines."""
     cell_bits = (n_lines // _LINES_PER_CELL).bit_length()
     levels = [0] * 2 ** min(max(cell_bits, _FEWEST_CELL_BITS), _MOST_CELL_BITS)
-    words = lines.select(F.explode_outer("words").alias("word"))
-    for cell, count in words.groupBy(F.col("word").bitwiseAND(len(levels) - 1)).count().collect():
-        levels[cell] = int(_LEVELS_PER_DOUBLING * math.log2(count))
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count")).alias("level")
+    cells_by_level = (
+        lines.select(F.explode_outer("words").alias("word"))
+        .groupBy(F.col("word").bitwiseAND(len(levels) - 1).alias("cell"))
+        .count()
+        .groupBy(level, F.col("cell") % 64)
+        .agg(F.collect_list("cell").alias("cells"))
+    )
+    for shared_level, _, cells in cells_by_level.collect():
+        for cell in cells:
+            levels[cell] = shared_level
     return levels
 
 
