@@ -113,9 +113,11 @@ def sample_documents(docs: DataFrame, max_rows: int, max_bytes: int) -> DataFram
 
     Columns beside ``doc_id`` and ``text`` come along; copies of a text give their greatest value.
     """
-    share = max_rows / max(docs.count(), 1)
-    # A draw by id is pushed through joins, so that only drawn texts are ever shuffled.
-    is_drawn = F.col("doc_id").isNull() | (F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    share, chance = max_rows / max(docs.count(), 1), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    lucky = docs.select("doc_id").dropna().where(chance <= share).distinct()
+    ids = ", ".join(str(int(row[0])) for row in lucky.orderBy(chance).limit(max_rows).collect())
+    # A list of ids is pushed through joins, so that only drawn texts are ever shuffled.
+    is_drawn = f"doc_id IS NULL OR doc_id IN ({ids or 'NULL'})"
     others = [F.max(name).alias(name) for name in docs.columns if name not in ("doc_id", "text")]
     drawn = settle(
         docs.where(is_drawn)
