@@ -79,9 +79,14 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: Features, targets: np.ndarray, l1: float, l2: float, steps: int = 300
+    features: Features,
+    targets: np.ndarray,
+    l1: float,
+    l2: float,
+    importance: np.ndarray | float = 1.0,
+    steps: int = 300,
 ) -> LinearModel:
-    """Minimise the summed log loss plus both penalties. Targets may lie between 0 and 1.
+    """Minimise the log loss, summed by ``importance``, plus both penalties. Targets may be soft.
 
     The method is the accelerated proximal gradient of Beck and Teboulle (2009), with a step per
     weight that a diagonal bound on the curvature makes safe. Without examples every probability
@@ -94,12 +99,13 @@ def fit_logistic(
     values = np.append(features.values, np.ones(n_rows))
     is_penalised = np.arange(n_weights) < len(slots)
 
-    row_norms = np.bincount(rows, abs(values), n_rows)
+    row_norms = np.bincount(rows, abs(values), n_rows) * importance
     step = 1 / (np.bincount(columns, abs(values) * row_norms[rows], n_weights) / 4 + l2)
     shrinkage = step * l1 * is_penalised
     weights = ahead = np.zeros(n_weights)
     for done in range(steps):
-        errors = sigmoid(np.bincount(rows, ahead[columns] * values, n_rows)) - targets
+        predicted = sigmoid(np.bincount(rows, ahead[columns] * values, n_rows))
+        errors = (predicted - targets) * importance
         slope = np.bincount(columns, errors[rows] * values, n_weights) + l2 * is_penalised * ahead
         moved = ahead - step * slope
         moved -= np.clip(moved, -shrinkage, shrinkage)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vulnspark.llm.batches import Words, hash_strings, keep_batches_small, sliced_udf
 from vulnspark.llm.frames import with_results, workspace
-from vulnspark.llm.linear import Features, LinearModel, fit_logistic, sample_documents
+from vulnspark.llm.linear import Features, LinearModel, fit_logistic, sample_documents, sigmoid
 
 STEM_CHARS = 5
 
@@ -25,7 +25,7 @@ STEM_CHARS = 5
 _CUE_SIGNIFICANCE = 10.83
 # A cue is also so many times commoner in the category. Mere words of its language are not.
 _CUE_LIFT = 5
-_DROPOUT_COPIES, _DROPOUT_RATE = 4, 0.5
+_DROPOUT_COPIES, _DROPOUT_RATE = 16, 0.7
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,8 @@ class ToxicityChain:
         features = word_features(texts, np.concatenate([model.slots for model in self.models]))
         found: list[np.ndarray] = []
         for model in self.models:
-            found.append(model.probabilities(_with_earlier(features, found)))
+            earlier = list(map(_above_baseline, self.models, found))
+            found.append(model.probabilities(_with_earlier(features, earlier)))
         return found
 
 
@@ -90,15 +91,14 @@ def fit_chain(features: Features, labels: Sequence[np.ndarray], folds: int) -> l
         holders = [np.bincount(columns[rows[features.rows]], None, len(slots)) for rows in classes]
         is_cue = _are_cues(*holders, *(rows.sum() for rows in classes))
         inputs = _with_earlier(features.entries(is_cue[columns]), earlier)
-        known = classes[0] | classes[1]
-        model = fit_logistic(*_with_dropout(inputs.examples(known), label[known]), l1=1.0, l2=0.01)
+        model = _fit_with_dropout(*(inputs.examples(rows) for rows in classes))
         return model, model.probabilities(inputs)
 
     models = []
     for label in labels:
         models.append(fit(label, np.ones(features.n_rows, bool))[0])
         if len(models) < len(labels):
-            by_fold = np.array([fit(label, fold_of != fold)[1] for fold in range(folds)])
+            by_fold = np.array([_above_baseline(*fit(label, fold_of != f)) for f in range(folds)])
             earlier.append(by_fold[fold_of, np.arange(features.n_rows)])
     return models
 
@@ -144,6 +144,11 @@ def word_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features
     return replace(counted, values=np.ones_like(counted.values))
 
 
+def _above_baseline(model: LinearModel, probabilities: np.ndarray) -> np.ndarray:
+    """Probabilities less that of a text without cues, so that a dropped one says nothing."""
+    return probabilities - sigmoid(model.bias)
+
+
 def _with_earlier(features: Features, earlier: Sequence[np.ndarray]) -> Features:
     """The earlier categories' probabilities go to negative slots, which no word has."""
     rows = np.arange(features.n_rows, dtype=np.int32)
@@ -154,19 +159,19 @@ def _with_earlier(features: Features, earlier: Sequence[np.ndarray]) -> Features
     return Features.together([features, *links])
 
 
-def _with_dropout(features: Features, labels: np.ndarray) -> tuple[Features, np.ndarray]:
-    """Several copies of the examples, in which the positive ones lose inputs at random.
+def _fit_with_dropout(positive: Features, negative: Features) -> LinearModel:
+    """Fit on several copies of the positive examples, each of which loses inputs at random.
 
     Most abusive texts hold several cues, so a plain fit would learn that one is not enough.
     """
-    chance, n_rows = np.random.default_rng(0), features.n_rows
-    copies = []
+    chance = np.random.default_rng(0)
+    is_copy = np.arange(negative.n_rows + _DROPOUT_COPIES * positive.n_rows) >= negative.n_rows
+    parts = [replace(negative, n_rows=len(is_copy))]
     for copy in range(_DROPOUT_COPIES):
-        is_dropped = chance.random(len(features.rows)) < _DROPOUT_RATE * labels[features.rows]
-        kept = features.entries(~is_dropped)
-        rows = kept.rows + copy * n_rows
-        copies.append(Features(_DROPOUT_COPIES * n_rows, rows, kept.slots, kept.values))
-    return Features.together(copies), np.tile(labels, _DROPOUT_COPIES)
+        kept = positive.entries(chance.random(len(positive.rows)) >= _DROPOUT_RATE)
+        parts.append(replace(kept, rows=kept.rows + negative.n_rows + copy * positive.n_rows))
+    importance = np.where(is_copy, 1 / _DROPOUT_COPIES, 1.0)
+    return fit_logistic(Features.together(parts), is_copy, l1=0.25, l2=0.003, importance=importance)
 
 
 def _are_cues(
