@@ -109,7 +109,7 @@ def apply_quality_rules(
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (``SYMBOL``);
     - ``n_dup_lines``: lines with a word that equal an earlier line;
-    - ``n_repeat_words``: words inside five-word windows that occur more than once;
+    - ``n_repeat_words``: words inside five-word windows whose 64-bit hash occurs more than once;
     - ``base_failed``: there are fewer than ten words, or more than a fifth are repeat words;
     - ``reference_lang``, ``class_distance`` and ``word_distance``: the distances, from 0 to 1, to
       the reference of the document's language. The nearest reference stands in if ``lang`` is
@@ -124,12 +124,13 @@ def apply_quality_rules(
     references = learn_references(docs) if references is None else references
     text, words, n_words = F.coalesce("text", F.lit("")), F.col("words"), F.col("n_words")
     without_symbols = F.regexp_replace(text, f"{SYMBOL}+", "")
+    has_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length("unspaced"),
         "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
         "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(F.col("windows"), F.col("sorted_windows")),
     }
     nearest = F.col("nearest")
     n_word_bins = max((len(reference.word_shares) for reference in references), default=1)
@@ -146,7 +147,8 @@ def apply_quality_rules(
     work = (
         workspace(docs, "text", "lang")
         .withColumns({"words": words_of(text), "n_chars": F.length(text)})
-        .withColumn("unspaced", F.concat_ws("", words))
+        .withColumns({"unspaced": F.concat_ws("", words), "windows": _window_hashes(words)})
+        .withColumn("sorted_windows", F.when(has_repeats, F.sort_array("windows")))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .withColumn("nearest", F.when(n_words > 0, _reference_of(references, words_differ)))
         .withColumns(verdicts)
@@ -253,31 +255,38 @@ def _repeated_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    n_windows = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(1), n_windows)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+def _window_hashes(words: Column) -> Column:
+    """A hash of each five words in a row: their own hashes, shifted by their place and XORed."""
 
-    def count(window: Column) -> Column:
-        by_content = F.sort_array(F.arrays_zip(window.alias("window"), starts.alias("start")))
-        has_repeats = F.size(F.array_distinct(window)) < n_windows
-        return F.when(has_repeats, let(let(by_content, _repeated_starts), _covered_words))
+    def joined(heads: Column, tails: Column, head_words: int) -> Column:
+        later = F.slice(tails, head_words + 1, F.size(tails))
+        return F.zip_with(heads, later, lambda a, b: a.bitwiseXOR(F.shiftleft(b, head_words)))
 
-    return F.coalesce(F.when(n_windows > 1, let(windows, count)), F.lit(0))
+    def fives(ones: Column) -> Column:
+        fours = let(joined(ones, ones, 1), lambda twos: joined(twos, twos, 2))
+        n_windows = F.greatest(F.size(ones) - REPEAT_WINDOW + 1, F.lit(0))
+        return F.slice(joined(fours, ones, 4), 1, n_windows)
 
+    return let(F.transform(words, lambda word: F.xxhash64(word)), fives)
 
-def _repeated_starts(by_content: Column) -> Column:
-    """The ascending starts of the windows that equal a neighbour in sorted order."""
-    twins = F.filter(
-        F.sequence(F.lit(1), F.size(by_content) - 1),
-        lambda i: by_content[i]["window"] == by_content[i - 1]["window"],
-    )
-    starts = F.transform(twins, lambda i: F.slice(by_content, i, 2)["start"])
-    return F.sort_array(F.array_distinct(F.flatten(starts)))
 
+def _repeated_words(windows: Column, sorted_windows: Column) -> Column:
+    """How many words the repeated windows cover. ``sorted_windows`` is null if there are none."""
+    repeated = F.filter(sorted_windows, lambda window, at: window == F.get(sorted_windows, at + 1))
 
-def _covered_words(starts: Column) -> Column:
-    gains = F.transform(
-        starts, lambda start, i: F.least(F.lit(REPEAT_WINDOW), F.get(starts, i + 1) - start)
-    )
-    return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+    def state(singles_passed: Column, uncovered: Column, covered: Column) -> Column:
+        return F.struct(singles_passed.alias("at"), uncovered.alias("new"), covered.alias("total"))
+
+    def walk(singles: Column) -> Column:
+        """The unrepeated windows keep their order, so any but the next of them is repeated."""
+
+        def step(so_far: Column, window: Column) -> Column:
+            at, new, total = so_far["at"], so_far["new"], so_far["total"]
+            is_single = window == F.get(singles, at)
+            covering = state(at, F.lit(1), total + F.least(new, F.lit(REPEAT_WINDOW)))
+            return F.when(is_single, state(at + 1, new + 1, total)).otherwise(covering)
+
+        return F.aggregate(windows, state(F.lit(0), F.lit(REPEAT_WINDOW), F.lit(0)), step)["total"]
+
+    covered = let(F.array_except(windows, repeated), walk)
+    return F.when(sorted_windows.isNotNull(), covered).otherwise(0)
