@@ -23,7 +23,7 @@ FRAGMENTS = [
 
 def scanned(text, rules=DEFAULT_RULES):
     spans = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.whole_match else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -55,12 +55,28 @@ def test_every_kind_in_random_texts(spark):
     texts += ["." * padding + "AKIA" + "X" * 16 for padding in range(1018, 1026)]
     texts += ["".join(rng.choices(FRAGMENTS, k=rng.randrange(40))) for _ in range(600)]
     rows = sorted(find_secrets(documents(spark, texts)).collect())
-    assert rows[0].secrets == [("assign", 8, 32), ("hex", 8, 32)]
+    assert rows[0].secrets == [("assign", 2, 32), ("hex", 8, 32)]
     assert rows[1].secrets == []
     assert [row.secrets for row in rows] == [scanned(text) for text in texts]
     assert {span.kind for row in rows for span in row.secrets} == {r.kind for r in DEFAULT_RULES}
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    # Made-up credentials, each with its counts of assign, access and hex, and its spans.
+    cases = [
+        ('😀 PassWord" : "abcdef"', (1, 0, 0), "assign:2:21"),
+        ("password = abcde, apikey=abcdef", (1, 0, 0), "assign:18:31"),
+        ("secret=AKIA" + "X" * 16, (1, 1, 0), "assign:0:27,access:7:27"),
+        ("0" * 23 + "api_key:xxxxxx", (1, 0, 1), "hex:0:24,assign:23:37"),
+        ("token=short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, [text for text, _, _ in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row[1:] for row in sorted(queries.secret_scan(spark, str(tmp_path)).collect())] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for _, counts, spans in cases
+    ]
+
+
 @pytest.mark.parametrize(
     "pattern, clauses",
     [
