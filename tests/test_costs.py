@@ -6,12 +6,12 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import cpe, frame, header, page, rating, record, staged, stored_match
+from tests.building import cpe, frame, header, match, page, rating, record, staged, stored_match
 from tests.comparing import plan_of, rows_of
 from vulnspark.operators import group_graph
 from vulnspark.operators.merge import last_wins
 from vulnspark.plans import load
-from vulnspark.plans.deletes import delete_cves
+from vulnspark.plans.deletes import delete_cves, prune_stale_children
 from vulnspark.plans.staged import upsert_as_changes
 from vulnspark.queries import reports
 from vulnspark.session import session_settings
@@ -20,7 +20,7 @@ from vulnspark.sources.store import Store
 from vulnspark.streaming import state
 from vulnspark.streaming.live_reports import LiveReport
 from vulnspark.streaming.orphans import OrphanHold
-from vulnspark.tables import ALL_TABLES, CVES
+from vulnspark.tables import ALL_TABLES, CPE, CVES
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -91,6 +91,22 @@ def test_changes_give_the_ids_and_stamps_of_a_plain_load(spark, tmp_path, monkey
     assert rows_of(deferred.table(CVES), "id", "published_at") == [("B", datetime(2001, 1, 1))]
 
 
+def test_a_few_shards_are_filled_and_pruned_without_a_shuffle(spark, tmp_path, written_plans):
+    ids = [f"CVE-{2000 + n % 4}-{n}" for n in range(40)]
+    rows = [stored_match(cve_id, key, "x") for cve_id in ids for key in ("kept", "old")]
+    store = Store.create(spark, str(tmp_path), 4, {CPE: frame(spark, "cve_cpe", rows)})
+    sent = page(1, 0, record(ids[0], matches=[match("kept", "x")]))
+    deleted = prune_stale_children(store, frame(spark, "feed_pages", [sent]))
+
+    assert rows_of(deleted, "cve_id", "item_key") == [(ids[0], "old")]
+    assert store.table(CPE).count() == 79
+    assert written_plans and not any("hashpartitioning(shard" in plan for plan in written_plans)
+    for path in rows_by_file(tmp_path / "cve_cpe"):
+        held = pq.read_table(path)["cve_id"].to_pylist()
+        assert held == sorted(held)
+        assert {f"shard={int(cve_id[4:8]) % 4}" for cve_id in held} == {path.parent.name}
+
+
 def test_a_merged_table_stays_level_when_keys_are_resent(spark, tmp_path):
     table = state.MergedTable(
         spark, str(tmp_path), "id bigint, sent int", lambda rows: last_wins(rows, ["id"], "sent")

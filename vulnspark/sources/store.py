@@ -37,6 +37,9 @@ SHARD_BYTES = 512 * 2**20
 _MOST_SHARDS = 2**15
 # Up to this many shards are opened by name, which spares listing the whole table.
 _FEW_SHARDS = 256
+# Up to this many shards, each task writes its own file per shard. With more, those files would be
+# too small, and rows are first shuffled to their shards.
+_SHARDS_PER_TASK = 16
 # So many consecutive id years have shards of their own before years begin to share.
 _YEARS_APART = 32
 # This shard holds one file without rows, from which any reader can learn a table's columns.
@@ -324,10 +327,12 @@ class Store:
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = _in_file_layout(table, rows).withColumn("shard", self.shard_of(table.cve_column))
-        if self.shards > 1:
+        if self.shards > _SHARDS_PER_TASK:
             # Few files per shard, yet the shard of a hot CVE is spread over many tasks.
+            rows = rows.hint("rebalance", "shard")
+        if self.shards > 1:
             # Sorted files let a lookup skip all but a few pages of its shard.
-            rows = rows.hint("rebalance", "shard").sortWithinPartitions("shard", table.cve_column)
+            rows = rows.sortWithinPartitions("shard", table.cve_column)
         writer = rows.write.format("parquet").partitionBy("shard")
         return writer.option("path", self.path(table.name))
 
