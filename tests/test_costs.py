@@ -15,6 +15,7 @@ from vulnspark.plans.deletes import delete_cves, prune_stale_children
 from vulnspark.plans.staged import upsert_as_changes
 from vulnspark.queries import reports
 from vulnspark.session import session_settings
+from vulnspark.sources import portion
 from vulnspark.sources import store as stores
 from vulnspark.sources.store import Store
 from vulnspark.streaming import state
@@ -107,6 +108,29 @@ def test_a_few_shards_are_filled_and_pruned_without_a_shuffle(spark, tmp_path, w
         assert {f"shard={int(cve_id[4:8]) % 4}" for cve_id in held} == {path.parent.name}
 
 
+def test_a_batch_too_large_to_broadcast_leaves_other_cves_out_of_the_merge(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(portion, "BROADCAST_ROWS", 0)
+    store = Store.create(spark, str(tmp_path), 2, {CVES: many_headers(spark, 2000)})
+    ids = sorted((f"CVE-{1990 + n % 32}-{n}",) for n in range(200))
+
+    def merged():
+        touched = portion.Portion.touched_by(store, spark.createDataFrame(ids, "id string"), "id")
+        return rows_of(touched.rows(CVES), "id")
+
+    assert merged() == ids
+
+    # A crowded bitmap lets other CVEs into the merge, which they have to leave unchanged.
+    monkeypatch.setattr(portion, "_BITMAP_WORDS", 4)
+    assert set(ids) < set(merged())
+    before = set(rows_of(store.table(CVES)))
+    sent = page(1, 0, *(record(cve_id) for (cve_id,) in ids))
+    load.load_with_quarantine(store, frame(spark, "feed_pages", [sent]))
+    after = rows_of(store.table(CVES))
+    assert len(after) == 2000 and [row[:1] for row in after if row not in before] == ids
+
+
 def test_a_merged_table_stays_level_when_keys_are_resent(spark, tmp_path):
     table = state.MergedTable(
         spark, str(tmp_path), "id bigint, sent int", lambda rows: last_wins(rows, ["id"], "sent")

@@ -2,38 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from vulnspark.sources.scratch import materialize
 from vulnspark.sources.store import BROADCAST_ROWS, Store, cve_hashes, of_cves
 from vulnspark.tables import Table
 
+# The CVEs of a large batch are marked in at most so many words of 64 bits. Each million of them
+# lets about 1.5 % of all other CVEs pass as well.
+_BITMAP_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class Portion:
     """The stored rows that a batch can affect, to be read and then replaced.
 
-    For a large batch these are the whole shards of its CVEs. For a smaller one they are only the
-    rows of those CVEs, and the rest of each shard is carried over without passing through a join.
+    These are the rows of its CVEs, and the rest of each shard is carried over without being
+    shuffled for a join. A batch too large to broadcast is stood in for by a bitmap of bounded size,
+    which misses none of its CVEs but takes in some others too.
     """
 
     store: Store
     shards: list[int]
-    cve_hashes: DataFrame | None
+    split: Callable[..., DataFrame]
 
     @classmethod
     def touched_by(cls, store: Store, batch: DataFrame, cve_id: str) -> Portion:
         """The portion for a batch, which is read repeatedly and should be cheap to read."""
         rows_per_shard = dict(batch.groupBy(store.shard_of(cve_id)).count().collect())
-        is_small = sum(rows_per_shard.values()) <= BROADCAST_ROWS
-        return cls(store, sorted(rows_per_shard), cve_hashes(batch, cve_id) if is_small else None)
+        if sum(rows_per_shard.values()) <= BROADCAST_ROWS:
+            split = partial(of_cves, hashes=cve_hashes(batch, cve_id))
+        else:
+            split = partial(_of_marked_cves, bitmap=_bitmap(batch, cve_id))
+        return cls(store, sorted(rows_per_shard), split)
 
     def rows(self, table: Table) -> DataFrame:
         """This portion of a table, with the bookkeeping columns."""
         self.store.compact(table)
-        stored = self.store.rows(table, self.shards)
-        return stored if self.cve_hashes is None else self._split(stored, table, "left_semi")
+        return self.split(self.store.rows(table, self.shards), table, how="left_semi")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows``, which keep all of its keys, in place of this portion of a table."""
@@ -46,10 +57,25 @@ class Portion:
             self.store.retain(table, self._whole_shards(table, remaining), self.shards)
 
     def _whole_shards(self, table: Table, rows: DataFrame) -> DataFrame:
-        if self.cve_hashes is None:
-            return rows
-        others = self._split(self.store.rows(table, self.shards), table, "left_anti")
+        others = self.split(self.store.rows(table, self.shards), table, how="left_anti")
         return others.unionByName(rows)
 
-    def _split(self, stored: DataFrame, table: Table, how: str) -> DataFrame:
-        return of_cves(stored, table, self.cve_hashes, how)
+
+def _bitmap(batch: DataFrame, cve_id: str) -> DataFrame:
+    """The words in which a batch's CVEs set a bit, computed once for all tables."""
+    word, bit = _mark_of(cve_id)
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(materialize(words))
+
+
+def _of_marked_cves(stored: DataFrame, table: Table, bitmap: DataFrame, how: str) -> DataFrame:
+    """Like ``of_cves``, for the CVEs whose bit is set."""
+    word, bit = _mark_of(table.cve_column)
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return stored.join(bitmap, is_marked, how)
+
+
+def _mark_of(cve_id: str) -> tuple[Column, Column]:
+    """The number of a CVE's word in the bitmap, and that word with only the CVE's bit set."""
+    place = F.pmod(F.xxhash64(cve_id), F.lit(64 * _BITMAP_WORDS)).cast("int")
+    return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
